@@ -46,6 +46,14 @@ def windows_per_pane(size_ms: int, slide_ms: int) -> int:
     return size_ms // slide_ms
 
 
+def window_ends(pane: Column, first: Column, windows: int, slide_ms: int) -> Column:
+    """Array of the ends (epoch ms) of windows ``first .. windows`` that contain the pane."""
+    return F.transform(
+        F.sequence(first.cast("long"), F.lit(windows).cast("long")),
+        lambda i: (pane + i) * F.lit(slide_ms),
+    )
+
+
 def first_open_window(
     pane: str | Column,
     prior_max_ms: str | Column,

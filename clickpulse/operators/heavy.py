@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from clickpulse.functions.timewin import epoch_ms, pane_index, windows_per_pane
+from clickpulse.functions.timewin import epoch_ms, pane_index, window_ends, windows_per_pane
 
 
 def _prune(summary: pd.DataFrame, k: int) -> tuple[pd.DataFrame, pd.Series]:
@@ -114,10 +114,12 @@ def approx_top_n(
     """``(window_end, row_num, key, cnt)`` with ``c <= cnt <= c + N / (k + 1)`` per window."""
     w = windows_per_pane(size_ms, slide_ms)
     counters, d = pane_summaries(df, key, slide_ms, k, ts)
-    offsets = F.explode(F.sequence(F.lit(1), F.lit(w)))
-    win_counters = counters.select(((F.col("pane") + offsets) * F.lit(slide_ms)).alias("window_end"), "key", "est")
+    def ends():
+        return F.explode(window_ends(F.col("pane"), F.lit(1), w, slide_ms)).alias("window_end")
+
+    win_counters = counters.select(ends(), "key", "est")
     win_d = (
-        d.select(((F.col("pane") + offsets) * F.lit(slide_ms)).alias("window_end"), "d")
+        d.select(ends(), "d")
         .groupBy("window_end").agg(F.sum("d").alias("d"))
     )
     est = win_counters.groupBy("window_end", "key").agg(F.sum("est").alias("est"))

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.functions.timewin import epoch_ms, pane_index, windows_per_pane
+from clickpulse.functions.timewin import epoch_ms, pane_index, window_ends, windows_per_pane
 
 
 def sliding_counts(
@@ -47,7 +47,7 @@ def sliding_counts(
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     expanded = panes.select(
-        ((F.col("_pane") + F.explode(F.sequence(F.col("_first"), F.lit(k)))) * F.lit(slide_ms)).alias("window_end"),
+        F.explode(window_ends(F.col("_pane"), F.col("_first"), k, slide_ms)).alias("window_end"),
         F.col(key),
         F.col("_n"),
     )
