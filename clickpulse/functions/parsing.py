@@ -11,14 +11,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer field: optional surrounding white space (space, tab, CR, LF), an optional sign, digits.
-INTEGER_FIELD = r"^[ \t\r\n]*([+-]?[0-9]+)[ \t\r\n]*$"
+INTEGER_FIELD = r"^[ \t\r\n]*([+-]?[0-9]+)[ \t\r\n]*\z"
 
 # Accepted event times of behaviour lines, epoch seconds: [2000-01-01, 2100-01-01) UTC.
 MIN_EVENT_SECONDS = 946_684_800
 MAX_EVENT_SECONDS = 4_102_444_800
 
 # Access-log time: day/month/year:hour:minute:second, 1-2 digit parts, 2 or 4 digit year.
-LOG_TIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2}):([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+LOG_TIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2}):([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 
 # Quarantine reasons, in the order the checks are applied.
 BEHAVIOR_REASONS = ("null_value", "too_few_fields", "bad_user_id", "bad_item_id", "bad_category_id", "bad_ts")
@@ -70,18 +70,20 @@ def log_time(text: Column) -> Column:
     def part(i: int) -> Column:
         return F.regexp_extract(text, LOG_TIME, i)
 
-    matched = text.rlike(LOG_TIME)
+    hour, minute, second = part(4).try_cast("int"), part(5).try_cast("int"), part(6).try_cast("int")
+    # make_timestamp would roll second 60 into the next minute; reject it like hour 24.
+    matched = text.rlike(LOG_TIME) & (hour <= 23) & (minute <= 59) & (second <= 59)
     year_text = part(3)
-    year = F.when(F.length(year_text) == 2, F.lit(2000) + year_text.cast("int")).otherwise(
-        year_text.cast("int")
+    year = F.when(F.length(year_text) == 2, F.lit(2000) + year_text.try_cast("int")).otherwise(
+        year_text.try_cast("int")
     )
     ts = F.try_make_timestamp(
         year,
-        part(2).cast("int"),
-        part(1).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
-        part(6).cast("int"),
+        part(2).try_cast("int"),
+        part(1).try_cast("int"),
+        hour,
+        minute,
+        second,
         F.lit("UTC"),
     )
     return F.when(matched, ts)
