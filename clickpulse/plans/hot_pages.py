@@ -50,22 +50,31 @@ def hot_pages_all_rows(spark: SparkSession, data_dir: str, n: int = TOP_N) -> Da
     return top_n(url_window_counts(spark, data_dir), "url", n)
 
 
-def with_open_windows(requests: DataFrame, grace_ms: int = GRACE_MS) -> DataFrame:
-    """Page requests (once per seq) with ``_first``, the first of their windows still open on
-    arrival, and ``open_windows``, how many of their windows were open."""
-    rows = prior_max(distinct_seq(requests).withColumn("_ms", epoch_ms("ts")), "_ms", "_prior")
-    pages = rows.where(is_page_request())
+def open_windows_in_order(rows: DataFrame, seq: str = "seq", grace_ms: int = GRACE_MS) -> DataFrame:
+    """Page requests among ``rows`` (unique ``seq``, any method or URL) with ``_first``, the
+    first of their windows still open on arrival, and ``open_windows``, how many were open."""
+    ordered = prior_max(rows.withColumn("_ms", epoch_ms("ts")), "_ms", "_prior", seq=seq)
+    pages = ordered.where(is_page_request())
     first = first_open_window(pane_index("_ms", SLIDE_MS), "_prior", SLIDE_MS, WINDOWS, grace_ms)
     return pages.withColumn("_first", first).withColumn(
         "open_windows", (F.lit(WINDOWS + 1) - F.col("_first")).cast("long")
     )
 
 
-def late_counts(requests: DataFrame, grace_ms: int = GRACE_MS) -> DataFrame:
-    opened = with_open_windows(requests, grace_ms)
+def with_open_windows(requests: DataFrame, grace_ms: int = GRACE_MS) -> DataFrame:
+    """Page requests (once per seq) with their first open window and open window count."""
+    return open_windows_in_order(distinct_seq(requests), "seq", grace_ms)
+
+
+def counted_in_open_windows(opened: DataFrame) -> DataFrame:
+    """``(window_end, url, cnt)`` over the open windows of requests from :func:`open_windows_in_order`."""
     return sliding_counts(opened, "url", SIZE_MS, SLIDE_MS, first_window="_first")
 
 
+def late_counts(requests: DataFrame, grace_ms: int = GRACE_MS) -> DataFrame:
+    return counted_in_open_windows(with_open_windows(requests, grace_ms))
+
+
 def url_window_counts_late(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_counts(read_table(spark, data_dir, "web_requests"))
 

@@ -40,17 +40,44 @@ def read_versioned(spark: SparkSession, path: str, schema=None) -> DataFrame | N
     if v is None:
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{path}/v={v:08d}")
+    return reader.parquet(version_path(path, v))
 
 
-def write_versioned(df: DataFrame, path: str) -> int:
-    """Write ``df`` as the next version of the table at ``path``; returns the version number."""
+def version_path(path: str, version: int) -> str:
+    return f"{path}/v={version:010d}"
+
+
+def read_version(spark: SparkSession, path: str, version: int, schema=None) -> DataFrame:
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(version_path(path, version))
+
+
+def read_version_before(spark: SparkSession, path: str, version: int, schema=None) -> DataFrame | None:
+    """The newest complete version below ``version``, or None.
+
+    A stream batch that is run again reads the same state it read the first time, whatever its
+    earlier attempt wrote.
+    """
+    older = [v for v in _versions(spark, path) if v < version]
+    return None if not older else read_version(spark, path, older[-1], schema)
+
+
+def write_version(df: DataFrame, path: str, version: int | None = None) -> int:
+    """Write ``df`` as ``version`` of the table at ``path`` (default: the next one).
+
+    Writing a version again replaces what an earlier attempt at that version wrote.
+    """
     spark = df.sparkSession
-    v = (latest_version(spark, path) or 0) + 1
-    df.write.mode("overwrite").parquet(f"{path}/v={v:08d}")
+    v = version if version is not None else (latest_version(spark, path) or 0) + 1
+    df.write.mode("overwrite").parquet(version_path(path, v))
     return v
 
 
+def write_versioned(df: DataFrame, path: str) -> int:
+    """Write ``df`` as the next version of the table at ``path``; returns the version number."""
+    return write_version(df, path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath, _ = _fs(spark, path)
     return bool(fs.exists(jpath))

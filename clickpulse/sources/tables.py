@@ -7,6 +7,7 @@ fixed schema keeps the jobs independent of schema inference and lets file stream
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,14 +99,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables and stream checkpoints.
 
-    It is the session's ``spark.checkpoint.dir``; the caller must set it (a folder every
-    executor and the driver can reach, such as a distributed file system path).
+    It is the session's ``spark.checkpoint.dir``, a folder every executor and the driver can
+    reach (such as a distributed file system path). A cluster session must set it. A ``local``
+    session, whose executors share the driver's disk, gets a fresh folder when it is unset.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    d = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="clickpulse-"))
+        d = sc.getCheckpointDir()
     return d
 
 
