@@ -30,6 +30,11 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(out)
 
 
+def complete_versions(spark: SparkSession, path: str) -> list[int]:
+    """Version numbers of the table at ``path`` whose write finished, ascending."""
+    return _versions(spark, path)
+
+
 def latest_version(spark: SparkSession, path: str) -> int | None:
     v = _versions(spark, path)
     return v[-1] if v else None
