@@ -47,11 +47,14 @@ def windows_per_pane(size_ms: int, slide_ms: int) -> int:
 
 
 def window_ends(pane: Column, first: Column, windows: int, slide_ms: int) -> Column:
-    """Array of the ends (epoch ms) of windows ``first .. windows`` that contain the pane."""
-    return F.transform(
-        F.sequence(first.cast("long"), F.lit(windows).cast("long")),
-        lambda i: (pane + i) * F.lit(slide_ms),
-    )
+    """Array of the ends (epoch ms) of windows ``first .. windows`` that contain the pane.
+
+    A stepped ``sequence`` stays in generated code, unlike a lambda over an index sequence.
+    Callers keep ``first <= windows``.
+    """
+    p = pane.cast("long")
+    step = F.lit(slide_ms).cast("long")
+    return F.sequence((p + first.cast("long")) * step, (p + F.lit(windows).cast("long")) * step, step)
 
 
 def first_open_window(
