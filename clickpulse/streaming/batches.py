@@ -55,7 +55,12 @@ class BatchTable:
         return self.rows(before_batch).drop(VERSION)
 
     def latest(self, keys: list[str], before_batch: int | None = None) -> DataFrame:
-        """The newest row per ``keys``: the table of upserts as of the batch."""
+        """The newest row per ``keys``: the table of upserts as of the batch.
+
+        A batch writes each key at most once, so a table with one version is already current.
+        """
+        if len(self.versions(before_batch)) == 1:
+            return self.appended(before_batch)
         return newest_per_key(self.rows(before_batch), keys)
 
 

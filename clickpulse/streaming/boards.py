@@ -50,7 +50,8 @@ class Board:
         ).select(*keys, "_r.*")
 
     def update(self, changed: DataFrame, batch_id: int, increments: bool, changelog: bool = False) -> None:
-        """Apply ``(window_end, key, cnt)`` of batch ``batch_id``: totals, or increments."""
+        """Apply ``(window_end, key, cnt)`` of batch ``batch_id``, one row per key: new totals,
+        or increments to add to the stored totals."""
         changed = changed.select("window_end", self.key, "cnt").persist()
         try:
             bounds = changed.agg(F.min("window_end"), F.max("window_end")).first()
@@ -59,10 +60,11 @@ class Board:
             lo, hi = int(bounds[0]), int(bounds[1])
             keys = ["window_end", self.key]
             windows = changed.select("window_end").distinct()
+            has_stored = bool(self.counts.versions(batch_id))
             stored = self._touched(self.counts, keys, windows, lo, hi, batch_id)
-            if increments:
+            if increments and has_stored:
                 fresh = (
-                    changed.groupBy(*keys).agg(F.sum("cnt").alias("_inc"))
+                    changed.withColumnRenamed("cnt", "_inc")
                     .join(stored, keys, "left")
                     .select(*keys, (F.coalesce(F.col("cnt"), F.lit(0)) + F.col("_inc")).cast("long").alias("cnt"))
                 )
@@ -70,7 +72,7 @@ class Board:
                 fresh = changed
             self.counts.write(fresh, batch_id)
             written = store.read_version(self.spark, self.counts.root, batch_id + 1, self.counts.schema)
-            current = stored.join(written, keys, "left_anti").unionByName(written)
+            current = stored.join(written, keys, "left_anti").unionByName(written) if has_stored else written
             board = top_n(current, self.key, self.n)
             if changelog:
                 old = self._touched(self.ranking, ["window_end", "row_num"], windows, lo, hi, batch_id)
