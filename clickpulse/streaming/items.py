@@ -63,6 +63,15 @@ def stream_item_window_counts(
     return board.current_counts()
 
 
+def _final_ranking_writer(views: DataFrame, ranking, n: int):
+    """Append-mode window counts of ``views``, each batch's (final) windows ranked into ``ranking``."""
+
+    def rank_final(df: DataFrame, batch_id: int) -> None:
+        ranking.write(top_n(df, "item_id", n), batch_id)
+
+    return sliding_item_counts(views).writeStream.outputMode("append").foreachBatch(rank_final)
+
+
 def _final_board_job(
     spark: SparkSession,
     views: DataFrame,
@@ -73,12 +82,7 @@ def _final_board_job(
 ) -> DataFrame:
     """Append each window's top ``n`` once when final, then close the windows still open."""
     ranking = _item_board(spark, f"{out}/board", n).ranking
-
-    def rank_final(df: DataFrame, batch_id: int) -> None:
-        ranking.write(top_n(df, "item_id", n), batch_id)
-
-    writer = sliding_item_counts(views).writeStream.outputMode("append").foreachBatch(rank_final)
-    run_available(writer, f"{out}/checkpoint", name)
+    run_available(_final_ranking_writer(views, ranking, n), f"{out}/checkpoint", name)
     emitted = ranking.appended()
     return close_open_windows(emitted, closing_views, lambda v: H.board(v, n), H.SIZE_MS, f"{out}/closed")
 
@@ -114,10 +118,32 @@ def stream_record_views(parsed: DataFrame, behavior: str = VIEW_BEHAVIOR, latene
     )
 
 
+def start_hot_items_board(records: DataFrame, out: str, n: int = H.TOP_N) -> list:
+    """Start the live board on a stream of topic records (a table stream or
+    :func:`clickpulse.streaming.source.stream_topic`); returns the board and quarantine queries.
+
+    Each window's ranking is appended to the board table under ``out`` once the watermark passes
+    its end; rejected records go to ``out/quarantine``.
+    """
+    parsed = parse_record_stream(records)
+    ranking = _item_board(records.sparkSession, f"{out}/board", n).ranking
+    quarantine = (
+        B.rejected(parsed).writeStream.outputMode("append").format("parquet")
+        .option("path", f"{out}/quarantine").option("checkpointLocation", f"{out}/checkpoint-quarantine")
+        .queryName("hot_items_quarantine").start()
+    )
+    board = (
+        _final_ranking_writer(stream_record_views(parsed), ranking, n)
+        .option("checkpointLocation", f"{out}/checkpoint").queryName("hot_items_board").start()
+    )
+    return [board, quarantine]
+
+
 def hot_items_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None, n: int = H.TOP_N
 ) -> DataFrame:
-    """Live board from the raw behaviour topic; rejected records go to a quarantine table."""
+    """Live board from the landed behaviour topic, run until caught up; windows still open when
+    the input ends are closed with the batch board."""
     out = out_dir or run_dir(spark, "hot_items_stream")
     parsed = parse_record_stream(stream_table(spark, data_dir, "action_records", files_per_batch))
     quarantine = B.rejected(parsed).writeStream.outputMode("append").format("parquet").option("path", f"{out}/quarantine")

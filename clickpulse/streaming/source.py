@@ -9,6 +9,7 @@ failed is run again with the same id.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickpulse.sources.tables import SCHEMAS, table_path
@@ -52,3 +53,40 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None =
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     return query
+
+
+def topic_records(kafka: DataFrame) -> DataFrame:
+    """Kafka rows (``partition``, ``offset``, ``timestamp``, ``topic``, binary ``value``) as topic
+    records with the schema of ``action_records``."""
+    return kafka.select(
+        F.col("partition").cast("int").alias("topic_partition"),
+        F.col("offset").cast("long").alias("topic_offset"),
+        F.col("timestamp").alias("append_ts"),
+        F.col("topic"),
+        F.col("value").cast("string").alias("value"),
+    )
+
+
+def stream_topic(
+    spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest", max_offsets_per_batch: int | None = None
+) -> DataFrame:
+    """A Kafka topic as a stream of topic records; needs Spark's Kafka connector on the classpath.
+
+    Offsets are tracked in the checkpoint of the query that reads the stream, so a restarted job
+    continues after the last committed batch.
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+    )
+    if max_offsets_per_batch:
+        reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_batch))
+    return topic_records(reader.load())
+
+
+def console(df: DataFrame, label: str | None = None, rows: int = 20) -> DataStreamWriter:
+    """A console sink for a stream, each row tagged with ``label`` when given; for watching a job."""
+    tagged = df if label is None else df.select(F.lit(label).alias("label"), "*")
+    return tagged.writeStream.format("console").option("truncate", "false").option("numRows", rows)

@@ -164,3 +164,34 @@ def test_changelog_replays_to_the_final_board(spark, split, odd):
             assert board.pop(key) == (r.item_id, r.cnt)
     final = sorted((k[0], k[1], v[0], v[1]) for k, v in board.items())
     assert final == rows(hot_items.hot_items(spark, odd))
+
+
+def test_kafka_rows_become_topic_records(spark):
+    # Made-up Kafka rows for the test.
+    kafka = spark.createDataFrame(
+        [(None, bytearray(b"1,2,3,pv,1511658000"), "behavior", 0, 7, None),
+         (None, None, "behavior", 1, 8, None)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp",
+    )
+    from clickpulse.sources.tables import ACTION_RECORDS
+    from clickpulse.streaming.source import topic_records
+
+    got = topic_records(kafka)
+    assert got.schema.fieldNames() == ACTION_RECORDS.fieldNames()
+    assert rows(got.select("topic_partition", "topic_offset", "value")) == [(0, 7, "1,2,3,pv,1511658000"), (1, 8, None)]
+
+
+def test_live_board_on_a_record_stream(spark, split, odd):
+    from clickpulse.streaming.source import stream_table
+
+    out = tempfile.mkdtemp(prefix="clickpulse-out-")
+    queries = items.start_hot_items_board(stream_table(spark, split, "action_records"), out)
+    for q in queries:
+        q.processAllAvailable()
+        q.stop()
+    written = items._item_board(spark, f"{out}/board").ranking.appended()
+    parsed = behavior.ingest_behavior_records(spark, odd)
+    expected = hot_items.board(parsed.where((F.col("behavior") == "pv") & F.col("item_id").isNotNull()))
+    # Windows the watermark has passed are final and equal the batch board.
+    assert written.count() > 0
+    assert set(rows(written)) <= set(rows(expected))
