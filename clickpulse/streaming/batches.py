@@ -38,30 +38,67 @@ class BatchTable:
         vs = store.complete_versions(self.spark, self.root)
         return vs if before_batch is None else [v for v in vs if v <= before_batch]
 
-    def rows(self, before_batch: int | None = None) -> DataFrame:
-        """All rows of finished versions (those of batches before ``before_batch``), with
-        the version number in ``_version``."""
+    @property
+    def base_root(self) -> str:
+        return f"{self.root}/_base"
+
+    def base_version(self, before_batch: int | None = None) -> int | None:
+        """The newest compacted base at or below the batch limit, or None."""
+        bs = store.complete_versions(self.spark, self.base_root)
+        bs = bs if before_batch is None else [b for b in bs if b <= before_batch]
+        return bs[-1] if bs else None
+
+    def _paths(self, before_batch: int | None, from_base: bool, base_before: int | None = None) -> list[str]:
         vs = self.versions(before_batch)
-        if not vs:
+        base = self.base_version(before_batch if base_before is None else base_before) if from_base else None
+        if base is None:
+            return [store.version_path(self.root, v) for v in vs]
+        return [store.version_path(self.base_root, base)] + [store.version_path(self.root, v) for v in vs if v > base]
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
             return self.spark.createDataFrame([], self.schema).withColumn(VERSION, F.lit(0))
-        paths = [store.version_path(self.root, v) for v in vs]
         return (
             self.spark.read.schema(self.schema)
             .parquet(*paths)
             .withColumn(VERSION, F.regexp_extract(F.col("_metadata.file_path"), r"/v=(\d+)/", 1).cast("int"))
         )
 
+    def rows(self, before_batch: int | None = None) -> DataFrame:
+        """Rows of finished versions (those of batches before ``before_batch``) from the newest
+        compacted base on, with the version number in ``_version``."""
+        return self._read(self._paths(before_batch, from_base=True))
+
+    def history(self) -> DataFrame:
+        """Every row every batch wrote, compaction ignored, with ``_version``."""
+        return self._read(self._paths(None, from_base=False))
+
     def appended(self, before_batch: int | None = None) -> DataFrame:
         return self.rows(before_batch).drop(VERSION)
 
     def latest(self, keys: list[str], before_batch: int | None = None) -> DataFrame:
         """The newest row per ``keys``: the table of upserts as of the batch.
 
-        A batch writes each key at most once, so a table with one version is already current.
+        A batch (and a base) holds each key at most once, so one version is already current.
+        """
+        paths = self._paths(before_batch, from_base=True)
+        if len(paths) == 1:
+            return self._read(paths).drop(VERSION)
+        return newest_per_key(self._read(paths), keys)
+
+    def compact(self, keys: list[str], batch_id: int, closed=None, final: BatchTable | None = None) -> None:
+        """After batch ``batch_id`` wrote, make the newest row per key its base.
+
+        With ``closed`` (a condition on rows that can no longer change) and ``final``, closed rows
+        move to ``final`` once and the base keeps only open rows, so later batches read and
+        rewrite only what can still change. A rerun of the batch writes the same base.
         """
-        if len(self.versions(before_batch)) == 1:
-            return self.appended(before_batch)
-        return newest_per_key(self.rows(before_batch), keys)
+        # The base this batch writes is not an input: a rerun must merge what the first attempt did.
+        merged = newest_per_key(self._read(self._paths(batch_id + 1, True, base_before=batch_id)), keys)
+        if closed is not None and final is not None:
+            final.write(merged.where(closed), batch_id)
+            merged = merged.where(~closed)
+        store.write_version(merged.select(*self.schema.fieldNames()), self.base_root, batch_id + 1)
 
 
 def newest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -8,6 +8,10 @@ additions. All writes go through :class:`BatchTable`, so a rerun of a batch chan
 
 Counts only grow, so a window never loses a rank and the newest row per (window, rank) is the
 current board.
+
+Every ``compact_every`` batches the newest rows become a base that later batches read instead of
+the versions before it; rows of windows that can no longer change move once to final tables, so
+the state a batch reads and rewrites is bounded by the open windows, not by the history.
 """
 
 from __future__ import annotations
@@ -30,6 +34,7 @@ class Board:
     key: str
     key_type: DataType
     n: int
+    compact_every: int | None = None
 
     def __post_init__(self) -> None:
         k = StructField(self.key, self.key_type)
@@ -41,6 +46,8 @@ class Board:
         self.counts = BatchTable(self.spark, f"{self.root}/counts", counts)
         self.ranking = BatchTable(self.spark, f"{self.root}/board", ranked)
         self.changes = BatchTable(self.spark, f"{self.root}/changes", changes)
+        self.final_counts = BatchTable(self.spark, f"{self.root}/final_counts", counts)
+        self.final_ranking = BatchTable(self.spark, f"{self.root}/final_board", ranked)
 
     def _touched(self, table: BatchTable, keys: list[str], windows: DataFrame, lo: int, hi: int, batch_id: int) -> DataFrame:
         # The range filter prunes row groups of older versions by their window_end statistics.
@@ -49,9 +56,20 @@ class Board:
             F.max_by(F.struct(*[c for c in table.schema.fieldNames() if c not in keys]), F.col(VERSION)).alias("_r")
         ).select(*keys, "_r.*")
 
-    def update(self, changed: DataFrame, batch_id: int, increments: bool, changelog: bool = False) -> None:
+    def update(
+        self,
+        changed: DataFrame,
+        batch_id: int,
+        increments: bool,
+        changelog: bool = False,
+        closed_through: int | None = None,
+    ) -> None:
         """Apply ``(window_end, key, cnt)`` of batch ``batch_id``, one row per key: new totals,
-        or increments to add to the stored totals."""
+        or increments to add to the stored totals.
+
+        ``closed_through``: windows ending at or before it can no longer change; compaction moves
+        them to the final tables.
+        """
         changed = changed.select("window_end", self.key, "cnt").persist()
         try:
             bounds = changed.agg(F.min("window_end"), F.max("window_end")).first()
@@ -80,16 +98,29 @@ class Board:
             self.ranking.write(board, batch_id)
         finally:
             changed.unpersist()
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id, closed_through)
+
+    def compact(self, batch_id: int, closed_through: int | None = None) -> None:
+        closed = None if closed_through is None else F.col("window_end") <= F.lit(closed_through)
+        self.counts.compact(["window_end", self.key], batch_id, closed, self.final_counts)
+        self.ranking.compact(["window_end", "row_num"], batch_id, closed, self.final_ranking)
 
     def current_counts(self) -> DataFrame:
-        return self.counts.latest(["window_end", self.key])
+        active = self.counts.latest(["window_end", self.key])
+        if not self.final_counts.versions():
+            return active
+        return self.final_counts.appended().unionByName(active)
 
     def current_board(self) -> DataFrame:
-        return self.ranking.latest(["window_end", "row_num"]).select("window_end", "row_num", self.key, "cnt")
+        active = self.ranking.latest(["window_end", "row_num"]).select("window_end", "row_num", self.key, "cnt")
+        if not self.final_ranking.versions():
+            return active
+        return self.final_ranking.appended().unionByName(active)
 
     def revisions(self) -> DataFrame:
         """Every ranking written, with the batch that wrote it as ``revision``."""
-        return self.ranking.rows().select(
+        return self.ranking.history().select(
             (F.col(VERSION) - 1).cast("long").alias("revision"), "window_end", "row_num", self.key, "cnt"
         )
 

@@ -53,9 +53,10 @@ class HotPagesState:
     spark: SparkSession
     root: str
     n: int = P.TOP_N
+    compact_every: int | None = 10
 
     def __post_init__(self) -> None:
-        self.board = Board(self.spark, f"{self.root}/board", "url", StringType(), self.n)
+        self.board = Board(self.spark, f"{self.root}/board", "url", StringType(), self.n, self.compact_every)
         self.late = BatchTable(self.spark, f"{self.root}/late", WEB_REQUESTS)
         self.progress = BatchTable(self.spark, f"{self.root}/progress", PROGRESS)
         self.quarantine = BatchTable(self.spark, f"{self.root}/quarantine", QUARANTINE)
@@ -81,14 +82,15 @@ class HotPagesState:
                 ordered = ordered.withColumn("_prior", F.greatest(F.col("_prior"), F.lit(max_ms)))
             first = first_open_window(pane_index("_ms", P.SLIDE_MS), "_prior", P.SLIDE_MS, P.WINDOWS, P.GRACE_MS)
             opened = ordered.where(is_page_request()).withColumn("_first", first)
+            seen = rows.agg(F.max("seq").alias("seq"), F.max("_ms").alias("max_ms")).first()
+            new_seq = max((v for v in (seen["seq"], last_seq) if v is not None), default=None)
+            new_max = max((v for v in (seen["max_ms"], max_ms) if v is not None), default=None)
             self.late.write(opened.where(F.col("_first") > P.WINDOWS), batch_id)
             increments = sliding_counts(opened, "url", P.SIZE_MS, P.SLIDE_MS, first_window="_first")
-            self.board.update(increments, batch_id, increments=True)
-            seen = rows.agg(F.max("seq").alias("seq"), F.max("_ms").alias("max_ms"))
-            progress = seen.select(
-                F.greatest(F.col("seq"), F.lit(last_seq).cast("long")).alias("seq"),
-                F.greatest(F.col("max_ms"), F.lit(max_ms).cast("long")).alias("max_ms"),
-            )
+            # A window ending at E no longer counts anything once an event at E + grace has arrived.
+            closed = None if new_max is None else int(new_max) - P.GRACE_MS
+            self.board.update(increments, batch_id, increments=True, closed_through=closed)
+            progress = self.spark.createDataFrame([(new_seq, new_max)], PROGRESS)
             self.progress.write(progress, batch_id)
         finally:
             rows.unpersist()
@@ -107,11 +109,15 @@ class HotPagesState:
 
 
 def run_hot_pages(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    compact_every: int | None = 10,
 ) -> HotPagesState:
     """Run the hot-pages stream over the typed access log until it has caught up."""
     out = out_dir or run_dir(spark, "stream_hot_pages")
-    state = HotPagesState(spark, f"{out}/state")
+    state = HotPagesState(spark, f"{out}/state", compact_every=compact_every)
     writer = stream_table(spark, data_dir, "web_requests", files_per_batch).writeStream.foreachBatch(state.process)
     run_available(writer, f"{out}/checkpoint", "stream_hot_pages")
     return state

@@ -195,3 +195,24 @@ def test_live_board_on_a_record_stream(spark, split, odd):
     # Windows the watermark has passed are final and equal the batch board.
     assert written.count() > 0
     assert set(rows(written)) <= set(rows(expected))
+
+
+@pytest.mark.parametrize("every", [1, 2])
+def test_compacted_state_gives_the_same_results(spark, split, odd, every):
+    out = tempfile.mkdtemp(prefix="clickpulse-out-")
+    state = pages.run_hot_pages(spark, split, out, files_per_batch=1, compact_every=every)
+    assert state.board.final_counts.versions()
+    assert rows(state.board.current_counts()) == rows(hot_pages.url_window_counts_late(spark, odd))
+    assert rows(state.board.current_board()) == rows(hot_pages.hot_pages(spark, odd))
+    assert rows(state.late.appended()) == rows(hot_pages.late_rows(spark, odd))
+    plain = pages.run_hot_pages(spark, split, tempfile.mkdtemp(prefix="clickpulse-out-"), files_per_batch=1, compact_every=None)
+    assert rows(state.board.revisions()) == rows(plain.board.revisions())
+
+
+def test_compaction_rerun_keeps_closed_windows(spark, split, odd):
+    out = tempfile.mkdtemp(prefix="clickpulse-out-")
+    state = pages.run_hot_pages(spark, split, out, files_per_batch=1, compact_every=1)
+    before = rows(state.board.current_counts())
+    last = state.progress.versions()[-1] - 1
+    state.board.compact(last, state.carried(last + 1)[1] - hot_pages.GRACE_MS)
+    assert rows(state.board.current_counts()) == before
