@@ -35,6 +35,9 @@ class Board:
     key_type: DataType
     n: int
     compact_every: int | None = None
+    # With no ``closed_through`` given, windows ending ``closed_lag`` ms before the largest window
+    # a batch changed are taken as closed (for counts from a watermarked aggregation).
+    closed_lag: int | None = None
 
     def __post_init__(self) -> None:
         k = StructField(self.key, self.key_type)
@@ -76,6 +79,8 @@ class Board:
             if bounds[0] is None:
                 return
             lo, hi = int(bounds[0]), int(bounds[1])
+            if closed_through is None and self.closed_lag is not None:
+                closed_through = hi - self.closed_lag
             keys = ["window_end", self.key]
             windows = changed.select("window_end").distinct()
             has_stored = bool(self.counts.versions(batch_id))

@@ -45,16 +45,25 @@ def sliding_item_counts(views: DataFrame) -> DataFrame:
     )
 
 
-def _item_board(spark: SparkSession, root: str, n: int = H.TOP_N) -> Board:
-    return Board(spark, root, "item_id", LongType(), n)
+# A batch whose largest changed window ends at E holds a view at or after E - 1 hour, so the
+# watermark that follows it is at least E - 26 hours and no earlier window changes again.
+CLOSED_LAG_MS = H.SIZE_MS + 25 * 3_600_000
+
+
+def _item_board(spark: SparkSession, root: str, n: int = H.TOP_N, compact_every: int | None = 10) -> Board:
+    return Board(spark, root, "item_id", LongType(), n, compact_every, CLOSED_LAG_MS)
 
 
 def stream_item_window_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    compact_every: int | None = 10,
 ) -> DataFrame:
     """Sliding-hour view counts per item, upserted into a table after every batch."""
     out = out_dir or run_dir(spark, "stream_item_window_counts")
-    board = _item_board(spark, f"{out}/board")
+    board = _item_board(spark, f"{out}/board", compact_every=compact_every)
     counts = sliding_item_counts(stream_views(stream_table(spark, data_dir, "user_actions", files_per_batch)))
     writer = counts.writeStream.outputMode("update").foreachBatch(
         lambda df, batch_id: board.update(df, batch_id, increments=False)
@@ -156,11 +165,16 @@ def hot_items_stream(
 
 
 def hot_items_changelog(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None, n: int = H.TOP_N
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    n: int = H.TOP_N,
+    compact_every: int | None = 10,
 ) -> DataFrame:
     """``(batch, is_add, window_end, row_num, item_id, cnt)``: how each batch changed the board."""
     out = out_dir or run_dir(spark, "hot_items_changelog")
-    board = _item_board(spark, f"{out}/board", n)
+    board = _item_board(spark, f"{out}/board", n, compact_every)
     counts = sliding_item_counts(stream_views(stream_table(spark, data_dir, "user_actions", files_per_batch)))
     writer = counts.writeStream.outputMode("update").foreachBatch(
         lambda df, batch_id: board.update(df, batch_id, increments=False, changelog=True)

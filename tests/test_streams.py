@@ -216,3 +216,12 @@ def test_compaction_rerun_keeps_closed_windows(spark, split, odd):
     last = state.progress.versions()[-1] - 1
     state.board.compact(last, state.carried(last + 1)[1] - hot_pages.GRACE_MS)
     assert rows(state.board.current_counts()) == before
+
+
+def test_compacted_item_counts_and_changelog(spark, split, odd):
+    out = tempfile.mkdtemp(prefix="clickpulse-out-")
+    got = items.stream_item_window_counts(spark, split, out, files_per_batch=1, compact_every=1)
+    assert rows(got) == rows(hot_items.item_window_counts(spark, odd))
+    log = items.hot_items_changelog(spark, split, tempfile.mkdtemp(prefix="clickpulse-out-"), files_per_batch=1, compact_every=1)
+    plain = items.hot_items_changelog(spark, split, tempfile.mkdtemp(prefix="clickpulse-out-"), files_per_batch=1, compact_every=None)
+    assert rows(log) == rows(plain)
