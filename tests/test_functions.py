@@ -62,7 +62,7 @@ def test_page_request_predicate(spark):
         assert r.got == r.want
 
 
-def reference_slot(user_id: str, seed: int = 61, bits: int = 29) -> int:
+def brute_force_slot(user_id: str, seed: int = 61, bits: int = 29) -> int:
     h = 0
     for ch in user_id:
         h = (h * seed + ord(ch)) & ((1 << bits) - 1)
@@ -73,9 +73,9 @@ def test_visitor_slot(spark):
     ids = [1, 42, 543462, 1000000007, 9223372036854775807]
     df = spark.createDataFrame([(i,) for i in ids], "user_id bigint")
     got = [r.s for r in df.select(visitor_slot("user_id").alias("s")).collect()]
-    assert got == [reference_slot(str(i)) for i in ids]
+    assert got == [brute_force_slot(str(i)) for i in ids]
     small = [r.s for r in df.select(visitor_slot("user_id", bits=6).alias("s")).collect()]
-    assert small == [reference_slot(str(i), bits=6) for i in ids]
+    assert small == [brute_force_slot(str(i), bits=6) for i in ids]
 
 
 def test_top_n_breaks_ties_by_key(spark):
