@@ -16,8 +16,13 @@ STATIC_SUFFIXES = (".css", ".js", ".png", ".ico")
 
 
 def is_view(behavior: str = "behavior", value: str = VIEW_BEHAVIOR) -> Column:
-    """True for rows whose behaviour equals ``value`` exactly; null behaviour is not a view."""
-    return F.coalesce(F.col(behavior) == F.lit(value), F.lit(False))
+    """True for rows whose behaviour equals ``value`` exactly; null (dropped by a filter) when
+    the behaviour is null.
+
+    A plain equality is pushed to the Parquet scan, where column statistics and dictionaries can
+    skip row groups without the value; wrapping it in ``coalesce`` would stop that.
+    """
+    return F.col(behavior) == F.lit(value)
 
 
 def is_static_asset(url: str = "url", suffixes: tuple[str, ...] = STATIC_SUFFIXES) -> Column:
@@ -29,7 +34,6 @@ def is_static_asset(url: str = "url", suffixes: tuple[str, ...] = STATIC_SUFFIXE
 
 
 def is_page_request(method: str = "method", url: str = "url") -> Column:
-    """GET requests (exact method) for URLs that do not end in a static-asset suffix."""
-    return F.coalesce(
-        (F.col(method) == F.lit(PAGE_METHOD)) & ~is_static_asset(url), F.lit(False)
-    )
+    """GET requests (exact method) for URLs that do not end in a static-asset suffix; null
+    (dropped by a filter) when the method or URL is null. The method test is pushed to the scan."""
+    return (F.col(method) == F.lit(PAGE_METHOD)) & ~is_static_asset(url)

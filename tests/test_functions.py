@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from clickpulse.functions.parsing import access_fields, behavior_fields
-from clickpulse.functions.predicates import is_page_request
+from clickpulse.functions.predicates import is_page_request, is_view
 from clickpulse.functions.slots import visitor_slot
 from clickpulse.operators.ranking import top_n
 from clickpulse.operators.sliding import sliding_counts, sliding_counts_direct
@@ -55,11 +55,21 @@ def test_page_request_predicate(spark):
     df = spark.createDataFrame(
         [("GET", "/index.html", True), ("GET", "/style.css", False), ("POST", "/index.html", False),
          ("GET", "/app.js", False), ("GET", "/logo.png", False), ("GET", "/favicon.ico", False),
-         ("GET", "/a.css?v=1", True)],
+         ("GET", "/a.css?v=1", True), ("GET", "/A.CSS", True), ("get", "/index.html", False),
+         ("GET", None, False), (None, "/index.html", False)],
         "method string, url string, want boolean",
     )
-    for r in df.select("want", is_page_request().alias("got")).collect():
-        assert r.got == r.want
+    kept = df.where(is_page_request()).collect()
+    assert len(kept) == df.where("want").count() and all(r.want for r in kept)
+
+
+def test_view_predicate_is_exact(spark):
+    df = spark.createDataFrame(
+        [("pv", True), ("PV", False), (" pv", False), ("pv ", False), ('"pv"', False), (None, False), ("buy", False)],
+        "behavior string, want boolean",
+    )
+    kept = df.where(is_view()).collect()
+    assert [r.behavior for r in kept] == ["pv"]
 
 
 def brute_force_slot(user_id: str, seed: int = 61, bits: int = 29) -> int:
