@@ -24,3 +24,13 @@ def distinct_records(records: DataFrame) -> DataFrame:
 def distinct_seq(df: DataFrame) -> DataFrame:
     """Rows once per arrival sequence number ``seq``."""
     return distinct_by(df, ["seq"])
+
+
+def distinct_copies(df: DataFrame) -> DataFrame:
+    """One row per distinct row, for tables whose rows sharing a key are identical copies.
+
+    Equal to :func:`distinct_by` on the key, but planned as a hash aggregate keyed on every
+    column, with no aggregate buffer; ``dropDuplicates`` keeps string columns with ``first``,
+    which falls back to a sort-based aggregate. Select the columns a query needs first.
+    """
+    return df.distinct()

@@ -16,7 +16,7 @@ from clickpulse.functions.predicates import is_page_request
 from clickpulse.functions.report import leaderboard_text
 from clickpulse.functions.timewin import epoch_ms, first_open_window, pane_index, windows_per_pane
 from clickpulse.operators.arrival import prior_max
-from clickpulse.operators.dedupe import distinct_seq
+from clickpulse.operators.dedupe import distinct_copies
 from clickpulse.operators.heavy import approx_top_n
 from clickpulse.operators.ranking import top_n
 from clickpulse.operators.sliding import sliding_counts
@@ -29,8 +29,13 @@ TOP_N = 3
 WINDOWS = windows_per_pane(SIZE_MS, SLIDE_MS)
 
 
+# The columns the arrival-order rules and the counts read.
+ORDER_COLUMNS = ["seq", "ts", "method", "url"]
+
+
 def page_requests_of(requests: DataFrame) -> DataFrame:
-    return distinct_seq(requests.where(is_page_request()))
+    """Page requests once per seq (copies of a seq are identical rows)."""
+    return distinct_copies(requests.where(is_page_request()))
 
 
 def page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +48,8 @@ def url_counts(requests: DataFrame) -> DataFrame:
 
 
 def url_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return url_counts(page_requests(spark, data_dir))
+    requests = read_table(spark, data_dir, "web_requests").select("seq", "ts", "method", "url")
+    return url_counts(page_requests_of(requests))
 
 
 def hot_pages_all_rows(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
@@ -63,7 +69,7 @@ def open_windows_in_order(rows: DataFrame, seq: str = "seq", grace_ms: int = GRA
 
 def with_open_windows(requests: DataFrame, grace_ms: int = GRACE_MS) -> DataFrame:
     """Page requests (once per seq) with their first open window and open window count."""
-    return open_windows_in_order(distinct_seq(requests), "seq", grace_ms)
+    return open_windows_in_order(distinct_copies(requests), "seq", grace_ms)
 
 
 def counted_in_open_windows(opened: DataFrame) -> DataFrame:
@@ -72,7 +78,7 @@ def counted_in_open_windows(opened: DataFrame) -> DataFrame:
 
 
 def late_counts(requests: DataFrame, grace_ms: int = GRACE_MS) -> DataFrame:
-    return counted_in_open_windows(with_open_windows(requests, grace_ms))
+    return counted_in_open_windows(with_open_windows(requests.select(*ORDER_COLUMNS), grace_ms))
 
 
 def url_window_counts_late(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +90,8 @@ def hot_pages(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
 
 
 def request_open_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_open_windows(read_table(spark, data_dir, "web_requests")).select("seq", "open_windows")
+    requests = read_table(spark, data_dir, "web_requests").select(*ORDER_COLUMNS)
+    return with_open_windows(requests).select("seq", "open_windows")
 
 
 def late_rows_of(requests: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from clickpulse.functions.predicates import is_page_request
 from clickpulse.functions.timewin import epoch_ms, first_open_window, pane_index
 from clickpulse.operators.arrival import prior_max
-from clickpulse.operators.dedupe import distinct_seq
+from clickpulse.operators.dedupe import distinct_copies
 from clickpulse.operators.sliding import sliding_counts
 from clickpulse.plans import access as A
 from clickpulse.plans import hot_pages as P
@@ -75,7 +75,7 @@ class HotPagesState:
         rows = requests.select(*WEB_REQUESTS.fieldNames())
         if last_seq is not None:
             rows = rows.where(F.col("seq") > F.lit(last_seq))
-        rows = distinct_seq(rows).withColumn("_ms", epoch_ms("ts")).persist()
+        rows = distinct_copies(rows).withColumn("_ms", epoch_ms("ts")).persist()
         try:
             ordered = prior_max(rows, "_ms", "_prior")
             if max_ms is not None:
