@@ -54,6 +54,7 @@ class HotPagesState:
     root: str
     n: int = P.TOP_N
     compact_every: int | None = 10
+    changelog: bool = False
 
     def __post_init__(self) -> None:
         self.board = Board(self.spark, f"{self.root}/board", "url", StringType(), self.n, self.compact_every)
@@ -89,7 +90,7 @@ class HotPagesState:
             increments = sliding_counts(opened, "url", P.SIZE_MS, P.SLIDE_MS, first_window="_first")
             # A window ending at E no longer counts anything once an event at E + grace has arrived.
             closed = None if new_max is None else int(new_max) - P.GRACE_MS
-            self.board.update(increments, batch_id, increments=True, closed_through=closed)
+            self.board.update(increments, batch_id, increments=True, changelog=self.changelog, closed_through=closed)
             progress = self.spark.createDataFrame([(new_seq, new_max)], PROGRESS)
             self.progress.write(progress, batch_id)
         finally:
@@ -114,10 +115,11 @@ def run_hot_pages(
     out_dir: str | None = None,
     files_per_batch: int | None = None,
     compact_every: int | None = 10,
+    changelog: bool = False,
 ) -> HotPagesState:
     """Run the hot-pages stream over the typed access log until it has caught up."""
     out = out_dir or run_dir(spark, "stream_hot_pages")
-    state = HotPagesState(spark, f"{out}/state", compact_every=compact_every)
+    state = HotPagesState(spark, f"{out}/state", compact_every=compact_every, changelog=changelog)
     writer = stream_table(spark, data_dir, "web_requests", files_per_batch).writeStream.foreachBatch(state.process)
     run_available(writer, f"{out}/checkpoint", "stream_hot_pages")
     return state
@@ -143,6 +145,12 @@ def hot_pages_revisions(spark: SparkSession, data_dir: str, out_dir: str | None
     return run_hot_pages(spark, data_dir, out_dir, files_per_batch).board.revisions()
 
 
+def hot_pages_changelog(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """``(batch, is_add, window_end, row_num, url, cnt)``: the rank rows each batch retracted
+    and added as requests, late ones included, changed the counts."""
+    return run_hot_pages(spark, data_dir, out_dir, files_per_batch, changelog=True).board.changelog()
+
+
 def hot_pages_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """The live job from raw access-log lines: parse, quarantine, count, rank, set late rows aside."""
     out = out_dir or run_dir(spark, "hot_pages_stream")

@@ -225,3 +225,16 @@ def test_compacted_item_counts_and_changelog(spark, split, odd):
     log = items.hot_items_changelog(spark, split, tempfile.mkdtemp(prefix="clickpulse-out-"), files_per_batch=1, compact_every=1)
     plain = items.hot_items_changelog(spark, split, tempfile.mkdtemp(prefix="clickpulse-out-"), files_per_batch=1, compact_every=None)
     assert rows(log) == rows(plain)
+
+
+def test_hot_pages_changelog_replays_to_the_final_board(spark, split, odd):
+    log = pages.hot_pages_changelog(spark, split, tempfile.mkdtemp(prefix="clickpulse-out-"), files_per_batch=1)
+    board = {}
+    for r in sorted(log.collect(), key=lambda r: (r.batch, r.is_add)):
+        key = (r.window_end, r.row_num)
+        if r.is_add:
+            board[key] = (r.url, r.cnt)
+        else:
+            assert board.pop(key) == (r.url, r.cnt)
+    final = sorted((k[0], k[1], v[0], v[1]) for k, v in board.items())
+    assert final == rows(hot_pages.hot_pages(spark, odd))
