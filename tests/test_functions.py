@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from clickpulse.functions.parsing import access_fields, behavior_fields
 from clickpulse.functions.predicates import is_page_request, is_view
 from clickpulse.functions.slots import visitor_slot
