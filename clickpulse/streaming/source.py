@@ -20,6 +20,16 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return stream_path(spark, table_path(data_dir, name), name, files_per_batch)
 
 
+def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None, line_sep: str | None = None) -> DataFrame:
+    """Text files arriving in the folder ``path`` as a stream of lines in ``value``."""
+    reader = spark.readStream
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
+    if line_sep:
+        reader = reader.option("lineSep", line_sep)
+    return reader.text(path)
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

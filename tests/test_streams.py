@@ -238,3 +238,20 @@ def test_hot_pages_changelog_replays_to_the_final_board(spark, split, odd):
             assert board.pop(key) == (r.url, r.cnt)
     final = sorted((k[0], k[1], v[0], v[1]) for k, v in board.items())
     assert final == rows(hot_pages.hot_pages(spark, odd))
+
+
+def test_line_files_stream_into_parsed_rows(spark):
+    from clickpulse.functions.parsing import behavior_fields
+    from clickpulse.streaming.source import run_available, stream_lines
+
+    folder = tempfile.mkdtemp(prefix="clickpulse-lines-")
+    # Made-up behaviour lines for the test, one malformed.
+    for i, lines in enumerate([["1,10,100,pv,1511658000", "2,11,100,buy,1511658001"], ["x,y,z,pv,1", "3,10,100,pv,1511658060"]]):
+        with open(os.path.join(folder, f"part-{i}.txt"), "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+    out = tempfile.mkdtemp(prefix="clickpulse-out-")
+    parsed = stream_lines(spark, folder, files_per_batch=1).select(behavior_fields("value").alias("p")).select("p.*")
+    run_available(parsed.writeStream.format("parquet").option("path", f"{out}/rows"), f"{out}/checkpoint")
+    got = spark.read.parquet(f"{out}/rows")
+    assert got.where("reason IS NULL").count() == 3
+    assert got.where("reason IS NOT NULL").count() == 1
