@@ -23,6 +23,7 @@ from clickpulse.functions.slots import slot_bit, slot_bucket
 from clickpulse.functions.timewin import HOUR_MS
 from clickpulse.operators import visitors as V
 from clickpulse.operators.dedupe import distinct_seq
+from clickpulse.plans.traffic import traffic_table
 from clickpulse.sources.tables import read_table, run_dir
 from clickpulse.streaming.source import run_available, stream_table
 
@@ -84,6 +85,34 @@ def hourly_bitmap_visitors(views: DataFrame) -> DataFrame:
     )
 
 
+def hourly_traffic_stream(views: DataFrame) -> DataFrame:
+    """``(window_end, pv, uv, uv_bitmap)`` per hour from one view stream.
+
+    Three chained aggregations: per (hour, user) the views; per (hour, bitmap bucket) the views,
+    the users and a bitmap of their slots; per hour the sums. Views without a user form their own
+    (hour, null) group, counted as views only. State is one row per (hour, user) and one bitmap
+    per (hour, bucket).
+    """
+    users = views.groupBy(F.window("ts", HOUR), "user_id").agg(F.count(F.lit(1)).alias("pv"))
+    slotted = V.with_slot(users)
+    buckets = slotted.groupBy(
+        F.window(F.window_time("window"), HOUR), slot_bucket("slot").alias("bucket")
+    ).agg(
+        F.sum("pv").alias("pv"),
+        F.count("user_id").alias("uv"),
+        F.bitmap_construct_agg(slot_bit("slot")).alias("bitmap"),
+    )
+    return (
+        buckets.groupBy(F.window(F.window_time("window"), HOUR))
+        .agg(
+            F.sum("pv").cast("long").alias("pv"),
+            F.sum("uv").cast("long").alias("uv"),
+            F.coalesce(F.sum(F.when(F.col("bucket").isNotNull(), F.bitmap_count("bitmap"))), F.lit(0)).cast("long").alias("uv_bitmap"),
+        )
+        .select(_window_end(), "pv", "uv", "uv_bitmap")
+    )
+
+
 def close_open_windows(
     emitted: DataFrame,
     source: DataFrame,
@@ -166,3 +195,19 @@ def stream_uv_bitmap(
         files_per_batch,
         close,
     )
+
+
+def stream_hourly_traffic(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None, close: bool = True
+) -> DataFrame:
+    """Hourly page views, exact visitors and bitmap visitors from one stream, each hour once."""
+    return _hourly_job(
+        spark,
+        data_dir,
+        "stream_hourly_traffic",
+        hourly_traffic_stream,
+        traffic_table,
+        out_dir,
+        files_per_batch,
+        close,
+    )

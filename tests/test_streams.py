@@ -69,6 +69,7 @@ def split(odd):
         (hourly.stream_page_views, traffic.page_views),
         (hourly.stream_unique_visitors, traffic.unique_visitors),
         (hourly.stream_uv_bitmap, traffic.uv_bitmap),
+        (hourly.stream_hourly_traffic, traffic.hourly_traffic),
         (items.stream_item_window_counts, hot_items.item_window_counts),
         (items.stream_hot_items, hot_items.hot_items),
         (pages.stream_url_window_counts, hot_pages.url_window_counts_late),
