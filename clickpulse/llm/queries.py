@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import bit_slices, rotated_codes
-from clickpulse.sources.tables import read_table
+from clickpulse.llm import bit_slices, byte_pairs, rotated_codes, secret_ledger, simhash
+from clickpulse.sources.tables import read_table, run_dir
 
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,3 +19,47 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 embeddings nearest by cosine to every fiftieth one."""
     vectors = read_table(spark, data_dir, "embeddings")
     return rotated_codes.nearest_by_cosine(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def _joined_spans(spans):
+    """``kind:start:end`` of every span, in order, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _count(spans, kind: str):
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, from a scan with a fresh ledger: counts, spans and a digest of the base kinds."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scanned = secret_ledger.scan_new_blobs(docs, run_dir(spark, "secret-ledger"))
+    found = F.coalesce("findings", F.array().cast(secret_ledger.FINDINGS))
+    base = ["assign", "access", "hex"]
+    return scanned.select("doc_id", found.alias("found")).select(
+        "doc_id",
+        *(_count(F.col("found"), kind).alias(f"n_{kind}") for kind in base),
+        F.sha2(_joined_spans(F.filter("found", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
+        _joined_spans(F.col("found")).alias("spans"),
+    )
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts of every document, with digests of the ids and of the text decoded from them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    vocab = byte_pairs.default_vocabulary()
+    tokens = byte_pairs.decode_ids(byte_pairs.encode_texts(docs, vocab), vocab)
+    return tokens.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the smallest document id its near copies reach."""
+    docs = read_table(spark, data_dir, "documents")
+    return simhash.near_duplicate_groups(docs).select(
+        F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    )
