@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import bit_slices, byte_pairs, rotated_codes, secret_ledger, simhash
+from clickpulse.llm import (
+    bit_slices,
+    byte_pairs,
+    hilbert_shards,
+    personal_data,
+    rotated_codes,
+    secret_ledger,
+    simhash,
+    source_mix,
+    text_keys,
+)
 from clickpulse.sources.tables import read_table, run_dir
 
 
@@ -44,6 +54,20 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts, spans and a digest of the base kinds."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = F.col("personal_data")
+    base = ["email", "ip", "card", "phone"]
+    return personal_data.find_personal_data(docs).select(
+        "doc_id",
+        *(_count(found, kind).alias(f"n_{kind}") for kind in base),
+        F.sha2(_joined_spans(F.filter(found, lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
+        _joined_spans(found).alias("spans"),
+        F.transform(found, lambda s: s["score"]).alias("scores"),
+    )
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of every document, with digests of the ids and of the text decoded from them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -63,3 +87,30 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicate_groups(docs).select(
         F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 16 shards of equal row counts, cut from a Hilbert order over language, source and size."""
+    placed = hilbert_shards.curve_shards(read_table(spark, data_dir, "documents"), 16)
+    return placed.select(
+        F.col("id").alias("doc_id"),
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "curve",
+    )
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of all sources by weight takes of every document."""
+    docs = read_table(spark, data_dir, "documents")
+    laid, ranges = source_mix.mix_ranges(docs)
+    place = ["source_no", "start", "_id", "_content", "size"]
+    taken = ranges.groupBy(*place).agg(F.sum(F.col("word_to") - F.col("word_from")).alias("taken"))
+    # Documents without words share their start with the next one, and never join a range.
+    return laid.join(taken, place, "left").select(
+        text_keys.original_id().alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
+    )
