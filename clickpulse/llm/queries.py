@@ -10,6 +10,7 @@ from clickpulse.llm import (
     byte_pairs,
     hilbert_shards,
     personal_data,
+    repeated_text,
     rotated_codes,
     secret_ledger,
     simhash,
@@ -114,3 +115,16 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return laid.join(taken, place, "left").select(
         text_keys.original_id().alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
     )
+
+
+def without_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once passages of 400 bytes that occur elsewhere are taken out."""
+    cleaned = repeated_text.remove_repeats(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cleaned.select(
+        F.col("id").alias("doc_id"),
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
