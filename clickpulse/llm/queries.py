@@ -16,6 +16,7 @@ from clickpulse.llm import (
     simhash,
     source_mix,
     text_keys,
+    toxicity,
 )
 from clickpulse.sources.tables import read_table, run_dir
 
@@ -128,3 +129,17 @@ def without_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def held_out(id_col: str):
+    """Whether a labelled document is kept from training: a fifth of all ids, by checksum."""
+    return F.crc32(F.col(id_col).cast("string")) % 5 == 0
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity score of every document, learned from the labels that are not held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(~held_out("doc_id"))
+    model = toxicity.learn_toxicity(docs, labels)
+    scored = docs.select("doc_id", held_out("doc_id").alias("held_out"), toxicity.toxicity_score(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
