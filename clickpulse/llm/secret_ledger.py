@@ -13,7 +13,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.llm import text_keys
@@ -89,3 +89,23 @@ def scan_new_blobs(
     found = _read_ledger(spark, ledger_path, rules).where(F.size("findings") > 0)
     blob = F.sha2(F.coalesce(F.col(text_col).cast("string"), F.lit("")), 256)
     return docs.drop("findings").withColumn("_blob", blob).join(found.withColumnRenamed("blob", "_blob"), "_blob", "left").drop("_blob")
+
+
+def redacted(text: Column, findings: Column, mask: str = "[secret]") -> Column:
+    """``text`` with every found span replaced by ``mask``; spans that overlap are replaced together."""
+
+    def mask_all(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for texts, found in batches:
+            out = []
+            for t, spans in zip(texts, found):
+                pieces, end = [], 0
+                for a, b in sorted((s["start"], s["end"]) for s in spans):
+                    if a >= end:
+                        pieces += [t[end:a], mask]
+                    end = max(end, b)
+                out.append("".join(pieces) + t[end:])
+            yield pd.Series(out, dtype=object)
+
+    # Only texts with findings go through Python.
+    none = F.array().cast(FINDINGS)
+    return F.when(findings.isNull(), text).otherwise(F.pandas_udf(mask_all, "string")(F.when(findings.isNotNull(), text).otherwise(""), F.coalesce(findings, none)))

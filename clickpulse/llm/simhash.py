@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickpulse.llm import text_keys
 from clickpulse.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -159,16 +160,23 @@ def near_links(prints: DataFrame, distance: int = DISTANCE, segments: int = SEGM
 
 
 def near_duplicate_groups(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words_per_shingle: int = SHINGLE_WORDS, distance: int = DISTANCE
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    words_per_shingle: int = SHINGLE_WORDS,
+    distance: int = DISTANCE,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """``(id, fingerprint, component_id)`` for every row: the smallest id that links reach from it.
 
+    The columns ``carry`` are passed through.
+
     Documents without words all have fingerprint zero and are linked like any others. A null id is
     never a component's name, unless all ids of the component are null. Repeated rows are returned
     as often as they occur.
     """
     prints = docs.select(
-        F.col(id_col).cast("long").alias("id"), fingerprints(words_per_shingle)(F.col(text_col).cast("string")).alias("fingerprint")
+        F.col(id_col).cast("long").alias("id"), fingerprints(words_per_shingle)(F.col(text_col).cast("string")).alias("fingerprint"), *carry
     ).checkpoint()
     distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("first"))
     groups = connected_components(near_links(distinct.select("fingerprint"), distance))
@@ -177,4 +185,16 @@ def near_duplicate_groups(
     )
     names = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
     named = grouped.join(names, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("id", "fingerprint", "component_id")
+    return prints.join(named, "fingerprint").select("id", "fingerprint", "component_id", *carry)
+
+
+def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates: that with the smallest id.
+
+    A document without an id comes before all others, and a row that occurs more than once stays once.
+    """
+    texts = text_keys.keyed_texts(docs, id_col, text_col)
+    groups = near_duplicate_groups(texts, "_id", "text", carry=("_content",))
+    stays = groups.groupBy("component_id").agg(F.min(F.struct(F.col("id").alias("_id"), "_content")).alias("first")).select("first.*")
+    keyed = docs.withColumns(text_keys.key_columns(id_col, text_col))
+    return keyed.join(stays, text_keys.KEYS, "left_semi").dropDuplicates(text_keys.KEYS).drop(*text_keys.KEYS)

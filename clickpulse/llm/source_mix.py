@@ -138,8 +138,7 @@ def mix_ranges(
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     sized = docs.select(
-        F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))).alias("_id"),
-        F.xxhash64(text).alias("_content"),
+        *(column.alias(name) for name, column in text_keys.key_columns(id_col, text_col).items()),
         F.col(source_col).cast("string").alias("source"),
         F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"),
     ).checkpoint()
@@ -176,7 +175,7 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.sum(F.col("word_to") - F.col("word_from")).alias("_taken"),
     )
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    texts = docs.withColumns({"_id": F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))), "_content": F.xxhash64(text)})
+    texts = docs.withColumns(text_keys.key_columns(id_col, text_col))
     words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
     part = F.transform(
         F.array(F.struct(words.alias("words"), F.col("_ranges").alias("ranges"))),

@@ -7,22 +7,24 @@ for one of them hold for all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEYS = ["_id", "_content"]
 
 
-def keyed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(_id, _content, text)`` of every row: never null, with an empty text for a null one."""
+def key_columns(id_col: str = "doc_id", text_col: str = "text") -> dict[str, Column]:
+    """The key columns of a row, never null."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    return docs.select(
-        F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))).alias("_id"),
-        F.xxhash64(text).alias("_content"),
-        text.alias("text"),
-    )
+    return {"_id": F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))), "_content": F.xxhash64(text)}
+
+
+def keyed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(_id, _content, text)`` of every row, with an empty text for a null one."""
+    keys = (column.alias(name) for name, column in key_columns(id_col, text_col).items())
+    return docs.select(*keys, F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
 
 
-def original_id(key: str = "_id"):
+def original_id(key: str = "_id") -> Column:
     """The document id a key was made from, null where it was null."""
     return F.when(F.col(key) != -(2**63), F.col(key))
