@@ -88,7 +88,8 @@ def scan_new_blobs(
     scanned.write.mode("append").parquet(ledger_path)
     found = _read_ledger(spark, ledger_path, rules).where(F.size("findings") > 0)
     blob = F.sha2(F.coalesce(F.col(text_col).cast("string"), F.lit("")), 256)
-    return docs.drop("findings").withColumn("_blob", blob).join(found.withColumnRenamed("blob", "_blob"), "_blob", "left").drop("_blob")
+    docs = docs.drop("findings")
+    return docs.select(F.struct(*docs.columns).alias("row"), blob.alias("blob")).join(found, "blob", "left").select("row.*", "findings")
 
 
 def redacted(text: Column, findings: Column, mask: str = "[secret]") -> Column:

@@ -167,9 +167,10 @@ def near_duplicate_groups(
     distance: int = DISTANCE,
     carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """``(id, fingerprint, component_id)`` for every row: the smallest id that links reach from it.
+    """``(id, fingerprint, component_id, group)`` for every row.
 
-    The columns ``carry`` are passed through.
+    ``component_id`` is the smallest id that links reach from the row. ``group`` is a fingerprint that
+    names the same rows, also where ids are null or repeated. The columns ``carry`` are passed through.
 
     Documents without words all have fingerprint zero and are linked like any others. A null id is
     never a component's name, unless all ids of the component are null. Repeated rows are returned
@@ -184,8 +185,8 @@ def near_duplicate_groups(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
     )
     names = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = grouped.join(names, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("id", "fingerprint", "component_id", *carry)
+    named = grouped.join(names, "component").select("fingerprint", "component_id", F.col("component").alias("group"))
+    return prints.join(named, "fingerprint").select("id", "fingerprint", "component_id", "group", *carry)
 
 
 def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -195,6 +196,6 @@ def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     texts = text_keys.keyed_texts(docs, id_col, text_col)
     groups = near_duplicate_groups(texts, "_id", "text", carry=("_content",))
-    stays = groups.groupBy("component_id").agg(F.min(F.struct(F.col("id").alias("_id"), "_content")).alias("first")).select("first.*")
-    keyed = docs.withColumns(text_keys.key_columns(id_col, text_col))
-    return keyed.join(stays, text_keys.KEYS, "left_semi").dropDuplicates(text_keys.KEYS).drop(*text_keys.KEYS)
+    stays = groups.groupBy("group").agg(F.min(F.struct(F.col("id").alias("_id"), "_content")).alias("first")).select("first.*")
+    rows = text_keys.keyed_rows(docs, id_col, text_col)
+    return rows.join(stays, text_keys.KEYS, "left_semi").dropDuplicates(text_keys.KEYS).select("row.*")

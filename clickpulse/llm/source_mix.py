@@ -174,8 +174,8 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.sort_array(F.collect_list(F.struct("word_from", "word_to"))).alias("_ranges"),
         F.sum(F.col("word_to") - F.col("word_from")).alias("_taken"),
     )
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    texts = docs.withColumns(text_keys.key_columns(id_col, text_col))
+    text = F.col("row")[text_col].cast("string")
+    rows = text_keys.keyed_rows(docs, id_col, text_col)
     words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
     part = F.transform(
         F.array(F.struct(words.alias("words"), F.col("_ranges").alias("ranges"))),
@@ -186,5 +186,5 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )[0]
     taken = F.when(F.col("_taken") == F.col("size"), text).otherwise(part)
     # Repeated rows have a place each in their source, and one of them stands for the text of all.
-    joined = texts.dropDuplicates(text_keys.KEYS).join(passes.drop("start", "pass"), text_keys.KEYS)
-    return joined.withColumn(text_col, taken).select(*docs.columns)
+    joined = rows.dropDuplicates(text_keys.KEYS).join(passes.drop("start", "pass"), text_keys.KEYS)
+    return joined.select(F.col("row").withField(text_col, taken).alias("row")).select("row.*")

@@ -25,6 +25,12 @@ def keyed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return docs.select(*keys, F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
 
 
+def keyed_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every row whole, as the struct ``row``, beside its keys, so that no column name can clash."""
+    keys = (column.alias(name) for name, column in key_columns(id_col, text_col).items())
+    return docs.select(F.struct(*docs.columns).alias("row"), *keys)
+
+
 def original_id(key: str = "_id") -> Column:
     """The document id a key was made from, null where it was null."""
     return F.when(F.col(key) != -(2**63), F.col(key))
