@@ -111,6 +111,9 @@ def draw_slots(sources: DataFrame, block_words: int = BLOCK_WORDS, shard_slots:
     within = numbered.join(about, "source_no").withColumn("start", F.col("before") - F.col("first"))
     within = within.withColumn("stop", F.least(F.col("start") + F.col("count"), F.col("slots"))).where("start < stop")
     fields = ["source_no", "source_size", "blocks", "wanted"]
+    # Few rows that become many: spread them first.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    within = within.repartition(tasks, "shard", "source_no")
     filled = within.select("shard", *fields, F.explode(F.sequence("start", F.col("stop") - 1)).alias("slot"))
     # Slots that a source still lacks go to shards by hash; they are as many as others drew too many.
     lacking = about.where("drawn < slots").select(*fields, F.explode(F.sequence("drawn", F.col("slots") - 1)).alias("slot"))
