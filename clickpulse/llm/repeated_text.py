@@ -30,6 +30,7 @@ WINDOW = 400
 GRAM = 24
 # Different runs of one gram that one task sorts; beyond it their strings are compared by hash.
 GROUP_RUNS = 20_000
+ROWS_AT_ONCE = 10_000
 _PLACE_BITS = 20
 _CHUNK = (1 << _PLACE_BITS) - 1
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -209,11 +210,16 @@ def _strings_of_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _cut_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["gram", "digest", "anchor", "runs", "run"]
     for batch in batches:
+        rows = []
         for text, wanted in batch[["text", "wanted"]].itertuples(index=False, name=None):
             data = text.encode("utf-8", "replace")
-            rows = [(w["gram"], w["digest"], w["anchor"], w["runs"], data[w["at"] : w["at"] + w["size"]]) for w in wanted]
-            yield pd.DataFrame(rows, columns=["gram", "digest", "anchor", "runs", "run"])
+            rows += [(w["gram"], w["digest"], w["anchor"], w["runs"], data[w["at"] : w["at"] + w["size"]]) for w in wanted]
+            if len(rows) >= ROWS_AT_ONCE:
+                yield pd.DataFrame(rows, columns=columns)
+                rows = []
+        yield pd.DataFrame(rows, columns=columns)
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
