@@ -22,8 +22,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NONE = np.iinfo(np.int64).max
 # Characters encoded at a time, and distinct symbols remembered, which bound a task's memory.
-CHARS_AT_ONCE = 2_000_000
-SYMBOLS_KEPT = 4_000_000
+CHARS_AT_ONCE = 1_000_000
+SYMBOLS_KEPT = 1_000_000
 
 
 def byte_letters() -> dict[str, int]:
