@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from clickpulse.functions.parsing import behavior_fields
 from clickpulse.functions.predicates import VIEW_BEHAVIOR, is_view
 from clickpulse.operators.dedupe import distinct_records, distinct_seq
-from clickpulse.sources.tables import read_table, run_dir
+from clickpulse.sources import store
+from clickpulse.sources.tables import COMMITTED_OFFSETS, read_table, run_dir, shared_dir
 
 TYPED_COLUMNS = ["topic_partition", "topic_offset", "user_id", "item_id", "category_id", "behavior", "ts"]
 QUARANTINE_COLUMNS = ["topic_partition", "topic_offset", "value", "reason"]
@@ -35,9 +36,12 @@ def behavior_views(typed: DataFrame, behavior: str = VIEW_BEHAVIOR) -> DataFrame
     return typed.where(is_view("behavior", behavior))
 
 
-def ingest_behavior_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed behaviour rows, one per accepted distinct (topic_partition, topic_offset)."""
-    return accepted(parse_records(read_table(spark, data_dir, "action_records")))
+def ingest_behavior_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the typed table and the quarantine table; returns the typed one.
+
+    It has one row per accepted distinct (topic_partition, topic_offset).
+    """
+    return spark.read.parquet(run_behavior_ingest(spark, data_dir, out_dir)["typed"])
 
 
 def quarantine_behavior_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,12 +49,14 @@ def quarantine_behavior_records(spark: SparkSession, data_dir: str) -> DataFrame
     return rejected(parse_records(read_table(spark, data_dir, "action_records")))
 
 
-def write_ingest(parsed: DataFrame, typed_path: str, quarantine_path: str, mode: str = "overwrite") -> None:
-    """Write accepted rows and rejects from one parse. The parse is checkpointed first, so the
+def write_ingest(parsed: DataFrame, typed_path: str, quarantine_path: str, mode: str = "overwrite") -> DataFrame:
+    """Write accepted rows and rejects from one parse; returns the accepted rows. The parse is checkpointed first, so the
     input is read and parsed once for both outputs."""
+    shared_dir(parsed.sparkSession)
     staged = parsed.checkpoint(eager=True)
     accepted(staged).write.mode(mode).parquet(typed_path)
     rejected(staged).write.mode(mode).parquet(quarantine_path)
+    return accepted(staged)
 
 
 def run_behavior_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict[str, str]:
@@ -89,15 +95,10 @@ def pending_records(records: DataFrame, offsets: DataFrame, group: str = DEFAULT
     return joined.where(F.col("_next").isNull() | (F.col("topic_offset") >= F.col("_next"))).drop("_p", "_next")
 
 
-def resume_parsed(spark: SparkSession, data_dir: str, group: str = DEFAULT_GROUP) -> DataFrame:
-    records = read_table(spark, data_dir, "action_records")
-    offsets = read_table(spark, data_dir, "committed_offsets")
-    return parse_records(pending_records(records, offsets, group))
-
-
-def resume_behavior_ingest(spark: SparkSession, data_dir: str, group: str = DEFAULT_GROUP) -> DataFrame:
-    """Accepted distinct records beyond the committed offsets of ``group``."""
-    return accepted(resume_parsed(spark, data_dir, group))
+def stored_offsets(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """The offsets last committed to ``path``, or those an earlier consumer left in the data folder."""
+    committed = store.read_versioned(spark, path, COMMITTED_OFFSETS)
+    return committed if committed is not None else read_table(spark, data_dir, "committed_offsets")
 
 
 def next_offsets(records: DataFrame, offsets: DataFrame, group: str = DEFAULT_GROUP) -> DataFrame:
@@ -116,8 +117,19 @@ def next_offsets(records: DataFrame, offsets: DataFrame, group: str = DEFAULT_GR
     )
 
 
-def advance_committed_offsets(spark: SparkSession, data_dir: str, group: str = DEFAULT_GROUP) -> DataFrame:
-    return next_offsets(read_table(spark, data_dir, "action_records"), read_table(spark, data_dir, "committed_offsets"), group)
+def advance_committed_offsets(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, group: str = DEFAULT_GROUP
+) -> DataFrame:
+    """Commit the offsets after every record of the topic table; returns the group's stored rows."""
+    path = f"{out_dir or run_dir(spark, 'offsets')}/offsets"
+    commit_offsets(read_table(spark, data_dir, "action_records"), stored_offsets(spark, data_dir, path), path, group)
+    committed = store.read_versioned(spark, path, COMMITTED_OFFSETS).where(F.col("consumer_group") == F.lit(group))
+    return committed.select("topic_partition", "next_offset", "consumer_group", "committed_at")
+
+
+def commit_offsets(records: DataFrame, offsets: DataFrame, path: str, group: str = DEFAULT_GROUP) -> None:
+    """Replace the group's rows by those after all of ``records``, as the next version of the table at ``path``."""
+    store.write_version(replace_group_offsets(offsets, next_offsets(records, offsets, group), group), path)
 
 
 def replace_group_offsets(offsets: DataFrame, new_rows: DataFrame, group: str = DEFAULT_GROUP) -> DataFrame:
@@ -126,21 +138,18 @@ def replace_group_offsets(offsets: DataFrame, new_rows: DataFrame, group: str =
     return others.unionByName(new_rows.select(*offsets.columns))
 
 
-def run_resume_ingest(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    group: str = DEFAULT_GROUP,
-) -> dict[str, str]:
-    """Resume job: parse pending records, append typed rows and rejects, then commit offsets.
+def resume_behavior_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, group: str = DEFAULT_GROUP
+) -> DataFrame:
+    """Ingest the records beyond the committed offsets of ``group``; returns the rows this run accepted.
 
-    Offsets are written last, after both tables, so a failure before the commit makes the next
-    run parse the same pending records again (at-least-once, made exact by the record key).
+    Typed rows and rejects are appended first and the offsets committed last. Another run on the same
+    ``out_dir`` reads the offsets committed there, so it adds nothing that is already written. A run
+    lost between the two steps is repeated whole: its rows then occur twice, with equal record keys.
     """
     out = out_dir or run_dir(spark, "behavior_resume")
-    paths = {"typed": f"{out}/typed", "quarantine": f"{out}/quarantine", "offsets": f"{out}/offsets"}
     records = read_table(spark, data_dir, "action_records")
-    offsets = read_table(spark, data_dir, "committed_offsets")
-    write_ingest(parse_records(pending_records(records, offsets, group)), paths["typed"], paths["quarantine"], mode="append")
-    replace_group_offsets(offsets, next_offsets(records, offsets, group), group).write.mode("overwrite").parquet(paths["offsets"])
-    return paths
+    offsets = stored_offsets(spark, data_dir, f"{out}/offsets")
+    rows = write_ingest(parse_records(pending_records(records, offsets, group)), f"{out}/typed", f"{out}/quarantine", mode="append")
+    commit_offsets(records, offsets, f"{out}/offsets", group)
+    return rows

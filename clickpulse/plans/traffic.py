@@ -16,28 +16,33 @@ def hourly_views(spark: SparkSession, data_dir: str, behavior: str = VIEW_BEHAVI
     return distinct_seq(read_table(spark, data_dir, "user_actions").where(is_view("behavior", behavior)))
 
 
+def view_rows(spark: SparkSession, data_dir: str, behavior: str = VIEW_BEHAVIOR) -> DataFrame:
+    """Views with copies left in: enough for distinct visitors, and it saves a shuffle of all views."""
+    return read_table(spark, data_dir, "user_actions").where(is_view("behavior", behavior))
+
+
 def page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.page_views(hourly_views(spark, data_dir))
 
 
 def unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.unique_visitors(hourly_views(spark, data_dir))
+    return V.unique_visitors(view_rows(spark, data_dir))
 
 
 def uv_bitmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.bitmap_visitors(hourly_views(spark, data_dir))
+    return V.bitmap_visitors(view_rows(spark, data_dir))
 
 
 def uv_bitmap_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.visitor_collisions(hourly_views(spark, data_dir))
+    return V.visitor_collisions(view_rows(spark, data_dir))
 
 
 def uv_running(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.running_visitors(hourly_views(spark, data_dir))
+    return V.running_visitors(view_rows(spark, data_dir))
 
 
 def approx_unique_visitors(spark: SparkSession, data_dir: str, relative_sd: float = 0.004) -> DataFrame:
-    return V.approx_visitors(hourly_views(spark, data_dir), relative_sd=relative_sd)
+    return V.approx_visitors(view_rows(spark, data_dir), relative_sd=relative_sd)
 
 
 def traffic_table(views: DataFrame) -> DataFrame:

@@ -37,35 +37,38 @@ def slot_views(actions: DataFrame, behavior: str = VIEW_BEHAVIOR, user: str = "u
 def merge_bitmaps(stored: DataFrame, slots: DataFrame, now: F.Column | None = None) -> DataFrame:
     """Stored bitmaps with the slots of new views ORed in, one row per (window_end, bucket).
 
-    Buckets of hours that receive no view keep their bitmap and ``updated_at``; buckets of hours
-    that do are stamped ``now``. Both sides are pre-aggregated per bucket before the shuffle, so
+    Only buckets that gain a bit are stamped ``now``; all others keep their ``updated_at``, so merging
+    the same views again changes nothing. Both sides are pre-aggregated per bucket before the shuffle, so
     a hot hour costs one 4 KiB bitmap per bucket and task.
     """
     now = now if now is not None else F.current_timestamp()
     fresh = slot_bitmaps(slots).withColumn("_new", F.lit(True))
     old = stored.select("window_end", "bucket", "bitmap", "updated_at", F.lit(False).alias("_new"))
     both = old.unionByName(fresh, allowMissingColumns=True)
-    touched = fresh.select("window_end").distinct().withColumn("_touched", F.lit(True))
     merged = both.groupBy("window_end", "bucket").agg(
         F.bitmap_or_agg("bitmap").alias("bitmap"),
+        F.bitmap_or_agg(F.when(~F.col("_new"), F.col("bitmap"))).alias("_stored"),
+        F.count(F.when(~F.col("_new"), F.lit(1))).alias("_known"),
         F.max("updated_at").alias("_stored_at"),
     )
-    # One row per touched hour: its size is the number of hours in the new views.
-    return merged.join(touched, "window_end", "left").select(
+    return merged.select(
         "window_end",
         "bucket",
         "bitmap",
-        F.when(F.col("_touched"), now).otherwise(F.col("_stored_at")).alias("updated_at"),
+        F.when((F.col("_known") > 0) & (F.col("bitmap") == F.col("_stored")), F.col("_stored_at")).otherwise(now).alias("updated_at"),
     )
 
 
 def upsert_counts(stored: DataFrame, merged: DataFrame, hours: DataFrame, now: F.Column | None = None) -> DataFrame:
     """Stored counts with the hours in ``hours`` replaced by their merged bitmap count.
 
-    Other stored rows keep ``uv`` (a null stays null) and ``updated_at``.
+    Other stored rows keep ``uv`` (a null stays null), and all rows whose count stays the same keep
+    ``updated_at``.
     """
     now = now if now is not None else F.current_timestamp()
-    fresh = bitmap_counts(merged.join(hours, "window_end", "left_semi")).withColumn("updated_at", now)
+    earlier = stored.select("window_end", F.col("uv").alias("_uv"), F.col("updated_at").alias("_at"))
+    fresh = bitmap_counts(merged.join(hours, "window_end", "left_semi")).join(earlier, "window_end", "left")
+    fresh = fresh.withColumn("updated_at", F.when(F.col("uv") == F.col("_uv"), F.col("_at")).otherwise(now))
     kept = stored.join(hours, "window_end", "left_anti").select(*COUNT_COLUMNS)
     return kept.unionByName(fresh.select(*COUNT_COLUMNS))
 

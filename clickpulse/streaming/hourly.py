@@ -3,12 +3,13 @@
 Each job is a Structured Streaming aggregation in append mode: Spark keeps one partial count
 (or bitmap) per open hour in its state store and emits an hour once, when the watermark passes
 its end, to a Parquet sink with exactly-once commits. The watermark trails the largest event time
-by 25 hours, so views that much older than the newest view still count.
+by a little more than 25 hours, so views up to that much older than the newest view still count.
 
-An hour emitted from the stream is never revised. When the input has ended, the hours still open
-(those the watermark has not passed) are closed by :func:`close_open_windows`, which computes
-them with the batch query from the input rows recent enough to fall in them; with a filter on
-``ts`` the scan reads only that tail of the table.
+An emitted hour is never revised. A job that will go on leaves the hours the watermark has not
+passed open, and a later run on the same folder finishes them. Only when the input has ended for
+good are they closed, by :func:`close_open_windows`, which computes them with the batch query from
+the input rows recent enough to fall in them. Its filter on ``ts`` comes before the removal of
+copies, so the scan reads only that tail of the table.
 """
 
 from __future__ import annotations
@@ -24,11 +25,14 @@ from clickpulse.functions.timewin import HOUR_MS
 from clickpulse.operators import visitors as V
 from clickpulse.operators.dedupe import distinct_seq
 from clickpulse.plans.traffic import traffic_table
+from clickpulse.sources.store import path_exists
 from clickpulse.sources.tables import read_table, run_dir
 from clickpulse.streaming.source import run_available, stream_table
 
-# Views up to this much older than the largest event time seen so far still count.
-LATENESS = "25 hours"
+# Views up to 25 hours older than the largest event time seen so far still count. A row exactly at
+# the watermark is already late, so the delay is a second longer.
+LATENESS = "25 hours 1 second"
+LATENESS_MS = 25 * 3_600_000 + 1000
 HOUR = "1 hour"
 
 
@@ -113,6 +117,20 @@ def hourly_traffic_stream(views: DataFrame) -> DataFrame:
     )
 
 
+def input_ends(close: bool | None, out_dir: str | None) -> bool:
+    """Whether a run closes all windows: as told, or else if it has no folder that a later run could resume."""
+    return out_dir is None if close is None else close
+
+
+def with_closed(emitted: DataFrame, out: str) -> DataFrame:
+    """Emitted windows and those an earlier run closed at the end of its input, each once."""
+    spark = emitted.sparkSession
+    if not path_exists(spark, out):
+        return emitted
+    closed = spark.read.schema(emitted.schema).parquet(out)
+    return emitted.join(closed.select("window_end").distinct(), "window_end", "left_anti").select(*emitted.columns).unionByName(closed)
+
+
 def close_open_windows(
     emitted: DataFrame,
     source: DataFrame,
@@ -120,19 +138,21 @@ def close_open_windows(
     size_ms: int,
     out: str,
 ) -> DataFrame:
-    """Emitted windows plus those still open when the input ended, written to ``out``.
+    """Emitted windows plus those still open when the input ended, appended to ``out``.
 
     Windows are emitted in order of their end, so every non-empty window ending at or before the
     last emitted end ``L`` was emitted; the open ones end after ``L`` and hold only rows with
-    ``ts >= L - size``. ``batch`` computes the result from such rows.
+    ``ts >= L - size``. ``batch`` computes the result from such rows. Windows closed here stay as they
+    are, even if more input arrives after all and the stream emits them too.
     """
-    last = emitted.agg(F.max("window_end")).first()[0]
+    known = with_closed(emitted, out)
+    last = known.agg(F.max("window_end")).first()[0]
     tail = source if last is None else source.where(F.col("ts") >= F.timestamp_millis(F.lit(int(last) - size_ms)))
     rest = batch(tail)
     if last is not None:
         rest = rest.where(F.col("window_end") > F.lit(int(last)))
-    rest.select(*emitted.columns).write.mode("overwrite").parquet(out)
-    return emitted.unionByName(emitted.sparkSession.read.parquet(out))
+    rest.select(*emitted.columns).write.mode("append").parquet(out)
+    return with_closed(emitted, out)
 
 
 def _hourly_job(
@@ -143,21 +163,21 @@ def _hourly_job(
     batch: Callable[[DataFrame], DataFrame],
     out_dir: str | None,
     files_per_batch: int | None,
-    close: bool,
+    close: bool | None,
 ) -> DataFrame:
     out = out_dir or run_dir(spark, job)
     result = streamed(stream_views(stream_table(spark, data_dir, "user_actions", files_per_batch)))
     writer = result.writeStream.outputMode("append").format("parquet").option("path", f"{out}/emitted")
     run_available(writer, f"{out}/checkpoint", job)
     emitted = spark.read.parquet(f"{out}/emitted")
-    if not close:
-        return emitted
-    views = distinct_seq(read_table(spark, data_dir, "user_actions").where(is_view("behavior")))
-    return close_open_windows(emitted, views, batch, HOUR_MS, f"{out}/closed")
+    if not input_ends(close, out_dir):
+        return with_closed(emitted, f"{out}/closed")
+    views = read_table(spark, data_dir, "user_actions").where(is_view("behavior"))
+    return close_open_windows(emitted, views, lambda tail: batch(distinct_seq(tail)), HOUR_MS, f"{out}/closed")
 
 
 def stream_page_views(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None, close: bool = True
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None, close: bool | None = None
 ) -> DataFrame:
     """Hourly page views, each hour appended once when final."""
     return _hourly_job(
@@ -166,7 +186,7 @@ def stream_page_views(
 
 
 def stream_unique_visitors(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None, close: bool = True
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None, close: bool | None = None
 ) -> DataFrame:
     """Exact hourly distinct visitors, each hour appended once when final."""
     return _hourly_job(
@@ -182,7 +202,7 @@ def stream_unique_visitors(
 
 
 def stream_uv_bitmap(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None, close: bool = True
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None, close: bool | None = None
 ) -> DataFrame:
     """Hourly bitmap visitor counts, each hour appended once when final."""
     return _hourly_job(
@@ -198,7 +218,7 @@ def stream_uv_bitmap(
 
 
 def stream_hourly_traffic(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None, close: bool = True
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None, close: bool | None = None
 ) -> DataFrame:
     """Hourly page views, exact visitors and bitmap visitors from one stream, each hour once."""
     return _hourly_job(

@@ -16,6 +16,8 @@ Views are counted in one-hour windows sliding every five minutes with Spark's sl
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -28,7 +30,7 @@ from clickpulse.plans import behavior as B
 from clickpulse.plans import hot_items as H
 from clickpulse.sources.tables import read_table, run_dir
 from clickpulse.streaming.boards import Board
-from clickpulse.streaming.hourly import LATENESS, close_open_windows, stream_views
+from clickpulse.streaming.hourly import LATENESS, LATENESS_MS, close_open_windows, input_ends, stream_views, with_closed
 from clickpulse.streaming.source import run_available, stream_table
 
 SIZE = "1 hour"
@@ -46,8 +48,8 @@ def sliding_item_counts(views: DataFrame) -> DataFrame:
 
 
 # A batch whose largest changed window ends at E holds a view at or after E - 1 hour, so the
-# watermark that follows it is at least E - 26 hours and no earlier window changes again.
-CLOSED_LAG_MS = H.SIZE_MS + 25 * 3_600_000
+# watermark that follows it is at least E - 1 hour - the lateness, and no earlier window changes again.
+CLOSED_LAG_MS = H.SIZE_MS + LATENESS_MS
 
 
 def _item_board(spark: SparkSession, root: str, n: int = H.TOP_N, compact_every: int | None = 10) -> Board:
@@ -85,25 +87,41 @@ def _final_board_job(
     spark: SparkSession,
     views: DataFrame,
     out: str,
-    closing_views: DataFrame,
+    closing_rows: DataFrame,
+    closing_views: Callable[[DataFrame], DataFrame],
     n: int,
     name: str,
+    close: bool,
 ) -> DataFrame:
-    """Append each window's top ``n`` once when final, then close the windows still open."""
+    """Append each window's top ``n`` once when final; at the end of the input, close the open windows.
+
+    ``closing_views`` makes the counted views from the tail of ``closing_rows``.
+    """
     ranking = _item_board(spark, f"{out}/board", n).ranking
     run_available(_final_ranking_writer(views, ranking, n), f"{out}/checkpoint", name)
     emitted = ranking.appended()
-    return close_open_windows(emitted, closing_views, lambda v: H.board(v, n), H.SIZE_MS, f"{out}/closed")
+    if not close:
+        return with_closed(emitted, f"{out}/closed")
+    return close_open_windows(emitted, closing_rows, lambda tail: H.board(closing_views(tail), n), H.SIZE_MS, f"{out}/closed")
 
 
 def stream_hot_items(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None, n: int = H.TOP_N
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    n: int = H.TOP_N,
+    close: bool | None = None,
 ) -> DataFrame:
-    """The hot-items board over the typed behaviour stream, each window's ranking written once."""
+    """The hot-items board over the typed behaviour stream, each window's ranking written once.
+
+    With ``close``, the input has ended and the open windows are closed for good; by default that
+    is so unless ``out_dir`` names a folder that a later run can resume.
+    """
     out = out_dir or run_dir(spark, "stream_hot_items")
     views = stream_views(stream_table(spark, data_dir, "user_actions", files_per_batch))
-    closing = H.counted_views(read_table(spark, data_dir, "user_actions"))
-    return _final_board_job(spark, views, out, closing, n, "stream_hot_items")
+    rows = read_table(spark, data_dir, "user_actions")
+    return _final_board_job(spark, views, out, rows, H.counted_views, n, "stream_hot_items", input_ends(close, out_dir))
 
 
 def parse_record_stream(records: DataFrame) -> DataFrame:
@@ -149,7 +167,12 @@ def start_hot_items_board(records: DataFrame, out: str, n: int = H.TOP_N) -> lis
 
 
 def hot_items_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None, n: int = H.TOP_N
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    n: int = H.TOP_N,
+    close: bool | None = None,
 ) -> DataFrame:
     """Live board from the landed behaviour topic, run until caught up; windows still open when
     the input ends are closed with the batch board."""
@@ -161,7 +184,9 @@ def hot_items_stream(
         distinct_records(B.behavior_views(B.accepted(B.parse_records(read_table(spark, data_dir, "action_records")))))
         .where(F.col("item_id").isNotNull())
     )
-    return _final_board_job(spark, stream_record_views(parsed), out, closing, n, "hot_items_stream")
+    return _final_board_job(
+        spark, stream_record_views(parsed), out, closing, lambda tail: tail, n, "hot_items_stream", input_ends(close, out_dir)
+    )
 
 
 def hot_items_changelog(

@@ -117,7 +117,7 @@ def test_hourly_restart_emits_each_hour_once(spark, odd):
     out = tempfile.mkdtemp(prefix="clickpulse-out-")
     hourly.stream_page_views(spark, data, out, files_per_batch=1, close=False)
     add_remaining_parts(odd, data, 1)
-    got = hourly.stream_page_views(spark, data, out, files_per_batch=1)
+    got = hourly.stream_page_views(spark, data, out, files_per_batch=1, close=True)
     assert got.count() == got.select("window_end").distinct().count()
     assert rows(got) == rows(traffic.page_views(spark, odd))
 
