@@ -9,29 +9,33 @@ runs in one task; here ``seq`` is cut into contiguous blocks instead:
 2. scan the block table (exclusive prefix max or sum over earlier blocks);
 3. finish within each block with a window partitioned by block, adding the block's prefix.
 
-Block width is chosen from the observed ``seq`` range so that there are about ``blocks`` of
-them; the number of distinct ``seq`` in a block is bounded by its width, so no block can grow
-with a hot key. The block table has at most ``blocks`` rows per group, which bounds what is
-broadcast.
+Blocks have equal width between the smallest and largest thousandth of ``seq``; the first and last
+block take what lies beyond, so that an outlying ``seq`` does not stretch the others. The number of
+blocks grows with the rows up to ``MOST_BLOCKS``, which bounds the block table that is broadcast.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCKS = 4096
+BLOCK_ROWS = 100_000
+LEAST_BLOCKS = 64
+MOST_BLOCKS = 100_000
 
 
-def block_width(df: DataFrame, seq: str, blocks: int) -> tuple[int, int]:
-    """``(origin, width)`` of ``seq`` blocks so that the observed range splits into ``blocks``."""
-    row = df.agg(F.min(seq).alias("lo"), F.max(seq).alias("hi")).first()
-    lo, hi = row["lo"], row["hi"]
-    if lo is None:
-        return 0, 1
-    return int(lo), max(1, math.ceil((int(hi) - int(lo) + 1) / max(1, blocks)))
+def block_of(measured: DataFrame, seq: str, blocks: int | None) -> Column:
+    """The block of a ``seq``, for blocks cut from the range and number of the rows of ``measured``."""
+    ends, n = measured.agg(F.percentile_approx(seq, [0.001, 0.999], 10_000), F.count(F.lit(1))).first()
+    low, high = ends or (0, 0)
+    blocks = blocks or min(MOST_BLOCKS, max(LEAST_BLOCKS, n // BLOCK_ROWS))
+    width = max(1, math.ceil((high - low + 1) / blocks))
+    inside = F.greatest(F.lit(low), F.least(F.lit(high), F.col(seq)))
+    # One block before and one after the measured range.
+    beyond = F.when(F.col(seq) < low, -1).when(F.col(seq) > high, blocks + 1)
+    return F.coalesce(beyond.cast("long"), F.call_function("div", inside - F.lit(low), F.lit(width)))
 
 
 def prior_max(
@@ -39,21 +43,24 @@ def prior_max(
     value: str,
     out: str,
     seq: str = "seq",
-    blocks: int = DEFAULT_BLOCKS,
+    blocks: int | None = None,
+    raw: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: the largest ``value`` among rows with a smaller ``seq`` (null if none).
 
-    ``seq`` must be unique (remove redelivered copies first).
+    ``seq`` must be unique (remove redelivered copies first). ``raw`` may hold the same rows with
+    their copies: blocks and their largest values are the same, and reading them there saves
+    removing the copies again for each.
     """
-    origin, width = block_width(df, seq, blocks)
-    blk = F.call_function("div", F.col(seq) - F.lit(origin), F.lit(width))
-    with_block = df.withColumn("_blk", blk)
-    per_block = with_block.groupBy("_blk").agg(F.max(value).alias("_bmax"))
+    measured = df if raw is None else raw
+    block = block_of(measured, seq, blocks)
+    with_block = df.withColumn("_blk", block)
+    per_block = measured.groupBy(block.alias("_blk")).agg(F.max(value).alias("_bmax"))
     before = per_block.select(
         "_blk",
         F.max("_bmax").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
     )
-    # At most `blocks` rows by construction, so broadcasting it is bounded.
+    # A bounded number of blocks by construction, so broadcasting it is bounded.
     joined = with_block.join(F.broadcast(before), "_blk")
     within = F.max(value).over(
         Window.partitionBy("_blk").orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
@@ -66,16 +73,14 @@ def arrival_rank(
     group: list[str],
     out: str,
     seq: str = "seq",
-    blocks: int = DEFAULT_BLOCKS,
+    blocks: int | None = None,
 ) -> DataFrame:
     """Add ``out``: 1-based rank of the row by ``seq`` within ``group`` (``seq`` unique per group).
 
     The rank is the count of the group's rows in earlier blocks plus the row number within the
     block, so a large group is spread over many tasks.
     """
-    origin, width = block_width(df, seq, blocks)
-    blk = F.call_function("div", F.col(seq) - F.lit(origin), F.lit(width))
-    with_block = df.withColumn("_blk", blk)
+    with_block = df.withColumn("_blk", block_of(df, seq, blocks))
     keys = group + ["_blk"]
     per_block = with_block.groupBy(*keys).agg(F.count(F.lit(1)).alias("_bn"))
     before = per_block.select(

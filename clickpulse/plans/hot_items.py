@@ -84,7 +84,9 @@ def streamed_counts(
 ) -> DataFrame:
     """Item counts as a live job counts them: a view counts in a window only if no earlier-arrived
     row (of any behaviour) had an event time at or beyond the window end plus ``grace_ms``."""
-    rows = prior_max(distinct_seq(actions).withColumn("_ms", epoch_ms("ts")), "_ms", "_prior")
+    rows = prior_max(
+        distinct_seq(actions).withColumn("_ms", epoch_ms("ts")), "_ms", "_prior", raw=actions.withColumn("_ms", epoch_ms("ts"))
+    )
     views = rows.where(is_view("behavior", behavior) & F.col("item_id").isNotNull())
     k = windows_per_pane(size_ms, slide_ms)
     first = first_open_window(pane_index("_ms", slide_ms), "_prior", slide_ms, k, grace_ms)

@@ -56,10 +56,14 @@ def hot_pages_all_rows(spark: SparkSession, data_dir: str, n: int = TOP_N) -> Da
     return top_n(url_window_counts(spark, data_dir), "url", n)
 
 
-def open_windows_in_order(rows: DataFrame, seq: str = "seq", grace_ms: int = GRACE_MS) -> DataFrame:
+def open_windows_in_order(
+    rows: DataFrame, seq: str = "seq", grace_ms: int = GRACE_MS, raw: DataFrame | None = None
+) -> DataFrame:
     """Page requests among ``rows`` (unique ``seq``, any method or URL) with ``_first``, the
-    first of their windows still open on arrival, and ``open_windows``, how many were open."""
-    ordered = prior_max(rows.withColumn("_ms", epoch_ms("ts")), "_ms", "_prior", seq=seq)
+    first of their windows still open on arrival, and ``open_windows``, how many were open.
+    ``raw`` may hold the same rows with their copies (see :func:`prior_max`)."""
+    raw = None if raw is None else raw.withColumn("_ms", epoch_ms("ts"))
+    ordered = prior_max(rows.withColumn("_ms", epoch_ms("ts")), "_ms", "_prior", seq=seq, raw=raw)
     pages = ordered.where(is_page_request())
     first = first_open_window(pane_index("_ms", SLIDE_MS), "_prior", SLIDE_MS, WINDOWS, grace_ms)
     return pages.withColumn("_first", first).withColumn(
@@ -69,7 +73,7 @@ def open_windows_in_order(rows: DataFrame, seq: str = "seq", grace_ms: int = GRA
 
 def with_open_windows(requests: DataFrame, grace_ms: int = GRACE_MS) -> DataFrame:
     """Page requests (once per seq) with their first open window and open window count."""
-    return open_windows_in_order(distinct_copies(requests), "seq", grace_ms)
+    return open_windows_in_order(distinct_copies(requests), "seq", grace_ms, raw=requests)
 
 
 def counted_in_open_windows(opened: DataFrame) -> DataFrame:

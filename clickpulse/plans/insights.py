@@ -68,8 +68,8 @@ def late_view_losses(spark: SparkSession, data_dir: str, waits: tuple[int, ...]
     A view is lost if a row that arrived before it has an event time at or past the hour's end plus
     the wait.
     """
-    rows = distinct_seq(read_table(spark, data_dir, "user_actions").select("seq", "ts", "behavior"))
-    views = prior_max(rows.withColumn("ms", epoch_ms("ts")), "ms", "latest").where(is_view("behavior"))
+    raw = read_table(spark, data_dir, "user_actions").select("seq", "ts", "behavior").withColumn("ms", epoch_ms("ts"))
+    views = prior_max(distinct_seq(raw), "ms", "latest", raw=raw).where(is_view("behavior"))
     hours = views.withColumn("window_end", tumbling_end(F.col("ms"), HOUR_MS)).groupBy("window_end")
     lost = (F.count(F.when(F.col("latest") >= F.col("window_end") + w * 1000, F.lit(1))).alias(f"w{w}") for w in waits)
     per_wait = F.explode(F.array(*(F.struct(F.lit(w).cast("long").alias("wait_seconds"), F.col(f"w{w}").alias("lost")) for w in waits)))

@@ -25,6 +25,11 @@ def page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.page_views(hourly_views(spark, data_dir))
 
 
+def page_views_salted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views counted per hour and salt first, then summed; equal to :func:`page_views`."""
+    return V.page_views_salted(hourly_views(spark, data_dir))
+
+
 def unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.unique_visitors(view_rows(spark, data_dir))
 

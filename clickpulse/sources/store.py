@@ -78,11 +78,6 @@ def write_version(df: DataFrame, path: str, version: int | None = None) -> int:
     return v
 
 
-def write_versioned(df: DataFrame, path: str) -> int:
-    """Write ``df`` as the next version of the table at ``path``; returns the version number."""
-    return write_version(df, path)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath, _ = _fs(spark, path)
     return bool(fs.exists(jpath))

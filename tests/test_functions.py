@@ -14,7 +14,7 @@ UTC = dt.timezone.utc
 def test_behavior_fields(spark):
     # Made-up behaviour lines covering each reject reason.
     lines = [
-        ("543462,1715,1464116,pv,1511658000", None),
+        ("700001,801,9001,pv,1772409600", None),
         (" 7 ,8,9,cart,1511658000,extra", None),
         (None, "null_value"),
         ("1,2,3,pv", "too_few_fields"),
@@ -28,16 +28,16 @@ def test_behavior_fields(spark):
     for r in got:
         assert r.p.reason == r.want
     first = got[0].p
-    assert (first.user_id, first.item_id, first.category_id, first.behavior) == (543462, 1715, 1464116, "pv")
-    assert first.ts.replace(tzinfo=UTC) == dt.datetime(2017, 11, 26, 1, 0, tzinfo=UTC) if first.ts.tzinfo is None else True
+    assert (first.user_id, first.item_id, first.category_id, first.behavior) == (700001, 801, 9001, "pv")
+    assert first.ts.replace(tzinfo=UTC) == dt.datetime(2026, 3, 2, 0, 0, tzinfo=UTC) if first.ts.tzinfo is None else True
     assert got[1].p.user_id == 7
 
 
 def test_access_fields(spark):
     # Made-up access-log lines.
     lines = [
-        ("83.149.9.216 - - 17/05/2015:10:05:03 +0000 GET /presentations/", None),
-        ("83.149.9.216 - - 17/05/15:10:05:03 +0000 GET /a.css", None),
+        ("192.0.2.7 - - 17/05/2015:10:05:03 +0000 GET /catalogue/", None),
+        ("192.0.2.7 - - 17/05/15:10:05:03 +0000 GET /a.css", None),
         ("1.2.3.4 - - 31/02/2015:10:05:03 +0000 GET /x", "bad_time"),
         ("1.2.3.4 - - 17/05/2015:24:05:03 +0000 GET /x", "bad_time"),
         ("1.2.3.4 - - 17/05/2015:10:05:03", "too_few_fields"),
@@ -45,7 +45,7 @@ def test_access_fields(spark):
     df = spark.createDataFrame(lines, "value string, want string")
     got = df.select("want", access_fields("value").alias("p")).collect()
     assert [r.p.reason for r in got] == [r.want for r in got]
-    assert got[0].p.method == "GET" and got[0].p.url == "/presentations/"
+    assert got[0].p.method == "GET" and got[0].p.url == "/catalogue/"
     assert got[0].p.ts == got[1].p.ts
 
 

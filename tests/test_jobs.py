@@ -5,7 +5,8 @@ import os
 
 import pytest
 
-from clickpulse.plans import behavior, insights, visitor_store
+from clickpulse.operators import arrival
+from clickpulse.plans import behavior, insights, traffic, visitor_store
 from clickpulse.sources.tables import SCHEMAS
 from clickpulse.streaming import hourly, items
 
@@ -109,3 +110,19 @@ def test_late_view_losses(spark, actions):
     data = actions([(1, 1, 1, "pv", at(0.5)), (2, 1, 1, "cart", at(1, 61)), (3, 1, 1, "pv", at(0.9)), (3, 1, 1, "pv", at(0.9))])
     got = sorted(map(tuple, insights.late_view_losses(spark, data, (0, 61, 62)).collect()))
     assert got == [(end_ms(1), 0, 2, 1), (end_ms(1), 61, 2, 1), (end_ms(1), 62, 2, 0)]
+
+
+def test_one_outlying_arrival_number_keeps_the_blocks_even(spark):
+    rows = spark.range(20_000).selectExpr("id as seq", "id * 7 % 1000 as ms").union(spark.sql("select 9000000000000000000L, 5L"))
+    blocks = rows.groupBy(arrival.block_of(rows, "seq", None).alias("b")).count().collect()
+    assert len(blocks) > 50 and max(r["count"] for r in blocks) < 1000
+    got = {r["seq"]: r["latest"] for r in arrival.prior_max(rows, "ms", "latest", raw=rows.union(rows)).collect()}
+    largest = None
+    for seq in [*range(20_000), 9_000_000_000_000_000_000]:
+        assert got[seq] == largest
+        largest = max(largest or 0, seq * 7 % 1000)
+
+
+def test_salted_page_views_equal_plain_ones(spark, actions):
+    data = actions([(i, i % 3, 1, "pv" if i % 4 else "buy", at(i / 10)) for i in range(50)])
+    assert sorted(traffic.page_views_salted(spark, data).collect()) == sorted(traffic.page_views(spark, data).collect())

@@ -81,12 +81,12 @@ def split(odd):
     ids=lambda f: f.__name__,
 )
 def test_stream_in_batches_equals_batch_query(spark, split, odd, stream, batch):
-    got = stream(spark, split, tempfile.mkdtemp(prefix="clickpulse-out-"), files_per_batch=1)
+    got = stream(spark, split, files_per_batch=1)
     assert rows(got) == rows(batch(spark, odd).select(*got.columns))
 
 
 def test_hot_items_from_topic_equals_board_of_parsed_rows(spark, split, odd):
-    got = items.hot_items_stream(spark, split, tempfile.mkdtemp(prefix="clickpulse-out-"), files_per_batch=1)
+    got = items.hot_items_stream(spark, split, files_per_batch=1)
     parsed = behavior.ingest_behavior_records(spark, odd)
     views = parsed.where((F.col("behavior") == "pv") & F.col("item_id").isNotNull())
     assert rows(got) == rows(hot_items.board(views))
