@@ -14,6 +14,7 @@ All repeated strings of a run contain its anchor, so together they cover one str
 
 from __future__ import annotations
 
+import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
 
@@ -209,12 +210,23 @@ def _strings_of_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"gram": gram, "digest": digest, "from": range(len(hashes)), "string": hashes})
 
 
+def _packed(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for batch in texts:
+        yield pd.Series([zlib.compress(t.encode("utf-8", "replace"), 1) for t in batch], dtype=object)
+
+
+def _packed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Keys and UTF-8 bytes of every text, compressed: whole texts are most of what the joins move."""
+    texts = text_keys.keyed_texts(docs, id_col, text_col)
+    return texts.select(*text_keys.KEYS, F.octet_length("text").cast("long").alias("n_bytes"), F.pandas_udf(_packed, "binary")("text").alias("packed"))
+
+
 def _cut_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = ["gram", "digest", "anchor", "runs", "run"]
     for batch in batches:
         rows = []
-        for text, wanted in batch[["text", "wanted"]].itertuples(index=False, name=None):
-            data = text.encode("utf-8", "replace")
+        for packed, wanted in batch[["packed", "wanted"]].itertuples(index=False, name=None):
+            data = zlib.decompress(packed)
             rows += [(w["gram"], w["digest"], w["anchor"], w["runs"], data[w["at"] : w["at"] + w["size"]]) for w in wanted]
             if len(rows) >= ROWS_AT_ONCE:
                 yield pd.DataFrame(rows, columns=columns)
@@ -242,7 +254,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .groupBy(*text_keys.KEYS)
         .agg(F.collect_list(F.struct("gram", "digest", "anchor", "runs", "at", "size")).alias("wanted"))
     )
-    cut = texts.join(wanted, text_keys.KEYS).select("text", "wanted")
+    long_texts = _packed_texts(docs.where(F.octet_length(F.col(text_col).cast("string")) >= WINDOW), id_col, text_col)
+    cut = long_texts.join(wanted, text_keys.KEYS).select("packed", "wanted")
     cut = cut.mapInPandas(_cut_runs, "gram long, digest long, anchor int, runs long, run binary").checkpoint()
     stretch = "gram long, digest long, from long, to long"
     few = cut.where(F.col("runs") <= GROUP_RUNS).repartition("gram").sortWithinPartitions("gram").mapInPandas(_stretches_of_groups, stretch)
@@ -263,8 +276,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def _without(texts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
     for text, spans in texts:
         kept, removed = [], []
-        for t, found in zip(text, spans):
-            data, runs = t.encode("utf-8", "replace"), []
+        for packed, found in zip(text, spans):
+            data, runs = zlib.decompress(packed), []
             for a, b in sorted((s["start"], s["end"]) for s in (found if found is not None else [])):
                 if runs and a <= runs[-1][1]:
                     runs[-1][1] = max(runs[-1][1], b)
@@ -284,9 +297,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     included. Null texts count as empty; a row that repeats another one's text is a repetition like
     any other.
     """
-    texts = text_keys.keyed_texts(docs, id_col, text_col)
+    texts = _packed_texts(docs, id_col, text_col)
     found = texts.join(repeated_spans(docs, id_col, text_col), text_keys.KEYS, "left")
-    cleaned = F.pandas_udf(_without, "kept binary, removed array<struct<start:long,end:long>>")("text", "spans").alias("cleaned")
-    return found.select(text_keys.original_id().alias("id"), F.octet_length("text").cast("long").alias("n_bytes"), cleaned).select(
+    cleaned = F.pandas_udf(_without, "kept binary, removed array<struct<start:long,end:long>>")("packed", "spans").alias("cleaned")
+    return found.select(text_keys.original_id().alias("id"), "n_bytes", cleaned).select(
         "id", "n_bytes", "cleaned.*"
     )
