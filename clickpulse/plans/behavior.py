@@ -16,13 +16,18 @@ QUARANTINE_COLUMNS = ["topic_partition", "topic_offset", "value", "reason"]
 DEFAULT_GROUP = "hot-items-board"
 
 
-def parse_records(records: DataFrame) -> DataFrame:
-    """Distinct topic records with their parsed fields and reject reason (null when accepted)."""
-    return distinct_records(records).select(
+def parse_deliveries(records: DataFrame) -> DataFrame:
+    """Topic records with their parsed fields and reject reason (null when accepted), copies left in."""
+    return records.select(
         "topic_partition", "topic_offset", "value", behavior_fields("value").alias("p")
     ).select("topic_partition", "topic_offset", "value", "p.*")
 
 
+def parse_records(records: DataFrame) -> DataFrame:
+    """Distinct topic records with their parsed fields and reject reason."""
+    return parse_deliveries(distinct_records(records))
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select(*TYPED_COLUMNS)
 

@@ -1,10 +1,8 @@
 """Batch jobs that read raw lines and write their results as tables.
 
 Each job writes under ``out_dir`` (default: a fresh folder in the session's shared checkpoint
-folder) and returns its main table read back from storage. Jobs that write both a result and a
-quarantine table scan the input twice with the same parse instead of materialising the parsed
-rows: each scan reads only the ``value`` column, and the rejects are usually few, so the second
-scan costs less than writing and reading back every parsed row.
+folder) and returns its main table read back from storage. The jobs over topic records read and parse
+them once: the typed rows are checkpointed, and both the quarantine table and the result come from them.
 """
 
 from __future__ import annotations
@@ -20,7 +18,7 @@ from clickpulse.operators.ranking import top_n
 from clickpulse.plans import behavior, hot_items, hot_pages
 from clickpulse.plans.visitor_store import VisitorStore, slot_views
 from clickpulse.sources.files import read_lines, read_ordered_lines
-from clickpulse.sources.tables import read_table, run_dir
+from clickpulse.sources.tables import read_table, run_dir, shared_dir
 
 BEHAVIOR_TOPIC = "behavior-lines"
 ACCESS_TOPIC = "access-log"
@@ -31,15 +29,23 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _parsed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return behavior.parse_records(read_table(spark, data_dir, "action_records"))
+def _typed_records(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Accepted topic records, redelivered copies included; rejects go once each to ``out/quarantine``.
+
+    Only rejects keep their line in the checkpoint, and only they are shuffled to remove copies here.
+    """
+    shared_dir(spark)
+    parsed = behavior.parse_deliveries(read_table(spark, data_dir, "action_records"))
+    is_reject = F.col("reason").isNotNull()
+    staged = parsed.withColumn("value", F.when(is_reject, F.col("value"))).checkpoint(eager=True)
+    distinct_records(behavior.rejected(staged)).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return behavior.accepted(staged)
 
 
 def _record_job(spark: SparkSession, data_dir: str, job: str, out_dir: str | None, compute) -> DataFrame:
     """Parse the topic records, quarantine rejects, and write ``compute(views)`` as the result."""
     out = out_dir or run_dir(spark, job)
-    behavior.rejected(_parsed_records(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/quarantine")
-    views = behavior.behavior_views(behavior.accepted(_parsed_records(spark, data_dir)))
+    views = behavior.behavior_views(_typed_records(spark, data_dir, out))
     return _write(compute(views), f"{out}/result")
 
 
@@ -49,11 +55,14 @@ def page_views_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     The count is partial-aggregated per task before the shuffle on the hour, so an hour holding
     a third of all views costs one row per task.
     """
-    return _record_job(spark, data_dir, "page_views", out_dir, visitors.page_views)
+    return _record_job(spark, data_dir, "page_views", out_dir, lambda views: visitors.page_views(distinct_records(views)))
 
 
 def unique_visitors_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Hourly exact distinct visitors from the raw topic records, written to a table."""
+    """Hourly exact distinct visitors from the raw topic records, written to a table.
+
+    Copies of a record need no removal: they repeat a visitor already counted.
+    """
     return _record_job(spark, data_dir, "unique_visitors", out_dir, visitors.unique_visitors)
 
 
@@ -68,8 +77,7 @@ def bitmap_visitors_job(
     the same records writes the same bits and counts.
     """
     out = out_dir or run_dir(spark, "bitmap_visitors")
-    behavior.rejected(_parsed_records(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/quarantine")
-    typed = behavior.accepted(_parsed_records(spark, data_dir))
+    typed = _typed_records(spark, data_dir, out)
     store = VisitorStore(spark, store_root or f"{out}/store", seed_dir=data_dir)
     counts = store.apply(slot_views(typed))
     return counts.select("window_end", "uv")

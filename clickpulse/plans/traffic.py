@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions.predicates import VIEW_BEHAVIOR, is_view
+from clickpulse.functions.slots import slot_bit, slot_bucket
 from clickpulse.operators import visitors as V
 from clickpulse.operators.dedupe import distinct_seq
 from clickpulse.sources.tables import read_table
@@ -51,16 +52,22 @@ def approx_unique_visitors(spark: SparkSession, data_dir: str, relative_sd: floa
 
 
 def traffic_table(views: DataFrame) -> DataFrame:
-    """``(window_end, pv, uv, uv_bitmap)`` per hour with a view."""
-    pv = V.page_views(views)
-    users = V.with_slot(V.hourly_users(views))
-    uv = users.groupBy("window_end").agg(F.count(F.lit(1)).alias("uv"))
-    occupied = V.bitmap_counts(V.slot_bitmaps(users), "uv_bitmap")
-    return pv.join(uv, "window_end", "left").join(occupied, "window_end", "left").select(
-        "window_end",
-        "pv",
-        F.coalesce("uv", F.lit(0)).cast("long").alias("uv"),
-        F.coalesce("uv_bitmap", F.lit(0)).cast("long").alias("uv_bitmap"),
+    """``(window_end, pv, uv, uv_bitmap)`` per hour with a view, from one pass over the views.
+
+    Views are counted per (hour, user), then per (hour, bitmap bucket), then per hour. Views without a
+    user form the group (hour, null), which counts as views only.
+    """
+    users = V.with_hour(views).groupBy("window_end", "user_id").agg(F.count(F.lit(1)).alias("pv"))
+    buckets = V.with_slot(users).groupBy("window_end", slot_bucket("slot").alias("bucket")).agg(
+        F.sum("pv").alias("pv"),
+        F.count("user_id").alias("uv"),
+        F.bitmap_construct_agg(slot_bit("slot")).alias("bitmap"),
+    )
+    occupied = F.sum(F.when(F.col("bucket").isNotNull(), F.bitmap_count("bitmap")))
+    return buckets.groupBy("window_end").agg(
+        F.sum("pv").cast("long").alias("pv"),
+        F.sum("uv").cast("long").alias("uv"),
+        F.coalesce(occupied, F.lit(0)).cast("long").alias("uv_bitmap"),
     )
 
 

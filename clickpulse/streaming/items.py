@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from clickpulse.functions.parsing import behavior_fields
 from clickpulse.functions.predicates import VIEW_BEHAVIOR, is_view
 from clickpulse.operators.dedupe import distinct_records
 from clickpulse.operators.ranking import top_n
@@ -124,13 +123,6 @@ def stream_hot_items(
     return _final_board_job(spark, views, out, rows, H.counted_views, n, "stream_hot_items", input_ends(close, out_dir))
 
 
-def parse_record_stream(records: DataFrame) -> DataFrame:
-    """Topic records with their parsed fields and reject reason; no removal of copies."""
-    return records.select(
-        "topic_partition", "topic_offset", "value", behavior_fields("value").alias("p")
-    ).select("topic_partition", "topic_offset", "value", "p.*")
-
-
 def stream_record_views(parsed: DataFrame, behavior: str = VIEW_BEHAVIOR, lateness: str = LATENESS) -> DataFrame:
     """Accepted views of a parsed record stream, each (partition, offset) once.
 
@@ -152,7 +144,7 @@ def start_hot_items_board(records: DataFrame, out: str, n: int = H.TOP_N) -> lis
     Each window's ranking is appended to the board table under ``out`` once the watermark passes
     its end; rejected records go to ``out/quarantine``.
     """
-    parsed = parse_record_stream(records)
+    parsed = B.parse_deliveries(records)
     ranking = _item_board(records.sparkSession, f"{out}/board", n).ranking
     quarantine = (
         B.rejected(parsed).writeStream.outputMode("append").format("parquet")
@@ -177,15 +169,13 @@ def hot_items_stream(
     """Live board from the landed behaviour topic, run until caught up; windows still open when
     the input ends are closed with the batch board."""
     out = out_dir or run_dir(spark, "hot_items_stream")
-    parsed = parse_record_stream(stream_table(spark, data_dir, "action_records", files_per_batch))
+    parsed = B.parse_deliveries(stream_table(spark, data_dir, "action_records", files_per_batch))
     quarantine = B.rejected(parsed).writeStream.outputMode("append").format("parquet").option("path", f"{out}/quarantine")
     run_available(quarantine, f"{out}/checkpoint-quarantine", "hot_items_stream_quarantine")
-    closing = (
-        distinct_records(B.behavior_views(B.accepted(B.parse_records(read_table(spark, data_dir, "action_records")))))
-        .where(F.col("item_id").isNotNull())
-    )
+    # Copies are removed from the tail only, so no earlier record is shuffled again.
+    closing = B.behavior_views(B.accepted(B.parse_deliveries(read_table(spark, data_dir, "action_records"))))
     return _final_board_job(
-        spark, stream_record_views(parsed), out, closing, lambda tail: tail, n, "hot_items_stream", input_ends(close, out_dir)
+        spark, stream_record_views(parsed), out, closing, distinct_records, n, "hot_items_stream", input_ends(close, out_dir)
     )
 
 

@@ -6,7 +6,8 @@ import os
 import pytest
 
 from clickpulse.operators import arrival
-from clickpulse.plans import behavior, insights, traffic, visitor_store
+from clickpulse.plans import behavior, catch_up, insights, traffic, visitor_store
+from clickpulse.sources import store
 from clickpulse.sources.tables import SCHEMAS
 from clickpulse.streaming import hourly, items
 
@@ -76,6 +77,32 @@ def test_resuming_twice_adds_nothing(spark, scratch_dir):
     assert stored.where("consumer_group = 'another'").count() == 1
 
 
+def test_catching_up_replaces_only_touched_windows(spark, scratch_dir):
+    def record(offset, item, seconds):
+        return (0, offset, at(0), "shop-behavior", f"1,{item},1,pv,{int(START.timestamp()) + seconds}")
+
+    def deliver(*records):
+        spark.createDataFrame(list(records), SCHEMAS["action_records"]).write.mode("append").parquet(scratch_dir + "/action_records.parquet")
+
+    spark.createDataFrame([], SCHEMAS["committed_offsets"]).write.parquet(scratch_dir + "/committed_offsets.parquet")
+    out = scratch_dir + "/out"
+    deliver(record(0, 10, 0), record(1, 10, 1), record(2, 20, 7200))
+    first = catch_up.catch_up_hot_items(spark, scratch_dir, out).collect()
+    assert len(first) == 24
+    # One new view and a redelivered one: only the twelve windows of the new view come again.
+    deliver(record(3, 30, 3300), record(0, 10, 0))
+    second = {(r["window_end"], r["row_num"]): (r["item_id"], r["cnt"]) for r in catch_up.catch_up_hot_items(spark, scratch_dir, out).collect()}
+    window = end_ms(0) + 300_000
+    expected = {(window + 3_300_000 + i * 300_000, 1): (30, 1) for i in range(12)}
+    # Its first window still holds the earlier two views of another item.
+    expected |= {(window + 3_300_000, 1): (10, 2), (window + 3_300_000, 2): (30, 1)}
+    assert second == expected
+    board = store.read_versioned(spark, out + "/board").collect()
+    stored = {(r["window_end"], r["row_num"]): (r["item_id"], r["cnt"]) for r in board}
+    assert stored == {(r["window_end"], r["row_num"]): (r["item_id"], r["cnt"]) for r in first} | second
+    assert catch_up.catch_up_hot_items(spark, scratch_dir, out).count() == 0
+
+
 def test_replaying_views_changes_neither_store(spark, actions, scratch_dir):
     data = actions([(1, 0, 1, "pv", at(0)), (2, 42, 1, "pv", at(0)), (3, 42, 1, "pv", at(1))])
     slots = visitor_store.slot_views(spark.read.parquet(data + "/user_actions.parquet"))
