@@ -73,6 +73,13 @@ UV_COUNTS = StructType([
     StructField("updated_at", TimestampType()),
 ])
 
+# Published topic records whose key carries the arrival order.
+KEYED_RECORDS = StructType([
+    StructField("topic", StringType()),
+    StructField("key", StringType()),
+    StructField("value", StringType()),
+])
+
 SCHEMAS = {
     "user_actions": USER_ACTIONS,
     "action_records": ACTION_RECORDS,

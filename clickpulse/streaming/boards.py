@@ -6,8 +6,8 @@ counts of the windows it touches, writes the changed counts, ranks the touched w
 writes their new rankings; optionally it writes the rank rows that changed as retractions and
 additions. All writes go through :class:`BatchTable`, so a rerun of a batch changes nothing.
 
-Counts only grow, so a window never loses a rank and the newest row per (window, rank) is the
-current board.
+The newest row per (window, rank) is the current board. Counts usually only grow, so that a window never
+loses a rank; a board whose counts may fall says so (``shrinking``) and marks lost ranks by a zero count.
 
 Every ``compact_every`` batches the newest rows become a base that later batches read instead of
 the versions before it; rows of windows that can no longer change move once to final tables, so
@@ -38,6 +38,8 @@ class Board:
     # With no ``closed_through`` given, windows ending ``closed_lag`` ms before the largest window
     # a batch changed are taken as closed (for counts from a watermarked aggregation).
     closed_lag: int | None = None
+    # Whether counts may fall. Ranks that a window loses are then written with a count of zero.
+    shrinking: bool = False
 
     def __post_init__(self) -> None:
         k = StructField(self.key, self.key_type)
@@ -96,7 +98,10 @@ class Board:
             self.counts.write(fresh, batch_id)
             written = store.read_version(self.spark, self.counts.root, batch_id + 1, self.counts.schema)
             current = stored.join(written, keys, "left_anti").unionByName(written) if has_stored else written
-            board = top_n(current, self.key, self.n)
+            board = top_n(current.where(F.col("cnt") > 0), self.key, self.n)
+            if self.shrinking:
+                ranks = windows.withColumn("row_num", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(self.n).cast("long"))))
+                board = ranks.join(board, ["window_end", "row_num"], "left").fillna(0, ["cnt"])
             if changelog:
                 old = self._touched(self.ranking, ["window_end", "row_num"], windows, lo, hi, batch_id)
                 self.changes.write(rank_changes(old, board, self.key), batch_id)
@@ -112,13 +117,13 @@ class Board:
         self.ranking.compact(["window_end", "row_num"], batch_id, closed, self.final_ranking)
 
     def current_counts(self) -> DataFrame:
-        active = self.counts.latest(["window_end", self.key])
+        active = self.counts.latest(["window_end", self.key]).where(F.col("cnt") > 0)
         if not self.final_counts.versions():
             return active
         return self.final_counts.appended().unionByName(active)
 
     def current_board(self) -> DataFrame:
-        active = self.ranking.latest(["window_end", "row_num"]).select("window_end", "row_num", self.key, "cnt")
+        active = self.ranking.latest(["window_end", "row_num"]).select("window_end", "row_num", self.key, "cnt").where(F.col("cnt") > 0)
         if not self.final_ranking.versions():
             return active
         return self.final_ranking.appended().unionByName(active)

@@ -15,8 +15,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from clickpulse.operators.dedupe import distinct_records
 from clickpulse.plans import access as A
 from clickpulse.plans import behavior as B
 from clickpulse.sources.tables import SCHEMAS, run_dir
@@ -86,6 +88,23 @@ def access_ingest(spark: SparkSession, root: str) -> Ingest:
     return Ingest(spark, root, "access_lines", ["seq"], "seq", A.parse_lines, A.accepted, A.rejected)
 
 
+def reject_table(spark: SparkSession, root: str) -> BatchTable:
+    """The table at ``root`` to which :func:`quarantine_writer` writes."""
+    empty = B.rejected(B.parse_deliveries(spark.createDataFrame([], SCHEMAS["action_records"])))
+    return BatchTable(spark, root, empty.schema)
+
+
+def quarantine_writer(parsed: DataFrame, root: str) -> DataStreamWriter:
+    """Writes the rejects of a parsed record stream to the table at ``root``, each record once."""
+    table = reject_table(parsed.sparkSession, root)
+
+    def write(rejects: DataFrame, batch_id: int) -> None:
+        keys = ["topic_partition", "topic_offset"]
+        table.write(distinct_records(rejects).join(table.appended(batch_id).select(*keys), keys, "left_anti"), batch_id)
+
+    return B.rejected(parsed).writeStream.foreachBatch(write)
+
+
 def stream_ingest_behavior(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -30,6 +30,7 @@ from clickpulse.plans import hot_items as H
 from clickpulse.sources.tables import read_table, run_dir
 from clickpulse.streaming.boards import Board
 from clickpulse.streaming.hourly import LATENESS, LATENESS_MS, close_open_windows, input_ends, stream_views, with_closed
+from clickpulse.streaming.ingest import quarantine_writer, reject_table
 from clickpulse.streaming.source import run_available, stream_table
 
 SIZE = "1 hour"
@@ -147,9 +148,8 @@ def start_hot_items_board(records: DataFrame, out: str, n: int = H.TOP_N) -> lis
     parsed = B.parse_deliveries(records)
     ranking = _item_board(records.sparkSession, f"{out}/board", n).ranking
     quarantine = (
-        B.rejected(parsed).writeStream.outputMode("append").format("parquet")
-        .option("path", f"{out}/quarantine").option("checkpointLocation", f"{out}/checkpoint-quarantine")
-        .queryName("hot_items_quarantine").start()
+        quarantine_writer(parsed, f"{out}/quarantine")
+        .option("checkpointLocation", f"{out}/checkpoint-quarantine").queryName("hot_items_quarantine").start()
     )
     board = (
         _final_ranking_writer(stream_record_views(parsed), ranking, n)
@@ -170,8 +170,7 @@ def hot_items_stream(
     the input ends are closed with the batch board."""
     out = out_dir or run_dir(spark, "hot_items_stream")
     parsed = B.parse_deliveries(stream_table(spark, data_dir, "action_records", files_per_batch))
-    quarantine = B.rejected(parsed).writeStream.outputMode("append").format("parquet").option("path", f"{out}/quarantine")
-    run_available(quarantine, f"{out}/checkpoint-quarantine", "hot_items_stream_quarantine")
+    run_available(quarantine_writer(parsed, f"{out}/quarantine"), f"{out}/checkpoint-quarantine", "hot_items_stream_quarantine")
     # Copies are removed from the tail only, so no earlier record is shuffled again.
     closing = B.behavior_views(B.accepted(B.parse_deliveries(read_table(spark, data_dir, "action_records"))))
     return _final_board_job(
@@ -200,5 +199,5 @@ def hot_items_changelog(
 
 def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
     """The quarantine table a live job wrote under ``out_dir``."""
-    return spark.read.parquet(f"{out_dir}/quarantine")
+    return reject_table(spark, f"{out_dir}/quarantine").appended()
 

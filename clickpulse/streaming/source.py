@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clickpulse.sources.tables import SCHEMAS, table_path
+from clickpulse.sources.tables import KEYED_RECORDS, SCHEMAS, table_path
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -77,13 +77,32 @@ def topic_records(kafka: DataFrame) -> DataFrame:
     )
 
 
+def keyed_records(kafka: DataFrame) -> DataFrame:
+    """Kafka rows as ``(topic, key, value)`` text, for topics whose keys carry the arrival order."""
+    return kafka.select(F.col("topic"), F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+
+
+def stream_topic_folder(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet topic folder, as the publishing jobs write it, as a stream of ``(topic, key, value)``."""
+    reader = spark.readStream.schema(KEYED_RECORDS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
+    return reader.parquet(path)
+
+
 def stream_topic(
-    spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest", max_offsets_per_batch: int | None = None
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    starting_offsets: str = "latest",
+    max_offsets_per_batch: int | None = None,
+    keyed: bool = False,
 ) -> DataFrame:
     """A Kafka topic as a stream of topic records; needs Spark's Kafka connector on the classpath.
 
-    Offsets are tracked in the checkpoint of the query that reads the stream, so a restarted job
-    continues after the last committed batch.
+    With ``keyed``, the stream has the columns of :func:`keyed_records` instead. Offsets are tracked in
+    the checkpoint of the query that reads the stream, so a restarted job continues after the last
+    committed batch.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -93,7 +112,7 @@ def stream_topic(
     )
     if max_offsets_per_batch:
         reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_batch))
-    return topic_records(reader.load())
+    return keyed_records(reader.load()) if keyed else topic_records(reader.load())
 
 
 def console(df: DataFrame, label: str | None = None, rows: int = 20) -> DataStreamWriter:
