@@ -9,6 +9,7 @@ from clickpulse.functions.predicates import is_view
 from clickpulse.functions.timewin import HOUR_MS, epoch_ms, tumbling_end
 from clickpulse.operators.arrival import prior_max
 from clickpulse.operators.dedupe import distinct_seq
+from clickpulse.operators.visitors import slot_bitmaps
 from clickpulse.plans.visitor_store import merge_bitmaps, slot_views
 from clickpulse.sources.tables import read_table
 
@@ -43,7 +44,7 @@ def daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     that the common bits are counted in one aggregate.
     """
     stored = read_table(spark, data_dir, "visitor_bitmaps")
-    hourly = merge_bitmaps(stored, slot_views(read_table(spark, data_dir, "user_actions")))
+    hourly = merge_bitmaps(stored, slot_bitmaps(slot_views(read_table(spark, data_dir, "user_actions"))))
     day_end = tumbling_end(F.col("window_end") - 1, DAY_MS)
     daily = hourly.groupBy(day_end.alias("window_end"), "bucket").agg(F.bitmap_or_agg("bitmap").alias("bitmap"))
     both = daily.select("window_end", "bucket", F.col("bitmap").alias("today"), F.lit(None).cast("binary").alias("before")).unionByName(

@@ -1,12 +1,15 @@
 """The stored per-hour visitor bitmaps and counts, and the jobs that keep them current.
 
-The store is two versioned tables under one folder (see :mod:`clickpulse.sources.store`):
-``bitmaps`` with one 4096-byte bitmap per (hour, bucket) and ``counts`` with one row per hour.
-A merge ORs the slots of new views into the stored buckets with Spark's ``bitmap_or_agg``; bits
-are never cleared, so merging the same views again writes the same bitmaps. The count of an hour
-is the number of set bits over its buckets, recomputed from the merged bitmaps, so a rerun
+The store is two tables under one folder: ``bitmaps`` with one 4096-byte bitmap per (hour, bucket) and
+``counts`` with one row per hour. A merge ORs the slots of new views into the stored buckets with Spark's
+``bitmap_or_agg``; bits are never cleared, so merging the same views again gives the same bitmaps. The count
+of an hour is the number of set bits over its buckets, recomputed from the merged bitmaps, so a rerun
 overwrites a count instead of adding to it.
 
+A merge reads and writes only the hours that its views touch, each whole, as a new version of both tables
+(:class:`clickpulse.streaming.batches.BatchTable`). The current rows of an hour are those of the newest
+version that holds it. Every ``COMPACT_EVERY`` merges the current rows become a base that later ones read.
+
 Bitmaps are written before counts. A failure between the two leaves counts one merge behind; the
 next run merges the same views again (a no-op on the bits) and writes the counts.
 """
@@ -22,7 +25,9 @@ from clickpulse.functions.predicates import VIEW_BEHAVIOR, is_view
 from clickpulse.operators.visitors import bitmap_counts, slot_bitmaps, with_hour, with_slot
 from clickpulse.sources import store
 from clickpulse.sources.tables import UV_COUNTS, VISITOR_BITMAPS, read_table, run_dir
+from clickpulse.streaming.batches import VERSION, BatchTable
 
+COMPACT_EVERY = 50
 BITMAP_COLUMNS = ["window_end", "bucket", "bitmap", "updated_at"]
 COUNT_COLUMNS = ["window_end", "uv", "updated_at"]
 
@@ -34,17 +39,15 @@ def slot_views(actions: DataFrame, behavior: str = VIEW_BEHAVIOR, user: str = "u
     return with_slot(with_hour(views), user)
 
 
-def merge_bitmaps(stored: DataFrame, slots: DataFrame, now: F.Column | None = None) -> DataFrame:
-    """Stored bitmaps with the slots of new views ORed in, one row per (window_end, bucket).
+def merge_bitmaps(stored: DataFrame, fresh: DataFrame, now: F.Column | None = None) -> DataFrame:
+    """Stored bitmaps with those of new views ORed in, one row per (window_end, bucket).
 
     Only buckets that gain a bit are stamped ``now``; all others keep their ``updated_at``, so merging
-    the same views again changes nothing. Both sides are pre-aggregated per bucket before the shuffle, so
-    a hot hour costs one 4 KiB bitmap per bucket and task.
+    the same views again changes nothing.
     """
     now = now if now is not None else F.current_timestamp()
-    fresh = slot_bitmaps(slots).withColumn("_new", F.lit(True))
     old = stored.select("window_end", "bucket", "bitmap", "updated_at", F.lit(False).alias("_new"))
-    both = old.unionByName(fresh, allowMissingColumns=True)
+    both = old.unionByName(fresh.withColumn("_new", F.lit(True)), allowMissingColumns=True)
     merged = both.groupBy("window_end", "bucket").agg(
         F.bitmap_or_agg("bitmap").alias("bitmap"),
         F.bitmap_or_agg(F.when(~F.col("_new"), F.col("bitmap"))).alias("_stored"),
@@ -59,69 +62,78 @@ def merge_bitmaps(stored: DataFrame, slots: DataFrame, now: F.Column | None = No
     )
 
 
-def upsert_counts(stored: DataFrame, merged: DataFrame, hours: DataFrame, now: F.Column | None = None) -> DataFrame:
-    """Stored counts with the hours in ``hours`` replaced by their merged bitmap count.
-
-    Other stored rows keep ``uv`` (a null stays null), and all rows whose count stays the same keep
-    ``updated_at``.
-    """
+def count_hours(stored: DataFrame, merged: DataFrame, now: F.Column | None = None) -> DataFrame:
+    """Counts of the hours in ``merged``; an hour whose count stays the same keeps its ``updated_at``."""
     now = now if now is not None else F.current_timestamp()
     earlier = stored.select("window_end", F.col("uv").alias("_uv"), F.col("updated_at").alias("_at"))
-    fresh = bitmap_counts(merged.join(hours, "window_end", "left_semi")).join(earlier, "window_end", "left")
-    fresh = fresh.withColumn("updated_at", F.when(F.col("uv") == F.col("_uv"), F.col("_at")).otherwise(now))
-    kept = stored.join(hours, "window_end", "left_anti").select(*COUNT_COLUMNS)
-    return kept.unionByName(fresh.select(*COUNT_COLUMNS))
+    fresh = bitmap_counts(merged).join(earlier, "window_end", "left")
+    stamp = F.when(F.col("uv") == F.col("_uv"), F.col("_at")).otherwise(now)
+    return fresh.select("window_end", "uv", stamp.alias("updated_at"))
+
+
+def newest_hours(rows: DataFrame) -> DataFrame:
+    """The rows of each hour in the newest version that holds it."""
+    newest = rows.groupBy("window_end").agg(F.max(VERSION).alias(VERSION))
+    return rows.join(newest, ["window_end", VERSION], "left_semi").drop(VERSION)
 
 
 @dataclass
 class VisitorStore:
-    """Versioned bitmap and count tables under ``root``, seeded from ``seed_dir`` when empty."""
+    """The bitmap and count tables under ``root``, seeded from ``seed_dir`` when empty."""
 
     spark: SparkSession
     root: str
     seed_dir: str | None = None
 
-    @property
-    def bitmaps_path(self) -> str:
-        return f"{self.root}/bitmaps"
-
-    @property
-    def counts_path(self) -> str:
-        return f"{self.root}/counts"
-
-    def _read(self, path: str, name: str, schema, version: int | None) -> DataFrame:
-        if version is None:
-            df = store.read_versioned(self.spark, path, schema)
-        else:
-            df = store.read_version_before(self.spark, path, version, schema)
-        if df is not None:
-            return df
+    def __post_init__(self) -> None:
+        self.bitmap_table = BatchTable(self.spark, f"{self.root}/bitmaps", VISITOR_BITMAPS)
+        self.count_table = BatchTable(self.spark, f"{self.root}/counts", UV_COUNTS)
+
+    def _current(self, table: BatchTable, seed: str, before: int | None) -> DataFrame:
+        if table.versions():
+            return newest_hours(table.rows(None if before is None else before - 1))
         if self.seed_dir is not None:
-            return read_table(self.spark, self.seed_dir, name)
-        return self.spark.createDataFrame([], schema)
+            return read_table(self.spark, self.seed_dir, seed)
+        return self.spark.createDataFrame([], table.schema)
 
     def bitmaps(self, before: int | None = None) -> DataFrame:
-        return self._read(self.bitmaps_path, "visitor_bitmaps", VISITOR_BITMAPS, before).select(*BITMAP_COLUMNS)
+        """The stored bitmaps, as of the versions below ``before`` if given."""
+        return self._current(self.bitmap_table, "visitor_bitmaps", before).select(*BITMAP_COLUMNS)
 
     def counts(self, before: int | None = None) -> DataFrame:
-        return self._read(self.counts_path, "uv_counts", UV_COUNTS, before).select(*COUNT_COLUMNS)
+        """The stored counts, as of the versions below ``before`` if given."""
+        return self._current(self.count_table, "uv_counts", before).select(*COUNT_COLUMNS)
 
     def apply(self, slots: DataFrame, version: int | None = None) -> DataFrame:
-        """Merge ``slots`` into the bitmaps, then upsert the counts of the touched hours.
+        """Merge ``slots`` into the bitmaps, then write the counts of the touched hours and return them.
 
-        With ``version``, the new state is written as that version on top of the newest version
-        below it, so applying the same input as the same version again is a no-op on the bits
-        and counts; without it, each call writes the next version. Returns the written counts
-        of the touched hours.
+        With ``version`` (from 1), the hours are written as that version on top of those below it, so
+        applying the same input as the same version again changes nothing; without it, each call
+        writes the next version.
         """
-        hours = slots.select("window_end").distinct()
-        merged = merge_bitmaps(self.bitmaps(version), slots)
-        v = store.write_version(merged, self.bitmaps_path, version)
-        written = store.read_version(self.spark, self.bitmaps_path, v, VISITOR_BITMAPS)
-        counts = upsert_counts(self.counts(version), written, hours)
-        store.write_version(counts, self.counts_path, v)
-        out = store.read_version(self.spark, self.counts_path, v, UV_COUNTS)
-        return out.join(hours, "window_end", "left_semi")
+        if not self.bitmap_table.versions():
+            self.bitmap_table.write(self.bitmaps(), -1)
+        if not self.count_table.versions():
+            self.count_table.write(self.counts(), -1)
+        v = version if version is not None else self.bitmap_table.versions()[-1] + 1
+        # The views are read once; all that follows works on their bitmaps.
+        store.write_version(slot_bitmaps(slots), f"{self.root}/incoming", v)
+        fresh = store.read_version(self.spark, f"{self.root}/incoming", v)
+        first, last = fresh.agg(F.min("window_end"), F.max("window_end")).first()
+        if first is None:
+            return self.spark.createDataFrame([], UV_COUNTS)
+        hours = fresh.select("window_end").distinct()
+
+        def touched(stored: DataFrame) -> DataFrame:
+            return stored.where(F.col("window_end").between(first, last)).join(hours, "window_end", "left_semi")
+
+        self.bitmap_table.write(merge_bitmaps(touched(self.bitmaps(v)), fresh), v - 1)
+        merged = store.read_version(self.spark, self.bitmap_table.root, v, VISITOR_BITMAPS)
+        self.count_table.write(count_hours(touched(self.counts(v)), merged), v - 1)
+        if v % COMPACT_EVERY == 0:
+            self.bitmap_table.compact(["window_end", "bucket"], v - 1)
+            self.count_table.compact(["window_end"], v - 1)
+        return store.read_version(self.spark, self.count_table.root, v, UV_COUNTS)
 
 
 def _store(spark: SparkSession, data_dir: str, root: str | None) -> VisitorStore:

@@ -57,16 +57,6 @@ def read_version(spark: SparkSession, path: str, version: int, schema=None) -> D
     return reader.parquet(version_path(path, version))
 
 
-def read_version_before(spark: SparkSession, path: str, version: int, schema=None) -> DataFrame | None:
-    """The newest complete version below ``version``, or None.
-
-    A stream batch that is run again reads the same state it read the first time, whatever its
-    earlier attempt wrote.
-    """
-    older = [v for v in _versions(spark, path) if v < version]
-    return None if not older else read_version(spark, path, older[-1], schema)
-
-
 def write_version(df: DataFrame, path: str, version: int | None = None) -> int:
     """Write ``df`` as ``version`` of the table at ``path`` (default: the next one).
 

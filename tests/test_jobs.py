@@ -114,6 +114,27 @@ def test_replaying_views_changes_neither_store(spark, actions, scratch_dir):
     assert (sorted(map(tuple, kept.bitmaps().collect())), sorted(map(tuple, kept.counts().collect()))) == before
 
 
+@pytest.mark.parametrize("compact_every", [1, 50])
+def test_a_merge_writes_only_the_hours_it_touches(spark, actions, scratch_dir, monkeypatch, compact_every):
+    monkeypatch.setattr(visitor_store, "COMPACT_EVERY", compact_every)
+    kept = visitor_store.VisitorStore(spark, scratch_dir + "/store")
+
+    def merge(folder, *rows):
+        data = actions(list(rows), scratch_dir + folder)
+        return kept.apply(visitor_store.slot_views(spark.read.parquet(data + "/user_actions.parquet")))
+
+    merge("/a", (1, 0, 1, "pv", at(0)), (2, 42, 1, "pv", at(1)))
+    touched = merge("/b", (3, 42, 1, "pv", at(0)), (4, 0, 1, "pv", at(0)))
+    assert [(r["window_end"], r["uv"]) for r in touched.collect()] == [(end_ms(1), 2)]
+    written = store.read_version(spark, kept.bitmap_table.root, 2)
+    assert {r["window_end"] for r in written.collect()} == {end_ms(1)}
+    assert sorted((r["window_end"], r["uv"]) for r in kept.counts().collect()) == [(end_ms(1), 2), (end_ms(2), 1)]
+    # The slots of users 0 and 42 are 48 and 3222.
+    bits = {(r["window_end"], r["bucket"]): int.from_bytes(r["bitmap"], "little") for r in kept.bitmaps().collect()}
+    assert bits == {(end_ms(1), 0): 1 << 48 | 1 << 3222, (end_ms(2), 0): 1 << 3222}
+    assert merge("/c", (5, None, 1, "pv", at(3))).count() == 0
+
+
 def test_item_conversion(spark, actions):
     data = actions([
         (1, 1, 10, "pv", at(1)), (2, 1, 10, "buy", at(1)), (3, 1, 10, "buy", at(2)),
