@@ -10,7 +10,7 @@ uses Structured Streaming.
 Layout:
     functions  column expressions: parsing, predicates, window arithmetic, visitor slots, reports
     operators  DataFrame -> DataFrame building blocks: dedupe, sliding counts, top-N, arrival
-               order scans, visitor counts, bitmaps, heavy-hitter summaries, offsets
+               order scans, visitor counts, bitmaps, frequency sketches, offsets
     sources    reading tables, ordered line files and topic records; publishing to a topic
     plans      the end-to-end jobs, one function per result, taking (spark, data_dir)
     streaming  the continuous versions of the jobs

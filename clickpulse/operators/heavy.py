@@ -1,105 +1,63 @@
-"""Top-N per sliding window from fixed-size frequency summaries (Misra-Gries).
+"""Top-N per sliding window from Spark's mergeable frequency sketches, in bounded memory.
 
-A summary keeps at most ``k`` (key, estimate) counters per pane plus the total ``d`` subtracted
-from it. Summaries are mergeable (Agarwal et al., "Mergeable summaries", PODS 2012): add the
-counters, then, when more than ``k`` remain, subtract the (k+1)-th largest value ``s`` from all,
-keep the ``k`` largest and add ``s`` to ``d``. For every key the true count ``c`` then satisfies
-``c - d <= estimate <= c`` and ``d <= N / (k + 1)``, so ``estimate + d`` is an over-estimate by at
-most ``N / (k + 1)``.
+A sketch tracks at most a fixed number of keys, however many a window has. With ``tracked`` keys it
+estimates a count at most ``SLACK / tracked * N`` too high and never too low, where ``N`` is the number of
+rows it saw; merging sketches keeps that bound for their total.
 
 Plan:
-1. ``mapInPandas`` builds one summary per pane in each task, merging Arrow batches as they come,
-   so a task holds at most ``k`` counters per pane plus one batch.
-2. Spark merges the task summaries per pane (hash aggregate, then a per-pane limit of ``k + 1``).
-3. Each pane summary is added to the windows that contain the pane; the window's ``d`` is the
-   sum of its panes'. The top ``n`` by estimate are reported with ``estimate + d``.
-
-Kept counters whose estimate drops to zero are retained (up to ``k``), so a window reports fewer
-than ``n`` rows only when it has fewer than ``n`` keys.
+1. One sketch per pane (one slide long). Tasks build partial sketches, so a busy pane costs one sketch per
+   task in the shuffle.
+2. A window of ``w = a * b`` panes is merged in two steps: runs of ``a`` consecutive panes, then ``b`` runs.
+   That takes ``a + b`` merges a window instead of ``w``.
+3. The keys with the highest estimates are ranked.
+
+A sketch names only keys that surely exceed its own error. Where counts are so even that it names fewer than
+``n``, other keys of the window fill the ranks with the error bound as their count. For that, every pane
+keeps one key of each of ``n`` hash classes: named keys can take at most as many classes as ranks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from math import isqrt
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
-
-from clickpulse.functions.timewin import epoch_ms, pane_index, window_ends, windows_per_pane
-
-
-def _prune(summary: pd.DataFrame, k: int) -> tuple[pd.DataFrame, pd.Series]:
-    """Keep at most ``k`` counters per pane; returns the summary and ``s`` subtracted per pane."""
-    summary = summary.sort_values(["pane", "est", "key"], ascending=[True, False, True], kind="mergesort")
-    rank = summary.groupby("pane", sort=False).cumcount()
-    over = summary.loc[rank == k, ["pane", "est"]].set_index("pane")["est"]
-    if over.empty:
-        return summary.reset_index(drop=True), over
-    kept = summary.loc[rank < k].copy()
-    kept["est"] = kept["est"] - kept["pane"].map(over).fillna(0).astype("int64")
-    return kept.reset_index(drop=True), over
-
-
-def _task_summaries(k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.DataFrame({"pane": pd.Series(dtype="int64"), "key": pd.Series(dtype="object"), "est": pd.Series(dtype="int64")})
-        subtracted: dict[int, int] = {}
-        for b in batches:
-            if b.empty:
-                continue
-            counts = b.groupby(["pane", "key"], sort=False).size().rename("est").reset_index()
-            merged = pd.concat([summary, counts], ignore_index=True)
-            merged = merged.groupby(["pane", "key"], sort=False)["est"].sum().reset_index()
-            summary, over = _prune(merged, k)
-            for p, s in over.items():
-                subtracted[int(p)] = subtracted.get(int(p), 0) + int(s)
-        if not summary.empty:
-            yield pd.DataFrame({
-                "pane": summary["pane"].astype("int64"),
-                "key": summary["key"],
-                "est": summary["est"].astype("int64"),
-                "d": 0,
-                "meta": False,
-            })
-        if subtracted:
-            yield pd.DataFrame({
-                "pane": pd.Series(list(subtracted.keys()), dtype="int64"),
-                "key": None,
-                "est": 0,
-                "d": pd.Series(list(subtracted.values()), dtype="int64"),
-                "meta": True,
-            })
-
-    return run
-
-
-def pane_summaries(df: DataFrame, key: str, slide_ms: int, k: int, ts: str = "ts") -> tuple[DataFrame, DataFrame]:
-    """Merged per-pane summaries ``(pane, key, est)`` and their subtracted totals ``(pane, d)``."""
-    key_type = df.schema[key].dataType
-    out_schema = StructType([
-        StructField("pane", LongType()),
-        StructField("key", key_type),
-        StructField("est", LongType()),
-        StructField("d", LongType()),
-        StructField("meta", BooleanType()),
-    ])
-    rows = df.select(pane_index(epoch_ms(ts), slide_ms).alias("pane"), F.col(key).alias("key"))
-    parts = rows.mapInPandas(_task_summaries(k), out_schema)
-    counters = parts.where(~F.col("meta")).groupBy("pane", "key").agg(F.sum("est").alias("est"))
-    task_d = parts.where(F.col("meta")).groupBy("pane").agg(F.sum("d").alias("d"))
-    ranked = counters.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("pane").orderBy(F.col("est").desc(), F.col("key").asc()))
-    ).where(F.col("_r") <= k + 1)
-    over = ranked.where(F.col("_r") == k + 1).select("pane", F.col("est").alias("_s"))
-    kept = ranked.where(F.col("_r") <= k).join(over, "pane", "left").select(
-        "pane", "key", (F.col("est") - F.coalesce(F.col("_s"), F.lit(0))).alias("est")
+
+from clickpulse.functions.timewin import epoch_ms, pane_index, windows_per_pane
+
+# A sketch of ``m`` tracked keys has at least m / 0.75 slots, and errs by at most 3.5 rows in as many as it has slots.
+SLACK = 3.5 * 0.75
+
+
+def _merge(sketches: DataFrame, to: str, starts: Column, n: int) -> DataFrame:
+    """Merge every sketch into those numbered by the array ``starts``."""
+    spread = sketches.select(F.explode(starts).alias(to), "sketch", "rows", *_spares(n))
+    return spread.groupBy(to).agg(
+        F.call_function("approx_top_k_combine", F.col("sketch")).alias("sketch"),
+        F.sum("rows").alias("rows"),
+        *[F.min(c).alias(c) for c in _spares(n)],
     )
-    d = task_d.join(over, "pane", "full").select(
-        "pane", (F.coalesce(F.col("d"), F.lit(0)) + F.coalesce(F.col("_s"), F.lit(0))).alias("d")
+
+
+def _spares(n: int) -> list[str]:
+    return [f"spare_{i}" for i in range(n)]
+
+
+def window_sketches(df: DataFrame, key: str, n: int, size_ms: int, slide_ms: int, tracked: int, ts: str = "ts") -> DataFrame:
+    """``(window_end, sketch, rows, spare_0 .. spare_{n-1})`` per sliding window; rows without a key are left out."""
+    w = windows_per_pane(size_ms, slide_ms)
+    a = max(d for d in range(1, isqrt(w) + 1) if w % d == 0)
+    keyed = df.where(F.col(key).isNotNull()).select(pane_index(epoch_ms(ts), slide_ms).alias("pane"), F.col(key).alias("key"))
+    hash_class = F.pmod(F.xxhash64("key"), F.lit(n))
+    panes = keyed.groupBy("pane").agg(
+        F.call_function("approx_top_k_accumulate", F.col("key"), F.lit(tracked)).alias("sketch"),
+        F.count("*").alias("rows"),
+        *[F.min(F.when(hash_class == i, F.col("key"))).alias(c) for i, c in enumerate(_spares(n))],
     )
-    return kept, d
+    pane, run = F.col("pane"), F.col("run")
+    runs = _merge(panes, "run", F.sequence(pane - (a - 1), pane, F.lit(1).cast("long")), n)
+    windows = _merge(runs, "first_pane", F.sequence(run - (w - a), run, F.lit(a).cast("long")), n)
+    return windows.withColumn("window_end", (F.col("first_pane") + w) * slide_ms).drop("first_pane")
 
 
 def approx_top_n(
@@ -108,27 +66,30 @@ def approx_top_n(
     n: int,
     size_ms: int,
     slide_ms: int,
-    k: int = 1000,
+    tracked: int = 10_000,
     ts: str = "ts",
 ) -> DataFrame:
-    """``(window_end, row_num, key, cnt)`` with ``c <= cnt <= c + N / (k + 1)`` per window."""
-    w = windows_per_pane(size_ms, slide_ms)
-    counters, d = pane_summaries(df, key, slide_ms, k, ts)
-    def ends():
-        return F.explode(window_ends(F.col("pane"), F.lit(1), w, slide_ms)).alias("window_end")
-
-    win_counters = counters.select(ends(), "key", "est")
-    win_d = (
-        d.select(ends(), "d")
-        .groupBy("window_end").agg(F.sum("d").alias("d"))
+    """``(window_end, row_num, key, cnt)`` with ``c <= cnt <= c + 2 * SLACK / tracked * N`` for a window of ``N`` rows.
+
+    Counts are exact while a window has no more than ``tracked`` keys; ties go to the smaller key.
+    """
+    named = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(tracked))
+    found = window_sketches(df, key, n, size_ms, slide_ms, tracked, ts).withColumn("named", named)
+    # An unnamed key's count is at most twice the error of the sketch.
+    bound = F.floor(F.col("rows") * (2 * SLACK / tracked))
+    listed = F.transform("named", lambda x: x["item"])
+    spare = F.filter(F.array(*_spares(n)), lambda k: k.isNotNull() & ~F.array_contains(listed, k))
+    fill = F.transform(spare, lambda k: F.struct((-bound).alias("less"), k.alias("key")))
+    # ``named`` comes with the highest counts first: only keys that tie with rank n or beat it need sorting.
+    least = F.element_at("named", n)["count"]
+    best = F.transform(
+        F.filter("named", lambda x: x["count"] >= least), lambda x: F.struct((-x["count"]).alias("less"), x["item"].alias("key"))
     )
-    est = win_counters.groupBy("window_end", "key").agg(F.sum("est").alias("est"))
-    ranked = est.withColumn(
-        "row_num", F.row_number().over(Window.partitionBy("window_end").orderBy(F.col("est").desc(), F.col("key").asc()))
-    ).where(F.col("row_num") <= n)
-    return ranked.join(win_d, "window_end", "left").select(
+    few = F.transform("named", lambda x: F.struct((-x["count"]).alias("less"), x["item"].alias("key")))
+    ranked = F.slice(F.array_sort(F.when(F.size("named") >= n, best).otherwise(F.concat(few, fill))), 1, n)
+    return found.select("window_end", F.posexplode(ranked).alias("_rank", "_row")).select(
         "window_end",
-        F.col("row_num").cast("long").alias("row_num"),
-        F.col("key").alias(key),
-        (F.col("est") + F.coalesce(F.col("d"), F.lit(0))).cast("long").alias("cnt"),
+        (F.col("_rank") + 1).cast("long").alias("row_num"),
+        F.col("_row.key").alias(key),
+        (-F.col("_row.less")).cast("long").alias("cnt"),
     )

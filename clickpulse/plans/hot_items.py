@@ -98,7 +98,7 @@ def hot_items_as_streamed(spark: SparkSession, data_dir: str, n: int = TOP_N) ->
     return top_n(streamed_counts(read_table(spark, data_dir, "user_actions")), "item_id", n)
 
 
-def approx_hot_items(spark: SparkSession, data_dir: str, n: int = TOP_N, counters: int = 1000) -> DataFrame:
-    """Top items per window from fixed-size frequency summaries (error at most N / counters)."""
+def approx_hot_items(spark: SparkSession, data_dir: str, n: int = TOP_N, tracked: int = 10_000) -> DataFrame:
+    """Top items per window from sketches of fixed size: counts at most 0.1 % of the window's views too high."""
     views = counted_views(read_table(spark, data_dir, "user_actions"))
-    return approx_top_n(views, "item_id", n, SIZE_MS, SLIDE_MS, counters)
+    return approx_top_n(views, "item_id", n, SIZE_MS, SLIDE_MS, tracked)

@@ -112,6 +112,6 @@ def hot_pages_report(spark: SparkSession, data_dir: str, n: int = TOP_N) -> Data
     return leaderboard_text(hot_pages(spark, data_dir, n), "url", "url", "hits")
 
 
-def approx_hot_pages(spark: SparkSession, data_dir: str, n: int = TOP_N, counters: int = 1000) -> DataFrame:
-    """Top pages per window from fixed-size frequency summaries (error at most N / counters)."""
-    return approx_top_n(page_requests(spark, data_dir), "url", n, SIZE_MS, SLIDE_MS, counters)
+def approx_hot_pages(spark: SparkSession, data_dir: str, n: int = TOP_N, tracked: int = 10_000) -> DataFrame:
+    """Top pages per window from sketches of fixed size: counts at most 0.1 % of the window's requests too high."""
+    return approx_top_n(page_requests(spark, data_dir), "url", n, SIZE_MS, SLIDE_MS, tracked)
