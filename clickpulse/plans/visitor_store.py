@@ -90,7 +90,7 @@ class VisitorStore:
         self.count_table = BatchTable(self.spark, f"{self.root}/counts", UV_COUNTS)
 
     def _current(self, table: BatchTable, seed: str, before: int | None) -> DataFrame:
-        if table.versions():
+        if table.newest() is not None:
             return newest_hours(table.rows(None if before is None else before - 1))
         if self.seed_dir is not None:
             return read_table(self.spark, self.seed_dir, seed)
@@ -111,11 +111,11 @@ class VisitorStore:
         applying the same input as the same version again changes nothing; without it, each call
         writes the next version.
         """
-        if not self.bitmap_table.versions():
+        if self.bitmap_table.newest() is None:
             self.bitmap_table.write(self.bitmaps(), -1)
-        if not self.count_table.versions():
+        if self.count_table.newest() is None:
             self.count_table.write(self.counts(), -1)
-        v = version if version is not None else self.bitmap_table.versions()[-1] + 1
+        v = version if version is not None else self.bitmap_table.newest() + 1
         # The views are read once; all that follows works on their bitmaps.
         store.write_version(slot_bitmaps(slots), f"{self.root}/incoming", v)
         fresh = store.read_version(self.spark, f"{self.root}/incoming", v)

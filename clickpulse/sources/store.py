@@ -4,12 +4,19 @@ Parquet has no in-place update and Spark cannot overwrite a path it is reading,
 replacement is written as a new numbered version folder. A version is complete once its
 ``_SUCCESS`` marker exists; readers take the newest complete version. A rerun writes a new
 version with the same content, so replaying the same input leaves the visible table unchanged.
+
+Versions lie in groups of ``GROUP``, so that finding the newest ones lists one group, not every version
+ever written.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
+GROUP = 1000
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -17,27 +24,32 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    fs, jpath, jvm = _fs(spark, path)
-    if not fs.exists(jpath):
+def _numbered(fs, folder, prefix: str) -> list[int]:
+    """Numbers of the subfolders of ``folder`` named ``<prefix><number>``, ascending."""
+    if not fs.exists(folder):
         return []
-    out = []
-    for st in fs.listStatus(jpath):
-        name = st.getPath().getName()
-        if name.startswith("v=") and name[2:].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-    return sorted(out)
+    names = [st.getPath().getName() for st in fs.listStatus(folder)]
+    return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit())
 
 
-def complete_versions(spark: SparkSession, path: str) -> list[int]:
-    """Version numbers of the table at ``path`` whose write finished, ascending."""
-    return _versions(spark, path)
+def _complete(spark: SparkSession, path: str, since: int, newest_first: bool) -> Iterator[int]:
+    fs, jpath, jvm = _fs(spark, path)
+    order = reversed if newest_first else iter
+    for group in order([g for g in _numbered(fs, jpath, "g=") if g >= since // GROUP]):
+        for v in order(_numbered(fs, jvm.org.apache.hadoop.fs.Path(_group_path(path, group)), "v=")):
+            if v >= since and fs.exists(jvm.org.apache.hadoop.fs.Path(version_path(path, v), "_SUCCESS")):
+                yield v
 
 
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    v = _versions(spark, path)
-    return v[-1] if v else None
+def complete_versions(spark: SparkSession, path: str, since: int = 0) -> list[int]:
+    """Version numbers from ``since`` on of the table at ``path`` whose write finished, ascending."""
+    return list(_complete(spark, path, since, newest_first=False))
+
+
+def latest_version(spark: SparkSession, path: str, at_most: int | None = None) -> int | None:
+    """The newest version whose write finished, not above ``at_most`` if given."""
+    found = _complete(spark, path, 0, newest_first=True)
+    return next((v for v in found if at_most is None or v <= at_most), None)
 
 
 def read_versioned(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -49,7 +61,11 @@ def read_versioned(spark: SparkSession, path: str, schema=None) -> DataFrame | N
 
 
 def version_path(path: str, version: int) -> str:
-    return f"{path}/v={version:010d}"
+    return f"{_group_path(path, version // GROUP)}/v={version:010d}"
+
+
+def _group_path(path: str, group: int) -> str:
+    return f"{path}/g={group:07d}"
 
 
 def read_version(spark: SparkSession, path: str, version: int, schema=None) -> DataFrame:

@@ -34,26 +34,27 @@ class BatchTable:
     def write(self, df: DataFrame, batch_id: int) -> None:
         store.write_version(df.select(*self.schema.fieldNames()), self.root, batch_id + 1)
 
-    def versions(self, before_batch: int | None = None) -> list[int]:
-        vs = store.complete_versions(self.spark, self.root)
+    def versions(self, before_batch: int | None = None, since: int = 0) -> list[int]:
+        vs = store.complete_versions(self.spark, self.root, since)
         return vs if before_batch is None else [v for v in vs if v <= before_batch]
 
+    def newest(self, before_batch: int | None = None) -> int | None:
+        """The newest finished version (of the batches before ``before_batch``), or None."""
+        return store.latest_version(self.spark, self.root, before_batch)
+
     @property
     def base_root(self) -> str:
         return f"{self.root}/_base"
 
     def base_version(self, before_batch: int | None = None) -> int | None:
         """The newest compacted base at or below the batch limit, or None."""
-        bs = store.complete_versions(self.spark, self.base_root)
-        bs = bs if before_batch is None else [b for b in bs if b <= before_batch]
-        return bs[-1] if bs else None
+        return store.latest_version(self.spark, self.base_root, before_batch)
 
     def _paths(self, before_batch: int | None, from_base: bool, base_before: int | None = None) -> list[str]:
-        vs = self.versions(before_batch)
         base = self.base_version(before_batch if base_before is None else base_before) if from_base else None
-        if base is None:
-            return [store.version_path(self.root, v) for v in vs]
-        return [store.version_path(self.base_root, base)] + [store.version_path(self.root, v) for v in vs if v > base]
+        bases = [] if base is None else [store.version_path(self.base_root, base)]
+        later = self.versions(before_batch, since=0 if base is None else base + 1)
+        return bases + [store.version_path(self.root, v) for v in later]
 
     def _read(self, paths: list[str]) -> DataFrame:
         if not paths:
@@ -69,6 +70,10 @@ class BatchTable:
         compacted base on, with the version number in ``_version``."""
         return self._read(self._paths(before_batch, from_base=True))
 
+    def of_versions(self, versions: list[int]) -> DataFrame:
+        """The rows that the given versions wrote."""
+        return self._read([store.version_path(self.root, v) for v in versions]).drop(VERSION)
+
     def history(self) -> DataFrame:
         """Every row every batch wrote, compaction ignored, with ``_version``."""
         return self._read(self._paths(None, from_base=False))

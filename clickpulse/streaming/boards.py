@@ -85,7 +85,7 @@ class Board:
                 closed_through = hi - self.closed_lag
             keys = ["window_end", self.key]
             windows = changed.select("window_end").distinct()
-            has_stored = bool(self.counts.versions(batch_id))
+            has_stored = self.counts.newest(batch_id) is not None
             stored = self._touched(self.counts, keys, windows, lo, hi, batch_id)
             if increments and has_stored:
                 fresh = (
@@ -118,13 +118,13 @@ class Board:
 
     def current_counts(self) -> DataFrame:
         active = self.counts.latest(["window_end", self.key]).where(F.col("cnt") > 0)
-        if not self.final_counts.versions():
+        if self.final_counts.newest() is None:
             return active
         return self.final_counts.appended().unionByName(active)
 
     def current_board(self) -> DataFrame:
         active = self.ranking.latest(["window_end", "row_num"]).select("window_end", "row_num", self.key, "cnt").where(F.col("cnt") > 0)
-        if not self.final_ranking.versions():
+        if self.final_ranking.newest() is None:
             return active
         return self.final_ranking.appended().unionByName(active)
 

@@ -3,9 +3,9 @@
 Each micro-batch parses its lines and writes accepted rows to the typed table and rejects, with
 their reason, to the quarantine table, as one version of each (:class:`BatchTable`): a batch run
 again after a failure overwrites its own version. A line delivered again in a later batch is
-dropped by an anti-join with the keys already written; the join reads only earlier rows whose
-key range overlaps the batch (a range filter the Parquet statistics prune), so its cost follows
-the batch, not the table.
+dropped by an anti-join with the keys already written. A small table holds the key range of every
+batch, so the join opens only the files of batches whose range overlaps: its cost follows the batch,
+not the table.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from clickpulse.operators.dedupe import distinct_records
 from clickpulse.plans import access as A
@@ -25,6 +25,9 @@ from clickpulse.sources.tables import SCHEMAS, run_dir
 from clickpulse.streaming.batches import BatchTable
 from clickpulse.streaming.source import run_available, stream_table
 
+RANGES = StructType([StructField("batch", LongType()), StructField("first", LongType()), StructField("last", LongType())])
+COMPACT_RANGES_EVERY = 50
+
 
 @dataclass
 class Ingest:
@@ -43,10 +46,14 @@ class Ingest:
         empty = self.parse(self.spark.createDataFrame([], SCHEMAS[self.source]))
         self.typed = BatchTable(self.spark, f"{self.root}/typed", _schema(self.accepted(empty)))
         self.quarantine = BatchTable(self.spark, f"{self.root}/quarantine", _schema(self.rejected(empty)))
+        self.ranges = BatchTable(self.spark, f"{self.root}/ranges", RANGES)
+
+    def written_keys(self, batch_id: int, lo: int, hi: int) -> DataFrame:
+        overlapping = self.ranges.appended(batch_id).where((F.col("first") <= hi) & (F.col("last") >= lo)).select("batch")
+        versions = sorted(r["batch"] + 1 for r in overlapping.distinct().collect())
 
-    def written_keys(self, batch_id: int, lo, hi) -> DataFrame:
         def keys_of(t: BatchTable) -> DataFrame:
-            return t.appended(batch_id).where(F.col(self.range_col).between(lo, hi)).select(*self.keys)
+            return t.of_versions(versions).where(F.col(self.range_col).between(lo, hi)).select(*self.keys)
 
         return keys_of(self.typed).unionByName(keys_of(self.quarantine))
 
@@ -62,6 +69,9 @@ class Ingest:
             try:
                 self.quarantine.write(self.rejected(parsed), batch_id)
                 self.typed.write(self.accepted(parsed), batch_id)
+                self.ranges.write(self.spark.createDataFrame([(batch_id, lo, hi)], RANGES), batch_id)
+                if (batch_id + 1) % COMPACT_RANGES_EVERY == 0:
+                    self.ranges.compact(["batch"], batch_id)
             finally:
                 parsed.unpersist()
         finally:

@@ -64,10 +64,10 @@ class HotPagesState:
 
     def carried(self, batch_id: int) -> tuple[int | None, int | None]:
         """``(last seq, largest event ms)`` after the batches before ``batch_id``."""
-        vs = self.progress.versions(batch_id)
-        if not vs:
+        v = self.progress.newest(batch_id)
+        if v is None:
             return None, None
-        row = store.read_version(self.spark, self.progress.root, vs[-1], PROGRESS).first()
+        row = store.read_version(self.spark, self.progress.root, v, PROGRESS).first()
         return (None, None) if row is None else (row["seq"], row["max_ms"])
 
     def process(self, requests: DataFrame, batch_id: int) -> None:

@@ -8,8 +8,9 @@ import pytest
 from clickpulse.operators import arrival
 from clickpulse.plans import behavior, catch_up, insights, traffic, visitor_store
 from clickpulse.sources import store
-from clickpulse.sources.tables import SCHEMAS
-from clickpulse.streaming import hourly, items
+from clickpulse.sources.tables import ACCESS_LINES, SCHEMAS
+from clickpulse.streaming import hourly, ingest, items
+from clickpulse.streaming.batches import BatchTable
 
 START = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
@@ -174,3 +175,42 @@ def test_one_outlying_arrival_number_keeps_the_blocks_even(spark):
 def test_salted_page_views_equal_plain_ones(spark, actions):
     data = actions([(i, i % 3, 1, "pv" if i % 4 else "buy", at(i / 10)) for i in range(50)])
     assert sorted(traffic.page_views_salted(spark, data).collect()) == sorted(traffic.page_views(spark, data).collect())
+
+
+def test_versions_are_found_across_groups(spark, scratch_dir):
+    path = scratch_dir + "/versioned"
+    for v in (1, store.GROUP - 1, store.GROUP, 2 * store.GROUP + 5):
+        store.write_version(spark.range(v, v + 1), path, v)
+    # A version folder without a success marker: its write never finished.
+    os.makedirs(store.version_path(path, 2 * store.GROUP + 6))
+    assert store.complete_versions(spark, path) == [1, store.GROUP - 1, store.GROUP, 2 * store.GROUP + 5]
+    assert store.complete_versions(spark, path, since=store.GROUP) == [store.GROUP, 2 * store.GROUP + 5]
+    assert store.latest_version(spark, path) == 2 * store.GROUP + 5
+    assert store.latest_version(spark, path, at_most=2 * store.GROUP) == store.GROUP
+    assert store.latest_version(spark, path, at_most=0) is None
+    assert store.write_version(spark.range(1), path) == 2 * store.GROUP + 6
+
+
+@pytest.mark.parametrize("compact_every", [2, 50])
+def test_ingestion_opens_only_batches_with_the_same_keys(spark, scratch_dir, monkeypatch, compact_every):
+    monkeypatch.setattr(ingest, "COMPACT_RANGES_EVERY", compact_every)
+    job = ingest.access_ingest(spark, scratch_dir + "/access")
+    opened = []
+    read = BatchTable.of_versions
+    monkeypatch.setattr(BatchTable, "of_versions", lambda t, versions: opened.append(versions) or read(t, versions))
+
+    def deliver(batch, *seqs):
+        # Made-up requests; every third line is cut short and gets rejected.
+        lines = [(s, "web-1", "192.0.2.7 - - 02/03/2026:10:00:00 +0000 GET /a" if s % 3 else "192.0.2.7 -") for s in seqs]
+        opened.clear()
+        job.process(spark.createDataFrame(lines, ACCESS_LINES), batch)
+        return opened[0]
+
+    assert deliver(0, 1, 2, 3) == []
+    assert deliver(1, 11, 12) == []
+    assert deliver(2, 21, 22) == []
+    assert deliver(3, 12, 13, 11) == [2]
+    assert deliver(3, 12, 13, 11) == [2]
+    assert deliver(4, 2, 3, 4) == [1]
+    assert sorted(r.seq for r in job.typed.appended().collect()) == [1, 2, 4, 11, 13, 22]
+    assert sorted(r.seq for r in job.quarantine.appended().collect()) == [3, 12, 21]
