@@ -20,7 +20,7 @@ from clickpulse.llm import text_keys
 from clickpulse.sources.store import path_exists
 
 # A change to any rule below needs a new version; the ledger then scans every blob again.
-RULES_VERSION = "1"
+RULES_VERSION = "2"
 
 KINDS = ["assign", "access", "hex", "private_key", "forge_token", "web_token"]
 _ASSIGN = re.compile(
@@ -29,7 +29,14 @@ _ASSIGN = re.compile(
 _NAMES = ("passw", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_PRIVATE_KEY = re.compile(r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----")
+_KEY_LINE = re.compile(r"-----(BEGIN|END) (?:[A-Z]+ )*PRIVATE KEY-----")
+# Between the pieces of a key: white space, also written as an escape, and marks of quotes, comments and joined strings.
+_KEY_GAP = r"""(?:\\[nrt]|[\s"'\\,;>#*|]|\+(?=\s))*+"""
+# Headers, then long runs of base64, shorter ones that no plain word looks like, and words alone on the next line.
+_KEY_BODY = re.compile(
+    rf"""(?:{_KEY_GAP}(?:Proc-Type|DEK-Info):\x20*[^\s\\"']++)*+"""
+    rf"""(?:{_KEY_GAP}(?:[A-Za-z0-9+/=]{{20,}}+|(?=[A-Za-z]*(?:[0-9+/=]|[a-z][A-Z]))[A-Za-z0-9+/=]++|(?<=[^\n]\n)[A-Za-z]++(?=\s*?(?:\n|\Z))))*+"""
+)
 _FORGE_TOKEN = re.compile(r"gh[pousr]_[A-Za-z0-9]{36,}")
 _WEB_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}")
 
@@ -37,6 +44,15 @@ FINDINGS = "array<struct<kind:string,start:int,end:int>>"
 LEDGER = f"rules string, blob string, findings {FINDINGS}"
 
 
+def _private_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of private keys, from the BEGIN line through the END line, or to the end of the base64 where that is missing."""
+    lines = list(_KEY_LINE.finditer(text))
+    for line, following in zip(lines, [*lines[1:], None]):
+        if line[1] == "BEGIN":
+            closed = following and following[1] == "END"
+            yield line.start(), following.end() if closed else _KEY_BODY.match(text, line.end()).end()
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of every secret, in characters, by start and then kind as listed."""
     found = []
@@ -47,7 +63,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         found += [("access", *m.span()) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     if "-----BEGIN " in text:
-        found += [("private_key", *m.span()) for m in _PRIVATE_KEY.finditer(text)]
+        found += [("private_key", *span) for span in _private_keys(text)]
     if "gh" in text:
         found += [("forge_token", *m.span()) for m in _FORGE_TOKEN.finditer(text)]
     if "eyJ" in text:

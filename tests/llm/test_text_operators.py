@@ -68,6 +68,35 @@ def test_redaction(documents, scratch_dir):
     assert {r["doc_id"]: r["t"] for r in masked.collect()}[2] == "[secret] then [secret]"
 
 
+# An invented key body: no real key has these lines.
+KEY_BODY = ["MIIEmade" + "Up0+/xYz" * 7, "Qq7/" * 16, "notAKey9" * 8, "abcd", "Zz0="]
+
+
+@pytest.mark.parametrize("ended", [True, False])
+@pytest.mark.parametrize("kind", ["", "RSA ", "OPENSSH "])
+@pytest.mark.parametrize("gap", ["\n", "\r\n", "\\n", '\\n" +\n  "'])
+def test_private_keys_are_masked_whole(ended, kind, gap):
+    body = [line for line in KEY_BODY if line != "abcd" or gap in ("\n", "\r\n")]
+    end = [f"-----END {kind}PRIVATE KEY-----"] if ended else []
+    key = gap.join([f"-----BEGIN {kind}PRIVATE KEY-----", "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", "", *body, *end])
+    text = f"é before {key}\nwords after it, {key}\n\nThanks"
+    spans = [(a, b) for k, a, b in secret_ledger.find_secrets(text) if k == "private_key"]
+    assert [text[a:b] for a, b in spans] == [key, key]
+
+
+def test_a_mentioned_key_line_takes_no_words_along():
+    line = "-----BEGIN PRIVATE KEY-----"
+    text = f"Files with {line} in them, or {line}\nat the top of a page."
+    assert [text[a:b] for _, a, b in secret_ledger.find_secrets(text)] == [line, line]
+
+
+def test_no_part_of_a_private_key_is_left(documents, scratch_dir):
+    key = "\n".join(["-----BEGIN PRIVATE KEY-----", *KEY_BODY, "-----END PRIVATE KEY-----"])
+    scanned = secret_ledger.scan_new_blobs(documents([(1, f"one {key} two", "a")]), scratch_dir + "/ledger")
+    (row,) = scanned.select(secret_ledger.redacted(scanned["text"], scanned["findings"]).alias("t")).collect()
+    assert row["t"] == "one [secret] two"
+
+
 # --- personal data ---------------------------------------------------------------------------------
 
 
