@@ -23,9 +23,10 @@ from clickpulse.llm.term_automaton import Match, TermAutomaton
 # Labelled documents that a model is fitted on, at most.
 FIT_ROWS = 20_000
 STEM_LETTERS = (4, 5, 6, 7)
-# A term occurs in this share of the toxic documents at least, which bounds the size of the lexicon.
-TERM_SHARE = 0.02
+# A term occurs in so many toxic documents at least, however many there are.
 TERM_ROWS = 4
+# A word that has nothing to do with toxicity passes for a term with this probability at most.
+TERM_CHANCE = 1e-4
 LEAST_WEIGHT = 1.0
 CONTEXT_WORDS = 5
 WORDS_KEPT = 500_000
@@ -114,16 +115,26 @@ def learn_terms(labelled: DataFrame) -> dict[str, float]:
         .select("toxic", F.explode(terms).alias("term"))
         .groupBy("term")
         .agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_clean"))
-        .where(F.col("in_toxic") >= max(TERM_ROWS, TERM_SHARE * toxic))
+        .where(F.col("in_toxic") >= TERM_ROWS)
     )
+    # Chernoff's bound on the chance that so many of the documents with the term are toxic.
+    uses, share = F.col("in_toxic") + F.col("in_clean"), toxic / max(1, toxic + clean)
+    surprise = F.col("in_toxic") * F.log(F.col("in_toxic") / uses / share) if toxic else F.lit(0.0)
+    if toxic and clean:
+        surprise += F.when(F.col("in_clean") > 0, F.col("in_clean") * F.log(F.col("in_clean") / uses / (1 - share))).otherwise(0.0)
     weight = F.log((F.col("in_toxic") + 0.5) / (toxic + 1)) - F.log((F.col("in_clean") + 0.5) / (clean + 1))
-    # Terms with a fixed share of the documents are bounded in number, however many documents there are.
-    rows = counts.select("term", "in_toxic", weight.alias("weight")).where(F.col("weight") >= LEAST_WEIGHT).collect()
+    # The labelled documents are bounded in number, and so are their terms.
+    sure = (weight >= LEAST_WEIGHT) & (surprise >= -math.log(TERM_CHANCE))
+    rows = counts.where(sure).select("term", "in_toxic", weight.alias("weight")).collect()
     words = {r["term"]: r["in_toxic"] for r in rows if not r["term"].endswith("*")}
+    most: dict[str, int] = {}
+    for w, n in words.items():
+        for start in {w[:k] for k in STEM_LETTERS if len(w) >= k}:
+            most[start] = max(n, most.get(start, 0))
 
     def adds(r) -> bool:
         """A stem must find more than a single word that begins with it, or it only adds innocent words."""
-        return r["term"] in words or max((n for w, n in words.items() if w.startswith(r["term"][:-1])), default=0) < 0.8 * r["in_toxic"]
+        return r["term"] in words or most.get(r["term"][:-1], 0) < 0.8 * r["in_toxic"]
 
     return {r["term"]: r["weight"] for r in rows if adds(r)}
 

@@ -327,6 +327,15 @@ def test_toxicity_is_learned_and_quotes_count_apart(spark, documents, odd_rows):
     assert quoted < 0.5 and direct >= quoted
 
 
+def test_rare_terms_are_learned_from_many_labels(spark):
+    # Invented stand-ins for abuse: a common one, and one in 12 of 1,000 toxic documents.
+    toxic = [("blockhead " if i >= 12 else "dunderpate ") + f"stone river w{i % 7}" for i in range(1000)]
+    clean = [f"stone river cloud w{i % 7}" for i in range(3000)] + ["stone seldom"] * 6
+    rows = [(t, 1) for t in toxic] + [(t, 0) for t in clean] + [("stone seldom", 1)] * 4
+    terms = toxicity.learn_terms(spark.createDataFrame(rows, "text string, toxic int"))
+    assert set(terms) == {"blockhead", "dunderpate"}
+
+
 # --- empty tables ----------------------------------------------------------------------------------
 
 
