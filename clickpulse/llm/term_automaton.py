@@ -43,8 +43,8 @@ class _State:
 class TermAutomaton:
     """Finds words equal to or one edit from a whole-word term, and words that begin with a stem.
 
-    ``terms`` maps a term to its weight; a term that ends in ``*`` is a stem. The first letter is
-    never edited.
+    ``terms`` maps a term to its weight; a term that ends in ``*`` is a stem. An edit is a letter that is
+    missing, added or replaced, the first one included. Terms without weight are never matched with one.
     """
 
     def __init__(self, terms: dict[str, float]):
@@ -55,29 +55,37 @@ class TermAutomaton:
                 node = node.next.setdefault(c, _Node())
             if term.endswith("*"):
                 node.stem = Match(term, weight, 0)
-            else:
-                # ``edits`` says here whether the term may be matched with an edit.
-                node.word = Match(term, weight, int(len(letters) >= FUZZY_LETTERS))
-        self.start = _State({self.root: 0})
+                continue
+            # ``edits`` says here whether the term may be matched with an edit.
+            node.word = Match(term, weight, int(len(letters) >= FUZZY_LETTERS and weight > 0))
+            if node.word.edits:
+                node = self.root
+                for c in letters:
+                    node = node.next[c]
+                    node.fuzzy = True
+                self.root.fuzzy = True
+        places: dict[_Node, int] = {}
+        self._reach(places, self.root, 0)
+        self.start = _State(places)
         self.states: dict[frozenset, _State] = {}
 
+    def _reach(self, places: dict[_Node, int], node: _Node, edits: int) -> None:
+        """Add ``node`` to ``places``; edits are followed only towards terms that may be matched with one."""
+        if edits <= int(node.fuzzy) and places.get(node, 2) > edits:
+            places[node] = edits
+            if not edits:
+                for child in node.next.values():  # a letter of the term is missing
+                    self._reach(places, child, 1)
+
     def _step(self, state: _State, letter: str) -> _State | None:
         places: dict[_Node, int] = {}
-
-        def reach(node, edits):
-            if edits <= 1 and places.get(node, 2) > edits:
-                places[node] = edits
-                if not edits and state is not self.start:
-                    for child in node.next.values():  # a letter of the term is missing
-                        reach(child, 1)
-
         for node, edits in state.places.items():
             if letter in node.next:
-                reach(node.next[letter], edits)
-            if state is not self.start:
-                reach(node, edits + 1)  # an extra letter
+                self._reach(places, node.next[letter], edits)
+            if not edits:
+                self._reach(places, node, 1)  # an extra letter
                 for child in node.next.values():  # another letter
-                    reach(child, edits + 1)
+                    self._reach(places, child, 1)
         if not places:
             return None
         return self.states.setdefault(frozenset(places.items()), _State(places))

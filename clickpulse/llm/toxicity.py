@@ -1,7 +1,8 @@
 """Toxicity scores from a lexicon of abusive terms that is learned, misspellings included.
 
 Terms are the words and word beginnings that labelled toxic documents use far more often than others.
-An automaton finds them and their misspellings (``term_automaton``). The words and quotation marks
+An automaton finds them and their misspellings (``term_automaton``), except ordinary words that only look
+like one. The words and quotation marks
 around each find tell abuse from quotation: a quoted or reported term counts apart from one used
 directly. A logistic model weighs the counts into a score.
 """
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -37,6 +39,8 @@ REPORTING = frozenset(
 QUOTES = "\"'“”‘’«»„`"
 
 _WORD = re.compile(r"[^\W\d_]+")
+# A single digit or symbol between two letters.
+_INNER = re.compile(r"[\W\d_](?<!\s)(?<=[^\W\d_].)(?=[^\W\d_])")
 
 
 @dataclass
@@ -58,24 +62,45 @@ def quotation(text: str, words: list[re.Match], at: int) -> float:
     return marked + reported
 
 
+def find_terms(text: str, find) -> tuple[int, dict[int, tuple[str, Match]]]:
+    """The number of words of a lower-case text, and the spelling and match of every term by its place among them.
+
+    Two words with one digit or symbol between them are also looked up as one, as in ``st*pid``.
+    """
+    words = _WORD.findall(text)
+    found = {i: (words[i], m) for i, m in enumerate(map(find, words)) if m}
+    inner = [m.start() for m in _INNER.finditer(text)]
+    if inner:
+        places = list(_WORD.finditer(text))
+        for at in inner:
+            i = bisect_left(places, at, key=re.Match.end)
+            if i not in found and i + 1 not in found:
+                spelling = text[places[i].start() : places[i + 1].end()]
+                if m := find(spelling):
+                    found[i] = spelling, m
+    return len(words), found
+
+
 def features(text: str, find) -> list[float]:
-    """What the model weighs: direct, misspelled and quoted terms, their strongest, and their density."""
+    """What the model weighs: all, misspelled and quoted terms, their strongest, and their density.
+
+    Misspelled terms count like others, unless the labels give them a weight of their own.
+    """
     text = text.lower()
-    names = _WORD.findall(text)
-    hits = [(i, m) for i, m in enumerate(map(find, names)) if m]
-    if not hits:
+    n_words, found = find_terms(text, find)
+    found = {i: m for i, (_, m) in found.items() if m.weight}
+    if not found:
         return [0.0] * 6
     places = list(_WORD.finditer(text))
-    direct = misspelled = quoted = strongest = 0.0
-    for i, m in hits:
+    used = misspelled = quoted = strongest = 0.0
+    for i, m in found.items():
         q = quotation(text, places, i)
         quoted += q * m.weight
+        used += (1 - q) * m.weight
+        strongest = max(strongest, (1 - q) * m.weight)
         if m.edits:
             misspelled += (1 - q) * m.weight
-        else:
-            direct += (1 - q) * m.weight
-            strongest = max(strongest, (1 - q) * m.weight)
-    return [math.log1p(direct), math.log1p(misspelled), math.log1p(quoted), strongest, direct / math.sqrt(len(names)), 10 * direct / (len(names) + 20)]
+    return [math.log1p(used), math.log1p(misspelled), math.log1p(quoted), strongest, used / math.sqrt(n_words), 10 * used / (n_words + 20)]
 
 
 def _finder(terms: dict[str, float]):
@@ -100,6 +125,10 @@ def _features_of(terms: dict[str, float]):
     return F.pandas_udf(of, "array<double>")
 
 
+def _weight(toxic: int, clean: int) -> Column:
+    return F.log((F.col("in_toxic") + 0.5) / (toxic + 1)) - F.log((F.col("in_clean") + 0.5) / (clean + 1))
+
+
 def learn_terms(labelled: DataFrame) -> dict[str, float]:
     """Weights of the terms of ``(text, toxic)`` rows: how many times likelier toxic documents use them, as a logarithm."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
@@ -122,7 +151,7 @@ def learn_terms(labelled: DataFrame) -> dict[str, float]:
     surprise = F.col("in_toxic") * F.log(F.col("in_toxic") / uses / share) if toxic else F.lit(0.0)
     if toxic and clean:
         surprise += F.when(F.col("in_clean") > 0, F.col("in_clean") * F.log(F.col("in_clean") / uses / (1 - share))).otherwise(0.0)
-    weight = F.log((F.col("in_toxic") + 0.5) / (toxic + 1)) - F.log((F.col("in_clean") + 0.5) / (clean + 1))
+    weight = _weight(toxic, clean)
     # The labelled documents are bounded in number, and so are their terms.
     sure = (weight >= LEAST_WEIGHT) & (surprise >= -math.log(TERM_CHANCE))
     rows = counts.where(sure).select("term", "in_toxic", weight.alias("weight")).collect()
@@ -139,6 +168,24 @@ def learn_terms(labelled: DataFrame) -> dict[str, float]:
     return {r["term"]: r["weight"] for r in rows if adds(r)}
 
 
+def ordinary_words(labelled: DataFrame, terms: dict[str, float]) -> dict[str, float]:
+    """Words one edit from a term that clean documents use about as often as toxic ones, each with weight 0."""
+
+    def misspelled(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        find = _finder(terms)
+        for batch in texts:
+            yield pd.Series([list({w for w, m in find_terms((t or "").lower(), find)[1].values() if m.edits}) for t in batch])
+
+    toxic, clean = labelled.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
+    counts = (
+        labelled.select("toxic", F.explode(F.pandas_udf(misspelled, "array<string>")("text")).alias("word"))
+        .groupBy("word")
+        .agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_clean"))
+    )
+    weight = _weight(toxic or 0, clean or 0)
+    return {r["word"]: 0.0 for r in counts.where((F.col("in_clean") > 0) & (weight < LEAST_WEIGHT)).collect()}
+
+
 def _fit(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
     """Logistic regression by Newton's method; the intercept comes first and is not penalised."""
     x = np.column_stack([np.ones(len(x)), x])
@@ -172,6 +219,7 @@ def learn_toxicity(
     texts = docs.select(id_col, F.col(text_col).cast("string").alias("text")).where("text is not null")
     labelled = texts.join(F.broadcast(chosen), id_col).select("text", "toxic").checkpoint()
     terms = learn_terms(labelled)
+    terms |= ordinary_words(labelled, terms)
     seen = labelled.select(_features_of(terms)("text").alias("x"), "toxic").toPandas()
     x = np.array(seen["x"].tolist(), float).reshape(-1, 6)
     return ToxicityModel(terms, _fit(x, seen["toxic"].to_numpy(float)))

@@ -298,7 +298,18 @@ def test_automaton_finds_misspellings():
     assert {w: find(w).edits for w in ("idiot", "idiott", "idot", "idaot", "scum", "gramblish")} == {
         "idiot": 0, "idiott": 1, "idot": 1, "idaot": 1, "scum": 0, "gramblish": 0,
     }
-    assert not any(map(find, ("scumm", "ediot", "idi", "idaaot", "gram", "")))
+    assert not any(map(find, ("scumm", "idi", "idaaot", "gram", "")))
+
+
+def test_automaton_finds_every_single_edit():
+    terms = {"stupid": 5.0, "idiot": 4.0, "scum": 3.0, "idiom": 0.0}
+    find = term_automaton.TermAutomaton(terms).find
+    for term in ("stupid", "idiot"):
+        cuts = [(term[:i], term[i:]) for i in range(len(term) + 1)]
+        edited = {a + b[1:] for a, b in cuts if b} | {a + c + b[k:] for a, b in cuts for c in "aiz1*" for k in (0, 1)}
+        assert {w for w in edited - {term} if not find(w) or find(w).edits != 1} == set()
+    assert find("idiom") == ("idiom", 0.0, 0)
+    assert not any(map(find, ("supd", "cum", "idioms", "diotx")))
 
 
 def test_toxicity_is_learned_and_quotes_count_apart(spark, documents, odd_rows):
@@ -327,6 +338,25 @@ def test_toxicity_is_learned_and_quotes_count_apart(spark, documents, odd_rows):
     assert quoted < 0.5 and direct >= quoted
 
 
+def test_misspelled_terms_count_and_ordinary_words_do_not(spark, documents):
+    r = random.Random(9)
+    plain = ["lamp", "river", "stone", "green", "walk", "paper", "cloud", "seven", "table", "music"]
+    rows = []
+    for i in range(400):
+        text = r.choices(plain, k=30)
+        if i % 4 == 0:
+            text[r.randrange(30)] = "glorp"  # an invented stand-in for abuse
+        elif i % 4 == 1:
+            text[r.randrange(30)] = "florp"  # an invented ordinary word, one edit away
+        rows.append((i, " ".join(text), "a"))
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    model = toxicity.learn_toxicity(documents(rows), labels)
+    cases = ["glorp", "gorp", "lorp", "gl0rp", "gl*rp", "glo-rp", "florp", "river-stone"]
+    texts = documents([(i, f"river stone {w} walk", "a") for i, w in enumerate(cases)])
+    scores = texts.select("doc_id", toxicity.toxicity_score(model, F.col("text")).alias("score")).collect()
+    assert {cases[x["doc_id"]] for x in scores if x["score"] < 0.5} == {"florp", "river-stone"}
+
+
 def test_rare_terms_are_learned_from_many_labels(spark):
     # Invented stand-ins for abuse: a common one, and one in 12 of 1,000 toxic documents.
     toxic = [("blockhead " if i >= 12 else "dunderpate ") + f"stone river w{i % 7}" for i in range(1000)]
