@@ -118,6 +118,15 @@ def test_personal_data(documents, odd_rows):
     assert not any(found[i] for i in found if i != 100)
 
 
+def test_ibans_end_where_their_country_says(documents):
+    # Published example numbers, not real accounts.
+    ibans = ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "NO9386011117947", "MT84MALT011000012345MTLCAST001S", "FR14 2004 1010 0505 0001 3M02 606"]
+    text = "é " + " ".join(f"{iban} {after}" for iban in ibans for after in ("BIC: X", "Please pay", "7 days", "DE"))
+    (row,) = personal_data.find_personal_data(documents([(1, text, "a")])).collect()
+    found = [text[s["start"] : s["end"]] for s in row["personal_data"] if s["kind"] == "iban"]
+    assert found == [iban for iban in ibans for _ in range(4)]
+
+
 def test_many_spans_keep_their_places(documents):
     text = "é x@y.zz" * 700
     (row,) = personal_data.find_personal_data(documents([(1, text, "a")])).collect()
