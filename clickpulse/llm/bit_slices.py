@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from clickpulse.llm import vector_blocks
 
 SCALE = 1024
-# Components are quantised within +-2**COMPONENT_BITS, so a score of up to 2**12 dimensions fits a long.
-COMPONENT_BITS = 25
+# Scores stay below this size. A long holds twice as much, which leaves room for rounding in the test.
+SCORE_LIMIT = float(1 << 62)
 QUERY_ROWS = 512
 QUERIES_AT_ONCE = 64
 
@@ -121,6 +121,20 @@ def _search_block(ids, slices, low, query_ids, q, k):
         yield own[which], ids[row], score
 
 
+def _fitting(vectors: DataFrame, others: DataFrame, scale: int, keep_small: bool) -> DataFrame:
+    """``vectors`` whose inner products with all ``others`` of their dimension fit a long.
+
+    With ``keep_small``, vectors that fit beside any of their own size stay, whatever the others are.
+    """
+    size = F.array_max(F.transform("vector", lambda x: F.abs(x * scale))) + 1
+    # One row per dimension.
+    largest = others.groupBy("dim").agg(F.max(size).alias("largest"))
+    fits = F.col("dim") * size * F.col("largest") < SCORE_LIMIT
+    if keep_small:
+        fits |= F.col("dim") * size * size < SCORE_LIMIT
+    return vectors.join(F.broadcast(largest), "dim").where(fits).select(*vectors.columns)
+
+
 def top_inner_products(
     queries: DataFrame,
     vectors: DataFrame,
@@ -134,14 +148,14 @@ def top_inner_products(
 
     Returns ``query_id, rank, vec_id, score``. A row is never its own neighbour, equal scores go to
     the smaller id, and only vectors of the query's dimension are its candidates. Left out are
-    vectors that ``vector_blocks.usable_vectors`` leaves out and vectors with a component whose
-    quantised size is 2**25 or more, because scores would not fit a long. Fewer than ``k``
-    candidates are all returned; an empty table gives an empty result.
+    vectors that ``vector_blocks.usable_vectors`` leaves out and vectors so large that scores, bounded by
+    the dimension and the largest components, might not fit a long. Fewer than ``k`` candidates are
+    all returned; an empty table gives an empty result.
     """
-    reach = F.forall(F.col("vector"), lambda x: F.abs(x * scale) < F.lit(float(1 << COMPONENT_BITS)))
     schema = "ids binary, low binary, slices binary, bits int"
-    index = vector_blocks.usable_vectors(vectors, id_col, vector_col).where(reach)
-    asked = vector_blocks.usable_vectors(queries, id_col, vector_col).where(reach)
+    index = vector_blocks.usable_vectors(vectors, id_col, vector_col)
+    asked = _fitting(vector_blocks.usable_vectors(queries, id_col, vector_col), index, scale, keep_small=True)
+    index = _fitting(index, asked, scale, keep_small=False)
 
     def pack_index(table):
         ids, x = _quantised(table, table["dim"][0].as_py(), scale)

@@ -54,6 +54,18 @@ def test_inner_products_are_exact(spark, vectors):
     assert got == {q: expected(z @ z[q], q, 10) for q in range(7, 600, 50)}
 
 
+def test_large_components_take_part_as_far_as_scores_fit(spark):
+    rows = [(1, [1.0, -2.0]), (2, [40_000.0, 3.0]), (3, [-5e6, 7e6]), (4, [1e12, -1e12]), (5, [1e30, 0.0])]
+    df = table(spark, rows)
+    got = found(bit_slices.top_inner_products(df.where("vec_id < 3"), df, k=10))
+    z = {i: [int(np.float32(x)) * 1024 for x in v] for i, v in rows}
+    for q in (1, 2):
+        scores = {i: z[q][0] * z[i][0] + z[q][1] * z[i][1] for i in (1, 2, 3) if i != q}
+        assert got[q] == sorted(scores.items(), key=lambda s: -s[1])
+    alone = found(bit_slices.top_inner_products(df.where("vec_id = 1"), df, k=10))
+    assert alone[1][0] == (4, z[4][0] * 1024 - z[4][1] * 2048)
+
+
 def test_nearest_by_cosine(spark, vectors):
     df = table(spark, [*((i, v.tolist()) for i, v in enumerate(vectors)), *odd_vectors(), (9007, [0.0] * 40)])
     got = found(rotated_codes.nearest_by_cosine(df.where("vec_id % 20 = 7"), df, k=5, block_rows=64))
