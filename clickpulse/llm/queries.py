@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,12 @@ from clickpulse.llm import (
     secret_ledger,
     simhash,
     source_mix,
+    spread_join,
     text_keys,
+    token_alignment,
     toxicity,
+    vector_codes,
+    web_archives,
 )
 from clickpulse.sources.tables import read_table, run_dir
 
@@ -33,6 +39,22 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotated_codes.nearest_by_cosine(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as eight codebook indexes, with its error, the error of its label and a digest of the codebooks."""
+    coded, codebooks = vector_codes.compress_vectors(read_table(spark, data_dir, "embeddings"))
+    coded = coded.select("vec_id", "label", "code", "error").checkpoint()
+    fits = F.every(F.col("error").isNotNull())
+    by_label = coded.groupBy("label").agg(F.when(fits, F.try_sum("error")).alias("label_error"))
+    numbers = ",".join(str(v) for book in codebooks for v in book.ravel().tolist())
+    return spread_join.join_spread(coded, by_label, "label", by="vec_id").select(
+        "vec_id",
+        F.array_join(F.transform("code", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
 def _joined_spans(spans):
     """``kind:start:end`` of every span, in order, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -83,6 +105,18 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common its linked tokens are in all documents."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    path = run_dir(spark, "aligned-tokens")
+    groups = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = token_alignment.align_documents(docs, *token_alignment.default_models())
+    aligned.withColumn("groups_sha256", groups).drop("groups").write.parquet(path)
+    return token_alignment.count_links(spark.read.parquet(path)).select(
+        F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash fingerprint of every document and the smallest document id its near copies reach."""
     docs = read_table(spark, data_dir, "documents")
@@ -143,3 +177,18 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.learn_toxicity(docs, labels)
     scored = docs.select("doc_id", held_out("doc_id").alias("held_out"), toxicity.toxicity_score(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its record in the archives written from them says; a damaged record fails the query."""
+    path = run_dir(spark, "web-archives")
+    web_archives.write_archives(read_table(spark, data_dir, "pages"), path)
+    records = web_archives.read_archives(spark, path)
+    sound = F.when(F.col("problem").isNull(), F.col("record_id")).otherwise(F.raise_error(F.col("problem")))
+    return records.select(
+        web_archives.page_of(sound).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        web_archives.page_of(F.col("refers_to")).alias("refers_to"),
+    )
