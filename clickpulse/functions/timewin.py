@@ -46,15 +46,16 @@ def windows_per_pane(size_ms: int, slide_ms: int) -> int:
     return size_ms // slide_ms
 
 
-def window_ends(pane: Column, first: Column, windows: int, slide_ms: int) -> Column:
+def window_ends(pane: Column, first: Column, windows: int | Column, slide_ms: int) -> Column:
     """Array of the ends (epoch ms) of windows ``first .. windows`` that contain the pane.
 
     A stepped ``sequence`` stays in generated code, unlike a lambda over an index sequence.
     Callers keep ``first <= windows``.
     """
     p = pane.cast("long")
+    last = F.lit(windows) if isinstance(windows, int) else windows
     step = F.lit(slide_ms).cast("long")
-    return F.sequence((p + first.cast("long")) * step, (p + F.lit(windows).cast("long")) * step, step)
+    return F.sequence((p + first.cast("long")) * step, (p + last.cast("long")) * step, step)
 
 
 def first_open_window(

@@ -9,21 +9,23 @@ to a late-row output. The batch jobs reproduce that rule exactly from the arriva
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.predicates import is_page_request
 from clickpulse.functions.report import leaderboard_text
-from clickpulse.functions.timewin import epoch_ms, first_open_window, pane_index, windows_per_pane
-from clickpulse.operators.arrival import prior_max
+from clickpulse.functions.timewin import epoch_ms, first_open_window, pane_index, window_ends, windows_per_pane
+from clickpulse.operators.arrival import arrival_rank, prior_max
+from clickpulse.operators.as_of import top_n_as_of
 from clickpulse.operators.dedupe import distinct_copies
 from clickpulse.operators.heavy import approx_top_n
 from clickpulse.operators.ranking import top_n
 from clickpulse.operators.sliding import sliding_counts
-from clickpulse.sources.tables import read_table
+from clickpulse.sources.tables import read_table, shared_dir
 
 SIZE_MS = 600_000  # ten minutes
 SLIDE_MS = 5_000  # five seconds
+DISORDER_MS = 1_000  # how far the first ranking of a window waits behind the largest event time
 GRACE_MS = 61_000  # one second of disorder plus one minute of allowed lateness
 TOP_N = 3
 WINDOWS = windows_per_pane(SIZE_MS, SLIDE_MS)
@@ -98,6 +100,49 @@ def request_open_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_open_windows(requests).select("seq", "open_windows")
 
 
+def late_revisions(requests: DataFrame, n: int = TOP_N) -> DataFrame:
+    """``(window_end, revision, row_num, seq, url, cnt)``: the board of every window as late requests revise it.
+
+    Revision 0 ranks the requests that were on time: no earlier one had an event time a second beyond the window.
+    Each late request that still counts makes the next revision, in arrival order, and gives it its ``seq``.
+    """
+    rows = distinct_copies(requests.select(*ORDER_COLUMNS))
+    raw = requests.withColumn("_ms", epoch_ms("ts"))
+    pages = prior_max(rows.withColumn("_ms", epoch_ms("ts")), "_ms", "_prior", raw=raw).where(is_page_request())
+    pane = pane_index("_ms", SLIDE_MS)
+    pages = pages.withColumns({
+        "_counted": first_open_window(pane, "_prior", SLIDE_MS, WINDOWS, GRACE_MS),
+        "_on_time": first_open_window(pane, "_prior", SLIDE_MS, WINDOWS, DISORDER_MS),
+    })
+    on_time = sliding_counts(pages, "url", SIZE_MS, SLIDE_MS, first_window="_on_time")
+
+    late_windows = window_ends(pane, F.col("_counted"), F.col("_on_time") - 1, SLIDE_MS)
+    late = pages.where(F.col("_counted") < F.col("_on_time")).select(F.explode(late_windows).alias("window_end"), "url", "seq")
+    # Several steps start from the few late requests; they are kept, so that their order is found once.
+    shared_dir(requests.sparkSession)
+    late = arrival_rank(late, ["window_end"], "revision").checkpoint()
+
+    # A page's count changes with its own late requests only, and holds until the next of them.
+    own = Window.partitionBy("window_end", "url").orderBy("revision")
+    steps = late.withColumns({"_more": F.row_number().over(own), "until": F.lead("revision").over(own)})
+    first_late = late.groupBy("window_end", "url").agg(F.min("revision").alias("until"))
+    before = on_time.join(first_late, ["window_end", "url"], "left").withColumn("since", F.lit(0).cast("long"))
+    after = steps.join(on_time, ["window_end", "url"], "left").select(
+        "window_end", "url", (F.coalesce("cnt", F.lit(0)) + F.col("_more")).alias("cnt"), "until", F.col("revision").alias("since")
+    )
+    revisions = on_time.select("window_end").distinct().withColumn("position", F.lit(0).cast("long")).unionByName(
+        late.select("window_end", F.col("revision").alias("position"))
+    )
+    boards = top_n_as_of(before.unionByName(after), revisions, "url", n).withColumnRenamed("position", "revision")
+    numbered = late.select("window_end", "revision", "seq")
+    return boards.join(numbered, ["window_end", "revision"], "left").select("window_end", "revision", "row_num", "seq", "url", "cnt")
+
+
+def hot_pages_late_revisions(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
+    """The hot-pages board request by request: first rankings, then one revision per late request."""
+    return late_revisions(read_table(spark, data_dir, "web_requests"), n)
+
+
 def late_rows_of(requests: DataFrame) -> DataFrame:
     cols = requests.columns
     return with_open_windows(requests).where(F.col("open_windows") == 0).select(*cols)

@@ -84,6 +84,13 @@ def write_version(df: DataFrame, path: str, version: int | None = None) -> int:
     return v
 
 
+def remove_versions(spark: SparkSession, path: str, versions: list[int]) -> None:
+    """Delete versions of the table at ``path``; callers pass only those that they wrote themselves in this run."""
+    fs, _, jvm = _fs(spark, path)
+    for v in versions:
+        fs.delete(jvm.org.apache.hadoop.fs.Path(version_path(path, v)), True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath, _ = _fs(spark, path)
     return bool(fs.exists(jpath))

@@ -8,11 +8,17 @@ see only versions whose write finished.
 
 A table of upserts keeps, per key, the row of the newest version (merge on read); a table of
 appends is the union of its versions.
+
+Compaction replaces the versions of a table of upserts by a base. The last ``KEPT_BASES`` bases and all that was
+written since the oldest of them stay: a batch run again reads at most one base back, and a reader that opened the
+table before a compaction has until the next but one to finish. Older versions are removed if this run wrote them.
+What an earlier run left behind is never removed here; :meth:`BatchTable.replaced` lists it for whoever owns the
+storage.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,18 +27,59 @@ from pyspark.sql.types import StructType
 from clickpulse.sources import store
 
 VERSION = "_version"
+KEPT_BASES = 3
 
 
 @dataclass
 class BatchTable:
-    """A table at ``root`` written per batch; ``schema`` gives its columns when it is empty."""
+    """A table at ``root`` written per batch; ``schema`` gives its columns when it is empty.
+
+    With ``keep_history``, replaced versions stay readable through :meth:`history`.
+    """
 
     spark: SparkSession
     root: str
     schema: StructType
+    keep_history: bool = False
+    # Folders of versions that this run wrote, with the version of each.
+    _own: dict[str, set[int]] = field(default_factory=dict, init=False, repr=False)
+
+    def _write(self, df: DataFrame, root: str, batch_id: int) -> None:
+        store.write_version(df.select(*self.schema.fieldNames()), root, batch_id + 1)
+        self._own.setdefault(root, set()).add(batch_id + 1)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        store.write_version(df.select(*self.schema.fieldNames()), self.root, batch_id + 1)
+        self._write(df, self.root, batch_id)
+
+    def write_base(self, df: DataFrame, batch_id: int) -> None:
+        """Make ``df`` the whole table after batch ``batch_id``, and let go of what it replaces."""
+        self._write(df, self.base_root, batch_id)
+        if not self.keep_history:
+            for root, versions in self._unneeded().items():
+                own = self._own.get(root, set())
+                store.remove_versions(self.spark, root, sorted(own & set(versions)))
+                own.difference_update(versions)
+
+    def keep_newest(self, n: int = KEPT_BASES) -> None:
+        """For a table whose every version holds all of it: remove what this run wrote, but the newest ``n``."""
+        own = self._own.get(self.root, set())
+        replaced = sorted(own)[:-n]
+        store.remove_versions(self.spark, self.root, replaced)
+        own.difference_update(replaced)
+
+    def _unneeded(self) -> dict[str, list[int]]:
+        bases = store.complete_versions(self.spark, self.base_root)
+        if len(bases) < KEPT_BASES:
+            return {}
+        oldest = bases[-KEPT_BASES]
+        return {
+            self.base_root: [b for b in bases if b < oldest],
+            self.root: [v for v in store.complete_versions(self.spark, self.root) if v <= oldest],
+        }
+
+    def replaced(self) -> list[str]:
+        """Folders of versions that no reader and no rerun of a batch needs any more."""
+        return [store.version_path(root, v) for root, versions in self._unneeded().items() for v in versions]
 
     def versions(self, before_batch: int | None = None, since: int = 0) -> list[int]:
         vs = store.complete_versions(self.spark, self.root, since)
@@ -50,6 +97,10 @@ class BatchTable:
         """The newest compacted base at or below the batch limit, or None."""
         return store.latest_version(self.spark, self.base_root, before_batch)
 
+    def last_change(self) -> int | None:
+        """The newest finished version, written by a batch or as a base, or None."""
+        return max((v for v in (self.newest(), self.base_version()) if v is not None), default=None)
+
     def _paths(self, before_batch: int | None, from_base: bool, base_before: int | None = None) -> list[str]:
         base = self.base_version(before_batch if base_before is None else base_before) if from_base else None
         bases = [] if base is None else [store.version_path(self.base_root, base)]
@@ -103,7 +154,7 @@ class BatchTable:
         if closed is not None and final is not None:
             final.write(merged.where(closed), batch_id)
             merged = merged.where(~closed)
-        store.write_version(merged.select(*self.schema.fieldNames()), self.base_root, batch_id + 1)
+        self.write_base(merged, batch_id)
 
 
 def newest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -40,6 +40,8 @@ class Board:
     closed_lag: int | None = None
     # Whether counts may fall. Ranks that a window loses are then written with a count of zero.
     shrinking: bool = False
+    # Whether every ranking ever written stays readable, for :meth:`revisions`.
+    keep_revisions: bool = False
 
     def __post_init__(self) -> None:
         k = StructField(self.key, self.key_type)
@@ -49,7 +51,7 @@ class Board:
         ])
         changes = StructType(ranked.fields + [StructField("is_add", BooleanType())])
         self.counts = BatchTable(self.spark, f"{self.root}/counts", counts)
-        self.ranking = BatchTable(self.spark, f"{self.root}/board", ranked)
+        self.ranking = BatchTable(self.spark, f"{self.root}/board", ranked, self.keep_revisions)
         self.changes = BatchTable(self.spark, f"{self.root}/changes", changes)
         self.final_counts = BatchTable(self.spark, f"{self.root}/final_counts", counts)
         self.final_ranking = BatchTable(self.spark, f"{self.root}/final_board", ranked)
@@ -129,7 +131,7 @@ class Board:
         return self.final_ranking.appended().unionByName(active)
 
     def revisions(self) -> DataFrame:
-        """Every ranking written, with the batch that wrote it as ``revision``."""
+        """Every ranking written, with the batch that wrote it as ``revision``; needs ``keep_revisions``."""
         return self.ranking.history().select(
             (F.col(VERSION) - 1).cast("long").alias("revision"), "window_end", "row_num", self.key, "cnt"
         )

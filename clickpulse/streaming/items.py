@@ -1,13 +1,14 @@
 """Hot items over streams: per-item sliding-hour counts, the final board and its changelog.
 
-Views are counted in one-hour windows sliding every five minutes with Spark's sliding
-``window`` in a streaming aggregation; the watermark trails the largest event time by 25 hours.
-
-* :func:`stream_item_window_counts` runs the aggregation in update mode and upserts the changed
-  totals into a count table after each batch.
-* :func:`stream_hot_items` runs it in append mode: a window's counts arrive together in the
-  batch where the watermark passes its end, so ranking each batch gives every window's final
-  top five once. Windows still open when the input ends are closed with the batch board.
+Views are counted in one-hour windows sliding every five minutes; the watermark trails the largest event
+time by 25 hours. No view is copied into the 12 windows that hold it. It is counted in its pane of five minutes
+first, and only pane counts are added to windows.
+
+* :func:`stream_item_window_counts` counts the views of every batch and adds them to a stored count table.
+* :func:`stream_hot_items` chains two aggregations in append mode: one keeps a state row per item and pane for as
+  long as late views may come, the other adds up final panes. A window's counts arrive together in the batch where
+  the watermark passes its end, so ranking each batch gives every window's final top five once. Windows still open
+  when the input ends are closed with the batch board.
 * :func:`hot_items_stream` is the live job from the raw topic: it parses records, quarantines
   rejects and feeds the same board.
 * :func:`hot_items_changelog` re-ranks touched windows after each batch and writes the rank rows
@@ -20,6 +21,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType
 
 from clickpulse.functions.predicates import VIEW_BEHAVIOR, is_view
@@ -37,14 +39,14 @@ SIZE = "1 hour"
 SLIDE = "5 minutes"
 
 
-def sliding_item_counts(views: DataFrame) -> DataFrame:
-    """``(window_end, item_id, cnt)`` of a stream of views with an item."""
-    return (
-        views.where(F.col("item_id").isNotNull())
-        .groupBy(F.window("ts", SIZE, SLIDE), "item_id")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-        .select(F.unix_millis(F.col("window.end")).alias("window_end"), "item_id", "cnt")
-    )
+def final_item_counts(views: DataFrame, keep_window: bool = False) -> DataFrame:
+    """``(window_end, item_id, cnt)`` of a stream of views with an item, once a window is final.
+
+    With ``keep_window``, ``window`` takes the place of ``window_end``, for a further aggregation in event time.
+    """
+    panes = views.where(F.col("item_id").isNotNull()).groupBy(F.window("ts", SLIDE), "item_id").agg(F.count(F.lit(1)).alias("cnt"))
+    counts = panes.groupBy(F.window(F.window_time("window"), SIZE, SLIDE), "item_id").agg(F.sum("cnt").cast("long").alias("cnt"))
+    return counts if keep_window else counts.select(F.unix_millis(F.col("window.end")).alias("window_end"), "item_id", "cnt")
 
 
 # A batch whose largest changed window ends at E holds a view at or after E - 1 hour, so the
@@ -56,6 +58,15 @@ def _item_board(spark: SparkSession, root: str, n: int = H.TOP_N, compact_every:
     return Board(spark, root, "item_id", LongType(), n, compact_every, CLOSED_LAG_MS)
 
 
+def _count_writer(views: DataFrame, board: Board, changelog: bool = False) -> DataStreamWriter:
+    """Adds the window counts of each batch of ``views`` to the counts of ``board``."""
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        board.update(H.item_counts(batch.where(F.col("item_id").isNotNull())), batch_id, increments=True, changelog=changelog)
+
+    return views.writeStream.foreachBatch(count)
+
+
 def stream_item_window_counts(
     spark: SparkSession,
     data_dir: str,
@@ -66,10 +77,7 @@ def stream_item_window_counts(
     """Sliding-hour view counts per item, upserted into a table after every batch."""
     out = out_dir or run_dir(spark, "stream_item_window_counts")
     board = _item_board(spark, f"{out}/board", compact_every=compact_every)
-    counts = sliding_item_counts(stream_views(stream_table(spark, data_dir, "user_actions", files_per_batch)))
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: board.update(df, batch_id, increments=False)
-    )
+    writer = _count_writer(stream_views(stream_table(spark, data_dir, "user_actions", files_per_batch)), board)
     run_available(writer, f"{out}/checkpoint", "stream_item_window_counts")
     return board.current_counts()
 
@@ -80,7 +88,7 @@ def _final_ranking_writer(views: DataFrame, ranking, n: int):
     def rank_final(df: DataFrame, batch_id: int) -> None:
         ranking.write(top_n(df, "item_id", n), batch_id)
 
-    return sliding_item_counts(views).writeStream.outputMode("append").foreachBatch(rank_final)
+    return final_item_counts(views).writeStream.outputMode("append").foreachBatch(rank_final)
 
 
 def _final_board_job(
@@ -189,10 +197,7 @@ def hot_items_changelog(
     """``(batch, is_add, window_end, row_num, item_id, cnt)``: how each batch changed the board."""
     out = out_dir or run_dir(spark, "hot_items_changelog")
     board = _item_board(spark, f"{out}/board", n, compact_every)
-    counts = sliding_item_counts(stream_views(stream_table(spark, data_dir, "user_actions", files_per_batch)))
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: board.update(df, batch_id, increments=False, changelog=True)
-    )
+    writer = _count_writer(stream_views(stream_table(spark, data_dir, "user_actions", files_per_batch)), board, changelog=True)
     run_available(writer, f"{out}/checkpoint", "hot_items_changelog")
     return board.changelog()
 

@@ -55,9 +55,10 @@ class HotPagesState:
     n: int = P.TOP_N
     compact_every: int | None = 10
     changelog: bool = False
+    keep_revisions: bool = False
 
     def __post_init__(self) -> None:
-        self.board = Board(self.spark, f"{self.root}/board", "url", StringType(), self.n, self.compact_every)
+        self.board = Board(self.spark, f"{self.root}/board", "url", StringType(), self.n, self.compact_every, keep_revisions=self.keep_revisions)
         self.late = BatchTable(self.spark, f"{self.root}/late", WEB_REQUESTS)
         self.progress = BatchTable(self.spark, f"{self.root}/progress", PROGRESS)
         self.quarantine = BatchTable(self.spark, f"{self.root}/quarantine", QUARANTINE)
@@ -93,6 +94,7 @@ class HotPagesState:
             self.board.update(increments, batch_id, increments=True, changelog=self.changelog, closed_through=closed)
             progress = self.spark.createDataFrame([(new_seq, new_max)], PROGRESS)
             self.progress.write(progress, batch_id)
+            self.progress.keep_newest()
         finally:
             rows.unpersist()
 
@@ -116,10 +118,11 @@ def run_hot_pages(
     files_per_batch: int | None = None,
     compact_every: int | None = 10,
     changelog: bool = False,
+    keep_revisions: bool = False,
 ) -> HotPagesState:
     """Run the hot-pages stream over the typed access log until it has caught up."""
     out = out_dir or run_dir(spark, "stream_hot_pages")
-    state = HotPagesState(spark, f"{out}/state", compact_every=compact_every, changelog=changelog)
+    state = HotPagesState(spark, f"{out}/state", compact_every=compact_every, changelog=changelog, keep_revisions=keep_revisions)
     writer = stream_table(spark, data_dir, "web_requests", files_per_batch).writeStream.foreachBatch(state.process)
     run_available(writer, f"{out}/checkpoint", "stream_hot_pages")
     return state
@@ -142,7 +145,7 @@ def stream_late_rows(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def hot_pages_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """``(revision, window_end, row_num, url, cnt)``: every ranking the board wrote, by batch."""
-    return run_hot_pages(spark, data_dir, out_dir, files_per_batch).board.revisions()
+    return run_hot_pages(spark, data_dir, out_dir, files_per_batch, keep_revisions=True).board.revisions()
 
 
 def hot_pages_changelog(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:

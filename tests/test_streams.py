@@ -201,7 +201,7 @@ def test_live_board_on_a_record_stream(spark, split, odd):
 @pytest.mark.parametrize("every", [1, 2])
 def test_compacted_state_gives_the_same_results(spark, split, odd, every):
     out = tempfile.mkdtemp(prefix="clickpulse-out-")
-    state = pages.run_hot_pages(spark, split, out, files_per_batch=1, compact_every=every)
+    state = pages.run_hot_pages(spark, split, out, files_per_batch=1, compact_every=every, keep_revisions=True)
     assert state.board.final_counts.versions()
     assert rows(state.board.current_counts()) == rows(hot_pages.url_window_counts_late(spark, odd))
     assert rows(state.board.current_board()) == rows(hot_pages.hot_pages(spark, odd))
