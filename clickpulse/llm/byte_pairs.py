@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NONE = np.iinfo(np.int64).max
@@ -152,15 +152,27 @@ class Encoder:
         return flat, np.diff(edges)
 
 
-def encode_texts(df: DataFrame, vocab_path: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
+def decoded_text(ids: list[int] | None, token_bytes: list[bytes]) -> str:
+    """The text of token ids. Bytes that are not valid UTF-8, as after a cut inside a character, become replacement characters."""
+    return b"".join(map(token_bytes.__getitem__, ids or ())).decode("utf-8", "replace")
+
+
+def encode_texts(
+    df: DataFrame, vocab_path: str, text_col: str = "text", ids_col: str = "ids", decoded_col: str | None = None
+) -> DataFrame:
     """``df`` with the token ids of ``text_col`` in the new array column ``ids_col``.
 
-    A null text counts as an empty one and gives an empty array. A column already named ``ids_col``
-    is replaced. The vocabulary is read on the driver, and its size bounds what is broadcast.
+    With ``decoded_col``, that new column holds the text that the ids decode to, as :func:`decode_ids` gives it, from
+    the same pass and with the same vocabulary in memory. A null text counts as an empty one and gives an empty array.
+    Columns that already have these names are replaced. The vocabulary is read on the driver, and its size bounds what
+    is broadcast.
     """
     vocab = df.sparkSession.sparkContext.broadcast(Vocabulary.load(vocab_path))
-    df = df.drop(ids_col)
-    schema = StructType([*df.schema.fields, StructField(ids_col, ArrayType(IntegerType()))])
+    names = [ids_col] if decoded_col is None else [ids_col, decoded_col]
+    df = df.withColumn(text_col, F.col(text_col).cast("string"))
+    kept = [c for c in df.columns if c not in names]
+    kinds = [ArrayType(IntegerType()), StringType()]
+    schema = StructType([*(df.schema[c] for c in kept), *(StructField(n, k) for n, k in zip(names, kinds))])
 
     def encode(batches):
         import pyarrow as pa
@@ -175,26 +187,24 @@ def encode_texts(df: DataFrame, vocab_path: str, text_col: str = "text", ids_col
                     continue
                 rows = batch.slice(a, b - a)
                 flat, sizes = encoder.encode([t or "" for t in rows[text_col].to_pylist()])
-                offsets = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
-                ids = pa.ListArray.from_arrays(offsets, pa.array(flat.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([*rows.columns, ids], names=[*rows.schema.names, ids_col])
+                edges = np.append(0, np.cumsum(sizes))
+                made = [pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(flat.astype(np.int32)))]
+                if decoded_col is not None:
+                    texts = [decoded_text(flat[x:y].tolist(), vocab.value.token_bytes) for x, y in zip(edges, edges[1:])]
+                    made.append(pa.array(texts, pa.string()))
+                yield pa.RecordBatch.from_arrays([*(rows[c] for c in kept), *made], names=[*kept, *names])
 
     return df.mapInArrow(encode, schema)
 
 
 def decode_ids(df: DataFrame, vocab_path: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
-    """``df`` with the text of the token ids of ``ids_col`` in the column ``text_col``.
-
-    Null ids give an empty text. Bytes that are not valid UTF-8, as after a cut inside a character,
-    become replacement characters.
-    """
+    """``df`` with the text of the token ids of ``ids_col`` in the column ``text_col``; null ids give an empty text."""
     tokens = df.sparkSession.sparkContext.broadcast(Vocabulary.load(vocab_path).token_bytes)
 
     @F.pandas_udf("string")
     def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = tokens.value.__getitem__
         for batch in ids:
-            yield pd.Series(["" if x is None else b"".join(map(token, x.tolist())).decode("utf-8", "replace") for x in batch], dtype=object)
+            yield pd.Series([decoded_text(None if x is None else x.tolist(), tokens.value) for x in batch], dtype=object)
 
     return df.withColumn(text_col, decode(ids_col))
 

@@ -95,8 +95,7 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of every document, with digests of the ids and of the text decoded from them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    vocab = byte_pairs.default_vocabulary()
-    tokens = byte_pairs.decode_ids(byte_pairs.encode_texts(docs, vocab), vocab)
+    tokens = byte_pairs.encode_texts(docs, byte_pairs.default_vocabulary(), decoded_col="decoded")
     return tokens.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -15,8 +15,9 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from clickpulse.llm import text_keys
+from clickpulse.llm import spread_join, text_keys
 from clickpulse.sources.store import path_exists
 
 # A change to any rule below needs a new version; the ledger then scans every blob again.
@@ -76,8 +77,13 @@ def _scan(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series([[{"kind": k, "start": a, "end": b} for k, a, b in find_secrets(t)] for t in batch])
 
 
+def _empty_ledger(spark: SparkSession) -> DataFrame:
+    # createDataFrame would start Python workers to make no rows, and keep them.
+    return spark.range(0).select(F.lit(None).cast(StructType.fromDDL(LEDGER)).alias("row")).select("row.*")
+
+
 def _read_ledger(spark: SparkSession, path: str, rules: str) -> DataFrame:
-    ledger = spark.read.schema(LEDGER).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], LEDGER)
+    ledger = spark.read.schema(LEDGER).parquet(path) if path_exists(spark, path) else _empty_ledger(spark)
     # Repeated rows, or a run lost after its append, may have recorded a blob twice.
     return ledger.where(F.col("rules") == rules).groupBy("blob").agg(F.first("findings").alias("findings"))
 
@@ -105,7 +111,9 @@ def scan_new_blobs(
     found = _read_ledger(spark, ledger_path, rules).where(F.size("findings") > 0)
     blob = F.sha2(F.coalesce(F.col(text_col).cast("string"), F.lit("")), 256)
     docs = docs.drop("findings")
-    return docs.select(F.struct(*docs.columns).alias("row"), blob.alias("blob")).join(found, "blob", "left").select("row.*", "findings")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), blob.alias("blob"), F.col(id_col).alias("id"))
+    # Any number of documents may hold the same text.
+    return spread_join.join_spread(rows, found, "blob", by="id").select("row.*", "findings")
 
 
 def redacted(text: Column, findings: Column, mask: str = "[secret]") -> Column:

@@ -151,6 +151,8 @@ def test_tokens_match_the_reference_encoder(documents, odd_rows):
         text = row["text"] or ""
         assert row["ids"] == reference.encode(text, add_special_tokens=False).ids
         assert row["decoded"] == text
+    together = byte_pairs.encode_texts(documents(made + odd_rows), path, decoded_col="decoded")
+    assert sorted(map(tuple, together.collect()), key=str) == sorted(map(tuple, df.select(*together.columns).collect()), key=str)
 
 
 # --- near copies -----------------------------------------------------------------------------------
