@@ -6,21 +6,30 @@ all rows of a block are then sums of slices, added with bitmap logic (AND, XOR,
 machine word. The sum is itself bit-sliced, so the best rows are found from its most significant
 slice downward: rows surely inside the top k gather in one bitmap, rows still undecided in another.
 Rows left undecided after the last slice have equal scores; the smaller ids among them win.
+
+Slices hold scores that fit a long. Vectors with components so large that they might not are rare: their
+products are computed one by one in Python's unbounded integers.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.llm import vector_blocks
+from clickpulse.llm.cover_trees import whole_numbers
 
 SCALE = 1024
 # Scores stay below this size. A long holds twice as much, which leaves room for rounding in the test.
 SCORE_LIMIT = float(1 << 62)
-QUERY_ROWS = 512
+LONGEST = (1 << 63) - 1
+# Hex digits of a number above any score of double-precision vectors; with it added, scores sort as text.
+WIDE_DIGITS = 560
+# Every block of queries meets a copy of the whole index.
+QUERY_ROWS = 4096
 QUERIES_AT_ONCE = 64
+FOUND = "query_id long, vec_id long, wide string, score long"
 
 
 def _quantised(table, dim: int, scale: int) -> tuple[np.ndarray, np.ndarray]:
@@ -121,18 +130,44 @@ def _search_block(ids, slices, low, query_ids, q, k):
         yield own[which], ids[row], score
 
 
-def _fitting(vectors: DataFrame, others: DataFrame, scale: int, keep_small: bool) -> DataFrame:
-    """``vectors`` whose inner products with all ``others`` of their dimension fit a long.
-
-    With ``keep_small``, vectors that fit beside any of their own size stay, whatever the others are.
-    """
+def _is_small(scale: int) -> Column:
+    """Whether the products of a vector with any other such vector surely fit a long."""
     size = F.array_max(F.transform("vector", lambda x: F.abs(x * scale))) + 1
-    # One row per dimension.
-    largest = others.groupBy("dim").agg(F.max(size).alias("largest"))
-    fits = F.col("dim") * size * F.col("largest") < SCORE_LIMIT
-    if keep_small:
-        fits |= F.col("dim") * size * size < SCORE_LIMIT
-    return vectors.join(F.broadcast(largest), "dim").where(fits).select(*vectors.columns)
+    return F.col("dim") * size * size < SCORE_LIMIT
+
+
+def _wide_products(queries: DataFrame, vectors: DataFrame, k: int, scale: int, block_rows: int) -> DataFrame:
+    """The best ``vectors`` for each of ``queries`` in the columns of ``FOUND``, by integers of any size."""
+
+    def pack(ids: str, rows: str):
+        def packed(table):
+            x = table["vector"].combine_chunks().flatten().to_numpy()
+            return {ids: table["vec_id"].combine_chunks().to_numpy().tobytes(), rows: x.tobytes()}
+
+        return packed
+
+    index, n_index = vector_blocks.pack_blocks(vectors, pack("ids", "rows"), "ids binary, rows binary", "index_block", block_rows)
+    asked, n_asked = vector_blocks.pack_blocks(
+        queries, pack("query_ids", "query_rows"), "query_ids binary, query_rows binary", "query_block", QUERIES_AT_ONCE
+    )
+
+    def search(batches):
+        import pandas as pd
+
+        for batch in batches:
+            for b in batch.itertuples():
+                x, q = (whole_numbers(np.frombuffer(v).reshape(-1, b.dim), scale).astype(object) for v in (b.rows, b.query_rows))
+                ids = np.frombuffer(b.ids, np.int64).tolist()
+                rows = []
+                for query_id, own in zip(np.frombuffer(b.query_ids, np.int64).tolist(), q):
+                    scores = sorted((-score, i) for score, i in zip((x @ own).tolist(), ids) if i != query_id)[:k]
+                    rows += [(query_id, i, -less) for less, i in scores]
+                found = pd.DataFrame(rows, columns=["query_id", "vec_id", "score"])
+                found["wide"] = [f"{s + (1 << 4 * WIDE_DIGITS - 1):0{WIDE_DIGITS}x}" if abs(s) > LONGEST else None for s in found["score"]]
+                found["score"] = [max(-LONGEST - 1, min(LONGEST, s)) for s in found["score"]]
+                yield found.astype({"query_id": "int64", "vec_id": "int64", "score": "int64"})[["query_id", "vec_id", "wide", "score"]]
+
+    return vector_blocks.meet_blocks(asked, n_asked, index, n_index).mapInPandas(search, FOUND)
 
 
 def top_inner_products(
@@ -147,15 +182,15 @@ def top_inner_products(
     """The ``k`` rows of ``vectors`` with the largest quantised inner product, for each of ``queries``.
 
     Returns ``query_id, rank, vec_id, score``. A row is never its own neighbour, equal scores go to
-    the smaller id, and only vectors of the query's dimension are its candidates. Left out are
-    vectors that ``vector_blocks.usable_vectors`` leaves out and vectors so large that scores, bounded by
-    the dimension and the largest components, might not fit a long. Fewer than ``k`` candidates are
-    all returned; an empty table gives an empty result.
+    the smaller id, and only vectors of the query's dimension are its candidates. Left out are only
+    vectors that ``vector_blocks.usable_vectors`` leaves out. A score beyond a long is ranked by its true size
+    and returned as the largest or smallest long. Fewer than ``k`` candidates are all returned; an empty
+    table gives an empty result.
     """
     schema = "ids binary, low binary, slices binary, bits int"
-    index = vector_blocks.usable_vectors(vectors, id_col, vector_col)
-    asked = _fitting(vector_blocks.usable_vectors(queries, id_col, vector_col), index, scale, keep_small=True)
-    index = _fitting(index, asked, scale, keep_small=False)
+    every_vector = vector_blocks.usable_vectors(vectors, id_col, vector_col)
+    every_query = vector_blocks.usable_vectors(queries, id_col, vector_col)
+    index, asked = every_vector.where(_is_small(scale)), every_query.where(_is_small(scale))
 
     def pack_index(table):
         ids, x = _quantised(table, table["dim"][0].as_py(), scale)
@@ -183,5 +218,12 @@ def top_inner_products(
                     yield pd.DataFrame({"query_id": query_id, "vec_id": vec_id, "score": score})
 
     pairs = vector_blocks.meet_blocks(query_blocks, n_queries, index_blocks, n_index)
-    found = pairs.mapInPandas(search, "query_id long, vec_id long, score long")
-    return vector_blocks.best_per_query(found, k)
+    found = pairs.mapInPandas(search, "query_id long, vec_id long, score long").withColumn("wide", F.lit(None).cast("string"))
+    large = every_vector.where(~_is_small(scale))
+    if not large.isEmpty():
+        found = found.unionByName(_wide_products(every_query, large, k, scale, block_rows))
+        found = found.unionByName(_wide_products(every_query.where(~_is_small(scale)), index, k, scale, block_rows))
+    # Scores beyond a long stand before or after all others, by their own order.
+    above = F.when(F.col("wide").isNull(), 0).otherwise(F.signum(F.col("score").cast("double")))
+    order = Window.partitionBy("query_id").orderBy(above.desc(), F.desc("wide"), F.desc("score"), F.asc("vec_id"))
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

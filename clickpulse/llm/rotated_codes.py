@@ -18,7 +18,8 @@ from clickpulse.llm import vector_blocks
 QUERY_BITS = 6
 # Error bounds in standard deviations of the estimate; 3 misses about one neighbour in a thousand.
 ERROR_WIDTH = 3.0
-QUERY_ROWS = 512
+# Every block of queries meets a copy of the whole index.
+QUERY_ROWS = 4096
 
 
 def rotation(dim: int, seed: int) -> np.ndarray:

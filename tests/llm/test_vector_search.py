@@ -54,16 +54,16 @@ def test_inner_products_are_exact(spark, vectors):
     assert got == {q: expected(z @ z[q], q, 10) for q in range(7, 600, 50)}
 
 
-def test_large_components_take_part_as_far_as_scores_fit(spark):
-    rows = [(1, [1.0, -2.0]), (2, [40_000.0, 3.0]), (3, [-5e6, 7e6]), (4, [1e12, -1e12]), (5, [1e30, 0.0])]
+def test_large_components_take_part(spark):
+    """Huge and small queries beside one another; scores beyond a long rank by their true size."""
+    rows = [(1, [1.0, -2.0]), (2, [40_000.0, 3.0]), (3, [-5e6, 7e6]), (4, [1e12, -1e12]), (5, [1e30, 0.0]), (6, [3e38, 1.0]), (7, [-2e38, 0.5])]
     df = table(spark, rows)
-    got = found(bit_slices.top_inner_products(df.where("vec_id < 3"), df, k=10))
-    z = {i: [int(np.float32(x)) * 1024 for x in v] for i, v in rows}
-    for q in (1, 2):
-        scores = {i: z[q][0] * z[i][0] + z[q][1] * z[i][1] for i in (1, 2, 3) if i != q}
-        assert got[q] == sorted(scores.items(), key=lambda s: -s[1])
-    alone = found(bit_slices.top_inner_products(df.where("vec_id = 1"), df, k=10))
-    assert alone[1][0] == (4, z[4][0] * 1024 - z[4][1] * 2048)
+    got = found(bit_slices.top_inner_products(df, df, k=10))
+    z = {i: [math.floor(float(np.float32(x)) * 1024) if abs(x) < 1e9 else int(np.float32(x)) * 1024 for x in v] for i, v in rows}
+    for q, own in z.items():
+        scores = {i: own[0] * v[0] + own[1] * v[1] for i, v in z.items() if i != q}
+        ranked = sorted(scores.items(), key=lambda s: (-s[1], s[0]))
+        assert got[q] == [(i, max(-(2**63), min(2**63 - 1, s))) for i, s in ranked]
 
 
 def test_nearest_by_cosine(spark, vectors):
