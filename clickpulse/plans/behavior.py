@@ -149,12 +149,17 @@ def resume_behavior_ingest(
     """Ingest the records beyond the committed offsets of ``group``; returns the rows this run accepted.
 
     Typed rows and rejects are appended first and the offsets committed last. Another run on the same
-    ``out_dir`` reads the offsets committed there, so it adds nothing that is already written. A run
-    lost between the two steps is repeated whole: its rows then occur twice, with equal record keys.
+    ``out_dir`` reads the offsets committed there, so it adds nothing that is already written. After a run
+    that was lost between the two steps, the next one ingests only the pending records that are not there yet.
     """
     out = out_dir or run_dir(spark, "behavior_resume")
     records = read_table(spark, data_dir, "action_records")
     offsets = stored_offsets(spark, data_dir, f"{out}/offsets")
-    rows = write_ingest(parse_records(pending_records(records, offsets, group)), f"{out}/typed", f"{out}/quarantine", mode="append")
+    pending = pending_records(records, offsets, group)
+    keys = ["topic_partition", "topic_offset"]
+    for written in (f"{out}/typed", f"{out}/quarantine"):
+        if store.path_exists(spark, written):
+            pending = pending.join(pending_records(spark.read.parquet(written).select(*keys), offsets, group), keys, "left_anti")
+    rows = write_ingest(parse_records(pending), f"{out}/typed", f"{out}/quarantine", mode="append")
     commit_offsets(records, offsets, f"{out}/offsets", group)
     return rows

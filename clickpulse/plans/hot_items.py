@@ -47,6 +47,14 @@ def hot_items_report(spark: SparkSession, data_dir: str, n: int = TOP_N) -> Data
     return leaderboard_text(hot_items(spark, data_dir, n), "item_id", "item", "views")
 
 
+# The ranking as a statement of its own, for counts that any other job exposes as a view.
+RANKED_SQL = """
+SELECT window_end, CAST(row_num AS BIGINT) AS row_num, item_id, cnt FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS row_num
+  FROM {counts}
+) WHERE row_num <= {n}
+"""
+
 # Counting and ranking as one statement over a view of the typed table. The window columns are
 # computed from the event time: a view at second t lies in the 12 windows whose ends are the next
 # 12 multiples of five minutes after it.
@@ -60,11 +68,7 @@ counts AS (
   FROM (SELECT item_id, window(ts, '1 hour', '5 minutes') AS w FROM views)
   GROUP BY w.end, item_id
 )
-SELECT window_end, CAST(row_num AS BIGINT) AS row_num, item_id, cnt FROM (
-  SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS row_num
-  FROM counts
-) WHERE row_num <= {n}
-"""
+""" + RANKED_SQL.replace("{counts}", "counts")
 
 
 def hot_items_sql(
@@ -75,6 +79,12 @@ def hot_items_sql(
     return spark.sql(HOT_ITEMS_SQL.format(view=view, behavior=behavior, n=int(n)))
 
 
+def hot_items_ranked_view(spark: SparkSession, data_dir: str, n: int = TOP_N, view: str = "item_window_counts") -> DataFrame:
+    """The hot-items board ranked in SQL over a temporary view of counts made with the DataFrame API."""
+    item_window_counts(spark, data_dir).createOrReplaceTempView(view)
+    return spark.sql(RANKED_SQL.format(counts=view, n=int(n)))
+
+
 def streamed_counts(
     actions: DataFrame,
     behavior: str = VIEW_BEHAVIOR,

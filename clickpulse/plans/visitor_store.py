@@ -92,7 +92,8 @@ class VisitorStore:
     seed_dir: str | None = None
 
     def __post_init__(self) -> None:
-        self.bitmap_table = BatchTable(self.spark, f"{self.root}/bitmaps", VISITOR_BITMAPS)
+        # Most bits of a quiet hour are 0. Its 4096-byte buckets take little over ten bytes each once compressed.
+        self.bitmap_table = BatchTable(self.spark, f"{self.root}/bitmaps", VISITOR_BITMAPS, compression="zstd")
         self.count_table = BatchTable(self.spark, f"{self.root}/counts", UV_COUNTS)
         slots = StructType([f for f in VISITOR_BITMAPS if f.name != "updated_at"])
         self.incoming = BatchTable(self.spark, f"{self.root}/incoming", slots)

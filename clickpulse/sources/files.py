@@ -6,7 +6,7 @@ packs small ones into tasks, so the position of a line is rebuilt without a sing
 1. every line carries its file, the start of its split and a ``monotonically_increasing_id``
    that increases within a task, so the lines of one split are consecutive ids;
 2. one small row per split (its line count and first id) gets the number of lines in earlier
-   splits with a window over the split table, which has one row per split and is broadcast;
+   splits: those of earlier files, summed over one row per file, and those of its own file;
 3. a line's position is that prefix plus its distance from the split's first id.
 
 The lines are checkpointed first so that a recomputed task sees the same ids.
@@ -41,17 +41,14 @@ def read_ordered_lines(
         F.monotonically_increasing_id().alias("_id"),
     ).checkpoint(eager=True)
     splits = raw.groupBy("_file", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
-    before = splits.select(
-        "_file",
-        "_start",
-        "_first",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_before"),
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    files = splits.groupBy("_file").agg(F.sum("_n").alias("_lines"))
+    files = files.select("_file", F.coalesce(F.sum("_lines").over(earlier.orderBy("_file")), F.lit(0)).alias("_in_files"))
+    in_file = F.coalesce(F.sum("_n").over(earlier.partitionBy("_file").orderBy("_start")), F.lit(0))
+    before = splits.withColumn("_in_file", in_file).join(files, "_file").select(
+        "_file", "_start", "_first", (F.col("_in_files") + F.col("_in_file")).alias("_before")
     )
-    # One row per file split: bounded by the input size over the split size, not by the rows.
-    joined = raw.join(F.broadcast(before), ["_file", "_start"])
+    joined = raw.join(before, ["_file", "_start"])
     return joined.select(
         (F.col("_before") + F.col("_id") - F.col("_first") + F.lit(1)).cast("long").alias(out), "value"
     )

@@ -73,14 +73,14 @@ def read_version(spark: SparkSession, path: str, version: int, schema=None) -> D
     return reader.parquet(version_path(path, version))
 
 
-def write_version(df: DataFrame, path: str, version: int | None = None) -> int:
+def write_version(df: DataFrame, path: str, version: int | None = None, compression: str = "snappy") -> int:
     """Write ``df`` as ``version`` of the table at ``path`` (default: the next one).
 
     Writing a version again replaces what an earlier attempt at that version wrote.
     """
     spark = df.sparkSession
     v = version if version is not None else (latest_version(spark, path) or 0) + 1
-    df.write.mode("overwrite").parquet(version_path(path, v))
+    df.write.mode("overwrite").parquet(version_path(path, v), compression=compression)
     return v
 
 

@@ -18,6 +18,7 @@ storage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,11 +42,12 @@ class BatchTable:
     root: str
     schema: StructType
     keep_history: bool = False
+    compression: str = "snappy"
     # Folders of versions that this run wrote, with the version of each.
     _own: dict[str, set[int]] = field(default_factory=dict, init=False, repr=False)
 
     def _write(self, df: DataFrame, root: str, batch_id: int) -> None:
-        store.write_version(df.select(*self.schema.fieldNames()), root, batch_id + 1)
+        store.write_version(df.select(*self.schema.fieldNames()), root, batch_id + 1, self.compression)
         self._own.setdefault(root, set()).add(batch_id + 1)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
@@ -109,7 +111,9 @@ class BatchTable:
 
     def _read(self, paths: list[str]) -> DataFrame:
         if not paths:
-            return self.spark.createDataFrame([], self.schema).withColumn(VERSION, F.lit(0))
+            # createDataFrame would start Python workers to make no rows, and keep them.
+            empty = self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*")
+            return empty.withColumn(VERSION, F.lit(0))
         return (
             self.spark.read.schema(self.schema)
             .parquet(*paths)
@@ -142,15 +146,23 @@ class BatchTable:
             return self._read(paths).drop(VERSION)
         return newest_per_key(self._read(paths), keys)
 
-    def compact(self, keys: list[str], batch_id: int, closed=None, final: BatchTable | None = None) -> None:
-        """After batch ``batch_id`` wrote, make the newest row per key its base.
+    def compact(
+        self,
+        keys: list[str],
+        batch_id: int,
+        closed=None,
+        final: BatchTable | None = None,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """After batch ``batch_id`` wrote, make the newest row per key (or what ``merge`` makes of all rows) its base.
 
         With ``closed`` (a condition on rows that can no longer change) and ``final``, closed rows
         move to ``final`` once and the base keeps only open rows, so later batches read and
         rewrite only what can still change. A rerun of the batch writes the same base.
         """
         # The base this batch writes is not an input: a rerun must merge what the first attempt did.
-        merged = newest_per_key(self._read(self._paths(batch_id + 1, True, base_before=batch_id)), keys)
+        rows = self._read(self._paths(batch_id + 1, True, base_before=batch_id))
+        merged = newest_per_key(rows, keys) if merge is None else merge(rows)
         if closed is not None and final is not None:
             final.write(merged.where(closed), batch_id)
             merged = merged.where(~closed)

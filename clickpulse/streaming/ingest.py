@@ -4,8 +4,8 @@ Each micro-batch parses its lines and writes accepted rows to the typed table an
 their reason, to the quarantine table, as one version of each (:class:`BatchTable`): a batch run
 again after a failure overwrites its own version. A line delivered again in a later batch is
 dropped by an anti-join with the keys already written. A small table holds the key range of every
-batch, so the join opens only the files of batches whose range overlaps: its cost follows the batch,
-not the table.
+batch (:class:`KeyRanges`), so the join opens only the files of batches whose range overlaps: its cost
+follows the batch, not the table.
 """
 
 from __future__ import annotations
@@ -29,6 +29,32 @@ RANGES = StructType([StructField("batch", LongType()), StructField("first", Long
 COMPACT_RANGES_EVERY = 50
 
 
+@dataclass
+class KeyRanges:
+    """The smallest and largest key that every batch brought, so that a lookup opens only the batches it concerns."""
+
+    spark: SparkSession
+    root: str
+
+    def __post_init__(self) -> None:
+        self.table = BatchTable(self.spark, self.root, RANGES)
+
+    def record(self, batch_id: int, lo: int | None, hi: int | None) -> None:
+        values = zip(RANGES.fieldNames(), (batch_id, lo, hi))
+        self.table.write(self.spark.range(1).select(*(F.lit(value).cast("long").alias(name) for name, value in values)), batch_id)
+        if (batch_id + 1) % COMPACT_RANGES_EVERY == 0:
+            self.table.compact(["batch"], batch_id)
+
+    def versions(self, batch_id: int, lo: int | None = None, hi: int | None = None) -> list[int]:
+        """Versions written before ``batch_id`` that may hold keys from ``lo`` to ``hi`` (None: no limit)."""
+        ranges = self.table.appended(batch_id).where(F.col("first").isNotNull())
+        if lo is not None:
+            ranges = ranges.where(F.col("last") >= lo)
+        if hi is not None:
+            ranges = ranges.where(F.col("first") <= hi)
+        return sorted(r["batch"] + 1 for r in ranges.select("batch").distinct().collect())
+
+
 @dataclass
 class Ingest:
     """Typed and quarantine tables under ``root`` for lines keyed by ``keys``."""
@@ -46,11 +72,10 @@ class Ingest:
         empty = self.parse(self.spark.createDataFrame([], SCHEMAS[self.source]))
         self.typed = BatchTable(self.spark, f"{self.root}/typed", _schema(self.accepted(empty)))
         self.quarantine = BatchTable(self.spark, f"{self.root}/quarantine", _schema(self.rejected(empty)))
-        self.ranges = BatchTable(self.spark, f"{self.root}/ranges", RANGES)
+        self.ranges = KeyRanges(self.spark, f"{self.root}/ranges")
 
     def written_keys(self, batch_id: int, lo: int, hi: int) -> DataFrame:
-        overlapping = self.ranges.appended(batch_id).where((F.col("first") <= hi) & (F.col("last") >= lo)).select("batch")
-        versions = sorted(r["batch"] + 1 for r in overlapping.distinct().collect())
+        versions = self.ranges.versions(batch_id, lo, hi)
 
         def keys_of(t: BatchTable) -> DataFrame:
             return t.of_versions(versions).where(F.col(self.range_col).between(lo, hi)).select(*self.keys)
@@ -69,9 +94,7 @@ class Ingest:
             try:
                 self.quarantine.write(self.rejected(parsed), batch_id)
                 self.typed.write(self.accepted(parsed), batch_id)
-                self.ranges.write(self.spark.createDataFrame([(batch_id, lo, hi)], RANGES), batch_id)
-                if (batch_id + 1) % COMPACT_RANGES_EVERY == 0:
-                    self.ranges.compact(["batch"], batch_id)
+                self.ranges.record(batch_id, lo, hi)
             finally:
                 parsed.unpersist()
         finally:
@@ -105,12 +128,23 @@ def reject_table(spark: SparkSession, root: str) -> BatchTable:
 
 
 def quarantine_writer(parsed: DataFrame, root: str) -> DataStreamWriter:
-    """Writes the rejects of a parsed record stream to the table at ``root``, each record once."""
+    """Writes the rejects of a parsed record stream to the table at ``root``, each record once.
+
+    A batch is compared only with earlier ones that hold rejects of its range of offsets.
+    """
     table = reject_table(parsed.sparkSession, root)
+    ranges = KeyRanges(parsed.sparkSession, f"{root}/_ranges")
 
     def write(rejects: DataFrame, batch_id: int) -> None:
         keys = ["topic_partition", "topic_offset"]
-        table.write(distinct_records(rejects).join(table.appended(batch_id).select(*keys), keys, "left_anti"), batch_id)
+        batch = distinct_records(rejects).persist()
+        try:
+            lo, hi = batch.agg(F.min("topic_offset"), F.max("topic_offset")).first()
+            earlier = table.of_versions([] if lo is None else ranges.versions(batch_id, lo, hi))
+            table.write(batch.join(earlier.select(*keys), keys, "left_anti"), batch_id)
+            ranges.record(batch_id, lo, hi)
+        finally:
+            batch.unpersist()
 
     return B.rejected(parsed).writeStream.foreachBatch(write)
 

@@ -9,8 +9,8 @@ windows for requests already counted. Each micro-batch therefore
 3. works out the open windows of its requests, and again those of stored requests with larger keys;
 4. adds what changed to the counts, up or down, and ranks the touched windows again.
 
-Records in key order touch no stored row; a late one costs the rows that overtook it. As any window can
-still change, none is moved to final tables.
+Records in key order touch no stored row; a late one costs the rows that overtook it, and only the batches that hold
+such rows are opened. As any window can still change, none is moved to final tables.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ from clickpulse.streaming.ingest import access_ingest
 from clickpulse.streaming.source import run_available
 
 KEY_BLOCK = 100_000
+COMPACT_MAXIMA_EVERY = 50
 MAXIMA = StructType([StructField("block", LongType()), StructField("max_ms", LongType())])
 
 
@@ -73,8 +74,9 @@ class LivePages:
         if low is None:
             return
         self.maxima.write(fresh.groupBy(floor_div("seq", KEY_BLOCK).alias("block")).agg(F.max("_ms").alias("max_ms")), batch_id)
-        earlier = typed.appended(batch_id).withColumn("_ms", epoch_ms("ts"))
-        changed = self._changed_requests(fresh, earlier, low, self._latest_before(low, earlier, batch_id)).persist()
+        if (batch_id + 1) % COMPACT_MAXIMA_EVERY == 0:
+            self.maxima.compact(["block"], batch_id, merge=lambda rows: rows.groupBy("block").agg(F.max("max_ms").alias("max_ms")))
+        changed = self._changed_requests(fresh, self._stored(batch_id, low), self._latest_before(low, batch_id)).persist()
         try:
             self.late.write(changed.where(F.col("_now") > P.WINDOWS), batch_id)
             gained = sliding_counts(changed, "url", P.SIZE_MS, P.SLIDE_MS, first_window="_now")
@@ -84,17 +86,23 @@ class LivePages:
         finally:
             changed.unpersist()
 
-    def _latest_before(self, low: int, earlier: DataFrame, batch_id: int) -> int | None:
+    def _stored(self, batch_id: int, low: int, before: int | None = None) -> DataFrame:
+        """Requests of earlier batches with keys from ``low`` on (and below ``before``), with their time in ``_ms``."""
+        versions = self.lines.ranges.versions(batch_id, low, None if before is None else before - 1)
+        rows = self.lines.typed.of_versions(versions).where(F.col("seq") >= low)
+        return (rows if before is None else rows.where(F.col("seq") < before)).withColumn("_ms", epoch_ms("ts"))
+
+    def _latest_before(self, low: int, batch_id: int) -> int | None:
         """The largest event time among stored rows with a key below ``low``."""
         block = low // KEY_BLOCK
         whole = self.maxima.appended(batch_id).where(F.col("block") < block).agg(F.max("max_ms")).first()[0]
-        part = earlier.where((F.col("seq") >= block * KEY_BLOCK) & (F.col("seq") < low)).agg(F.max("_ms")).first()[0]
+        part = self._stored(batch_id, block * KEY_BLOCK, low).agg(F.max("_ms")).first()[0]
         return max((ms for ms in (whole, part) if ms is not None), default=None)
 
-    def _changed_requests(self, fresh: DataFrame, earlier: DataFrame, low: int, before: int | None) -> DataFrame:
-        """New page requests, and stored ones that lose windows, with their first open window now (``_now``)
+    def _changed_requests(self, fresh: DataFrame, stored: DataFrame, before: int | None) -> DataFrame:
+        """New page requests, and ``stored`` ones that lose windows, with their first open window now (``_now``)
         and before this batch (``_then``; beyond the last window for new ones)."""
-        stored = earlier.where(F.col("seq") >= low).withColumn("_stored_ms", F.col("_ms"))
+        stored = stored.withColumn("_stored_ms", F.col("_ms"))
         rows = stored.unionByName(fresh.withColumn("_stored_ms", F.lit(None).cast("long")))
         ordered = prior_max(prior_max(rows, "_ms", "_prior"), "_stored_ms", "_was", raw=rows)
         if before is not None:

@@ -6,7 +6,7 @@ import os
 import pytest
 
 from clickpulse.operators import arrival
-from clickpulse.plans import behavior, catch_up, insights, traffic, visitor_store
+from clickpulse.plans import behavior, catch_up, insights, jobs, traffic, visitor_store
 from clickpulse.sources import store
 from clickpulse.sources.tables import ACCESS_LINES, SCHEMAS
 from clickpulse.streaming import hourly, ingest, items
@@ -214,3 +214,38 @@ def test_ingestion_opens_only_batches_with_the_same_keys(spark, scratch_dir, mon
     assert deliver(4, 2, 3, 4) == [1]
     assert sorted(r.seq for r in job.typed.appended().collect()) == [1, 2, 4, 11, 13, 22]
     assert sorted(r.seq for r in job.quarantine.appended().collect()) == [3, 12, 21]
+
+
+def plain_slot(user):
+    slot = 0
+    for c in str(user):
+        slot = (slot * 61 + ord(c)) % 2**29
+    return slot
+
+
+def test_bitmap_visitors_of_topic_records(spark, scratch_dir):
+    """Stored bitmaps gain the visitors of new records; hours that no record touches are not returned."""
+    stored = bytearray(4096)
+    stored[plain_slot(5) // 8] |= 1 << plain_slot(5) % 8
+    stored[100] |= 1
+    bitmaps = [(end_ms(1), 0, stored, at()), (end_ms(9), 0, stored, at())]
+    spark.createDataFrame(bitmaps, SCHEMAS["visitor_bitmaps"]).write.parquet(scratch_dir + "/visitor_bitmaps.parquet")
+    spark.createDataFrame([(end_ms(1), 2, at())], SCHEMAS["uv_counts"]).write.parquet(scratch_dir + "/uv_counts.parquet")
+    # Invented records: user 5 is known in hour 1, the others are new, and one is delivered twice.
+    views = [(0, 5), (0, 6), (0, 70000001), (1, 5), (1, 5), (1, -3)]
+    records = [(0, i, at(), "t", f"{user},1,1,pv,{int(at(hour).timestamp())}") for i, (hour, user) in enumerate(views)]
+    spark.createDataFrame(records + records[:1], SCHEMAS["action_records"]).write.parquet(scratch_dir + "/action_records.parquet")
+    got = jobs.bitmap_visitors_job(spark, scratch_dir, scratch_dir + "/store", scratch_dir + "/out")
+    assert {r["window_end"]: r["uv"] for r in got.collect()} == {end_ms(1): 4, end_ms(2): 2}
+
+
+def test_estimated_visitors_are_within_their_error(spark, actions):
+    n = 20_000
+    hours = spark.range(2 * n).selectExpr("id AS seq", f"id % {n} * 31 AS user_id", "1L AS item_id", "1 AS category_id", "'pv' AS behavior",
+                                          f"timestamp_seconds({int(at().timestamp())} + id % 2 * 3600) AS ts")
+    data = actions([(-1, None, 1, "pv", at())])
+    hours.write.mode("append").parquet(data + "/user_actions.parquet")
+    got = {r["window_end"]: r["uv"] for r in traffic.approx_unique_visitors(spark, data).collect()}
+    assert got.keys() == {end_ms(1), end_ms(2)}
+    # Four standard errors of 0.4 %.
+    assert all(abs(uv - n / 2) <= 4 * 0.004 * n / 2 for uv in got.values())

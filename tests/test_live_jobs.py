@@ -9,8 +9,9 @@ from clickpulse.operators.ranking import top_n
 from clickpulse.plans import access, hot_pages, jobs
 from clickpulse.sources.tables import KEYED_RECORDS, SCHEMAS
 from clickpulse.streaming import live_pages, live_traffic
+from clickpulse.streaming.batches import BatchTable
 from clickpulse.streaming.items import quarantined
-from clickpulse.streaming.source import stream_topic_folder
+from clickpulse.streaming.source import console, run_available, stream_topic_folder
 
 START = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 START_MS = int(START.timestamp() * 1000)
@@ -82,3 +83,34 @@ def test_live_traffic_writes_each_hour_once(spark, scratch_dir):
     assert hours() == {1: (3, 2)}
     assert hours(close=True) == {1: (3, 2), 6: (1, 1), 31: (1, 1)}
     assert quarantined(spark, scratch_dir + "/out").count() == 1
+
+
+def test_a_late_batch_opens_only_what_overtook_it(spark, scratch_dir, monkeypatch):
+    state, opened = live_pages.LivePages(spark, scratch_dir + "/state"), []
+    read = BatchTable.of_versions
+
+    def counted(table, versions):
+        if table.root == state.lines.typed.root:
+            opened.append(len(versions))
+        return read(table, versions)
+
+    monkeypatch.setattr(BatchTable, "of_versions", counted)
+    # Blocks of one key, so that no batch is opened for the largest time before it.
+    monkeypatch.setattr(live_pages, "KEY_BLOCK", 1)
+    most = []
+    for batch in range(6):
+        # The last of every ten keys comes late, after those of the next batch have begun.
+        keys = [*([10 * batch - 11] if batch > 1 else []), *range(10 * batch, 10 * batch + 9)]
+        state.process(spark.createDataFrame([request(k, k) for k in keys], KEYED_RECORDS), batch)
+        most.append(max(opened))
+        opened.clear()
+    assert most == [0, 0, 1, 1, 1, 1]
+    assert state.board.current_counts().where(f"window_end = {START_MS + 600_000}").first()["cnt"] == 58
+
+
+def test_records_can_be_watched_on_the_console(spark, scratch_dir):
+    deliver(spark, scratch_dir + "/topic", [request(1, 0), request(2, 1)])
+    writer = console(stream_topic_folder(spark, scratch_dir + "/topic"), label="data")
+    query = run_available(writer, scratch_dir + "/checkpoint")
+    assert query.lastProgress["sink"]["description"].startswith("org.apache.spark.sql.execution.streaming")
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 2

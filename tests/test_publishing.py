@@ -76,3 +76,21 @@ def test_each_window_is_sent_once_across_stops(spark, scratch_dir):
     }
     closed = board_messages.publish_hot_items_board(spark, scratch_dir, out, close=True).collect()
     assert len(closed) == len({r["key"] for r in closed}) == 24 and set(map(tuple, sent)) < set(map(tuple, closed))
+
+
+def test_a_lost_ingestion_is_completed_without_repeats(spark, data, monkeypatch):
+    out = data + "/ingested"
+    land(spark, data, [record(0, 6), record(1, 2)])
+
+    def lost(*args, **kwargs):
+        raise ConnectionError("lost before its offsets were committed")
+
+    with monkeypatch.context() as m:
+        m.setattr(behavior, "commit_offsets", lost)
+        with pytest.raises(ConnectionError):
+            behavior.resume_behavior_ingest(spark, data, out)
+    land(spark, data, [record(0, 7)])
+    assert [r["topic_offset"] for r in behavior.resume_behavior_ingest(spark, data, out).collect()] == [7]
+    typed, rejects = (spark.read.parquet(f"{out}/{t}").select("topic_partition", "topic_offset") for t in ("typed", "quarantine"))
+    assert sorted(map(tuple, typed.collect())) == [(0, 6), (0, 7), (1, 2)]
+    assert sorted(map(tuple, rejects.collect())) == [(0, 2), (0, 3), (0, 4), (1, 0), (1, 1)]

@@ -100,3 +100,11 @@ def test_final_windows_keep_one_state_row_per_item_and_pane(spark, scratch_dir):
     )
     query.awaitTermination()
     assert [p["numRowsTotal"] for p in query.lastProgress["stateOperators"]] == [0, 2]
+
+
+def test_a_quiet_hour_takes_kilobytes(spark, scratch_dir):
+    users = spark.range(1000).selectExpr("id * 7919 + 1000000000 AS user_id", "'pv' AS behavior", "timestamp_seconds(1772409600) AS ts")
+    kept = visitor_store.VisitorStore(spark, scratch_dir + "/store")
+    assert [r["uv"] for r in kept.apply(visitor_store.slot_views(users)).collect()] == [1000]
+    sizes = [os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(kept.bitmap_table.root) for f in files if f.endswith(".parquet")]
+    assert kept.bitmaps().count() > 900 and sum(sizes) < 50_000
