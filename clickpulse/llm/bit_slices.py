@@ -34,8 +34,7 @@ FOUND = "query_id long, vec_id long, wide string, score long"
 
 def _quantised(table, dim: int, scale: int) -> tuple[np.ndarray, np.ndarray]:
     ids = table["vec_id"].combine_chunks().to_numpy()
-    values = table["vector"].combine_chunks().flatten().to_numpy().reshape(-1, dim)
-    return ids, np.floor(values * scale).astype(np.int64)
+    return ids, np.floor(vector_blocks.as_matrix(table["vector"], dim) * scale).astype(np.int64)
 
 
 def slice_rows(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,7 +131,7 @@ def _search_block(ids, slices, low, query_ids, q, k):
 
 def _is_small(scale: int) -> Column:
     """Whether the products of a vector with any other such vector surely fit a long."""
-    size = F.array_max(F.transform("vector", lambda x: F.abs(x * scale))) + 1
+    size = F.array_max(F.transform("vector", lambda x: F.abs(x.cast("double") * scale))) + 1
     return F.col("dim") * size * size < SCORE_LIMIT
 
 
@@ -141,7 +140,7 @@ def _wide_products(queries: DataFrame, vectors: DataFrame, k: int, scale: int, b
 
     def pack(ids: str, rows: str):
         def packed(table):
-            x = table["vector"].combine_chunks().flatten().to_numpy()
+            x = vector_blocks.as_matrix(table["vector"], table["dim"][0].as_py())
             return {ids: table["vec_id"].combine_chunks().to_numpy().tobytes(), rows: x.tobytes()}
 
         return packed

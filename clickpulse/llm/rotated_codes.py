@@ -96,7 +96,7 @@ def nearest_by_cosine(
 
     def rows_of(table):
         ids = table["vec_id"].combine_chunks().to_numpy()
-        x = table["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        x = vector_blocks.as_matrix(table["vector"], table["dim"][0].as_py())
         with np.errstate(over="ignore", under="ignore"):
             norm = _norms(x)
         ok = (norm > 0) & np.isfinite(norm)
@@ -107,7 +107,9 @@ def nearest_by_cosine(
         if not len(ids):
             return None
         codes, scalar = sign_codes(x / norm[:, None], rotation(x.shape[1], seed))
-        return {"ids": ids.tobytes(), "rows": x.tobytes(), "codes": codes.tobytes(), "scalar": scalar.tobytes()}
+        # Vectors that came as floats travel as floats.
+        short = x.astype(np.float32) if table["vector"].type.value_type.bit_width == 32 else x
+        return {"ids": ids.tobytes(), "rows": short.tobytes(), "codes": codes.tobytes(), "scalar": scalar.tobytes()}
 
     def pack_queries(table):
         ids, x, _ = rows_of(table)
@@ -134,7 +136,8 @@ def nearest_by_cosine(
         for batch in batches:
             for b in batch.itertuples():
                 ids, scalar = np.frombuffer(b.ids, np.int64), np.frombuffer(b.scalar)
-                x = np.frombuffer(b.rows).reshape(len(ids), b.dim)
+                kind = np.float32 if len(b.rows) == 4 * len(ids) * b.dim else np.float64
+                x = np.frombuffer(b.rows, kind).astype(np.float64).reshape(len(ids), b.dim)
                 codes = np.frombuffer(b.codes, np.uint64).reshape(len(ids), -1)
                 norm, error, turn = _norms(x), error_bound(scalar, b.dim, width), rotation(b.dim, seed)
                 found = []

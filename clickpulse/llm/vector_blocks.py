@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,14 +20,15 @@ MOST_PARTITIONS = 20_000
 
 
 def usable_vectors(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """``(vec_id, vector array<double>, dim)`` of the rows whose vector can be compared.
+    """``(vec_id, vector, dim)`` of the rows whose vector can be compared; vectors of floats stay so, half as large as doubles.
 
     Null and empty vectors, and vectors with a null or non-finite component, are left out, as are
     null ids. If an id occurs more than once, its smallest vector (in array order) stands for it.
     """
     finite = F.forall(F.col("vector"), lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(math.inf)))
+    kind = "float" if df.schema[vector_col].dataType.simpleString() == "array<float>" else "double"
     return (
-        df.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"))
+        df.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast(f"array<{kind}>").alias("vector"))
         .where(F.col("vec_id").isNotNull() & (F.size("vector") > 0))
         .where(finite)
         .groupBy("vec_id")
@@ -35,6 +37,11 @@ def usable_vectors(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     )
 
 
+def as_matrix(vectors, dim: int) -> np.ndarray:
+    """The Arrow column ``vectors`` as rows of doubles."""
+    return vectors.combine_chunks().flatten().to_numpy().astype(np.float64).reshape(-1, dim)
+
+
 def pack_blocks(vectors: DataFrame, pack: Callable, schema: str, block: str, rows: int) -> tuple[DataFrame, int]:
     """One row ``(dim, <block>, packed columns)`` per block, and the number of blocks.
 
