@@ -39,3 +39,12 @@ def test_page_views_read_three_columns(spark, folder):
     text = plan(traffic.page_views(spark, folder))
     assert "EqualTo(behavior,pv)" in text
     assert "ReadSchema: struct<seq:bigint,behavior:string,ts:timestamp>" in text
+
+
+def test_window_counts_of_revisions_are_merged_not_broadcast(spark, folder):
+    """Spark measures pane counts before they are copied to their windows, so it must not choose the join by size."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        hot_pages.hot_pages_late_revisions(spark, folder).explain("extended")
+    logical = out.getvalue().split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert logical.count("strategy=merge") >= 2
