@@ -26,11 +26,14 @@ LEAST_BLOCKS = 64
 MOST_BLOCKS = 100_000
 
 
-def block_of(measured: DataFrame, seq: str, blocks: int | None) -> Column:
-    """The block of a ``seq``, for blocks cut from the range and number of the rows of ``measured``."""
+def block_of(measured: DataFrame, seq: str, blocks: int | None, rows: int = BLOCK_ROWS, least: int = LEAST_BLOCKS) -> Column:
+    """The block of a ``seq``, for blocks cut from the range and number of the rows of ``measured``.
+
+    Unless ``blocks`` says how many, there are at least ``least``, and more where that leaves over ``rows`` rows in one.
+    """
     ends, n = measured.agg(F.percentile_approx(seq, [0.001, 0.999], 10_000), F.count(F.lit(1))).first()
     low, high = ends or (0, 0)
-    blocks = blocks or min(MOST_BLOCKS, max(LEAST_BLOCKS, n // BLOCK_ROWS))
+    blocks = blocks or min(MOST_BLOCKS, max(least, n // rows))
     width = max(1, math.ceil((high - low + 1) / blocks))
     inside = F.greatest(F.lit(low), F.least(F.lit(high), F.col(seq)))
     # One block before and one after the measured range.

@@ -8,15 +8,16 @@ block holds, and no other item's count is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickpulse.functions.timewin import epoch_ms, floor_div, pane_index, window_ends, windows_per_pane
+from clickpulse.functions.timewin import epoch_ms, pane_index, window_ends, windows_per_pane
+from clickpulse.operators.arrival import block_of
 from clickpulse.operators.as_of import top_n_as_of
 from clickpulse.plans import hot_items as H
 from clickpulse.sources.tables import read_table, shared_dir
 
-# Arrival numbers of one block, and so the most views that one task replays.
+# Views of one block, which one task replays. Arrival numbers may have gaps, so blocks are cut by the number of views.
 BLOCK = 20_000
 WINDOWS = windows_per_pane(H.SIZE_MS, H.SLIDE_MS)
 CHANGES = "window_end long, seq long, row_num long, is_add boolean, item_id long, cnt long"
@@ -50,16 +51,19 @@ def replay(views: list[tuple[int, int, int]], counts: dict, boards: dict, n: int
                     yield end, seq, i + 1, True, new[1], -new[0]
 
 
+def arrival_block(views: DataFrame, block: int = BLOCK) -> Column:
+    """The number, from 0, of the block of about ``block`` views that a view arrived in."""
+    # The views before the measured range have block -1.
+    return block_of(views, "seq", None, rows=block, least=1) + 1
+
+
 def rank_changes(views: DataFrame, n: int = H.TOP_N, block: int = BLOCK) -> DataFrame:
     """``(window_end, seq, row_num, is_add, item_id, cnt)``: per view and window, the ranks that the view changes.
 
     ``views`` has unique ``seq``, the order of arrival. A changed rank gives its old entry with ``is_add`` false, if it
     had one, and the new one with ``is_add`` true.
     """
-    first = views.agg(F.min("seq")).first()[0] or 0
-    placed = views.select(
-        floor_div(F.col("seq") - F.lit(first), block).alias("block"), "seq", pane_index(epoch_ms("ts"), H.SLIDE_MS).alias("pane"), "item_id"
-    )
+    placed = views.select(arrival_block(views, block).alias("block"), "seq", pane_index(epoch_ms("ts"), H.SLIDE_MS).alias("pane"), "item_id")
     panes = placed.groupBy("block", "pane", "item_id").agg(F.count(F.lit(1)).alias("_n"))
     in_windows = panes.select("block", "item_id", "_n", F.explode(window_ends(F.col("pane"), F.lit(1), WINDOWS, H.SLIDE_MS)).alias("window_end"))
     own = Window.partitionBy("window_end", "item_id").orderBy("block")

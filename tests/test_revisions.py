@@ -85,3 +85,9 @@ def test_nothing_to_rank(spark):
     assert hot_pages.late_revisions(empty).count() == 0
     views = spark.createDataFrame([], "seq long, ts timestamp, item_id long")
     assert rank_changes.rank_changes(views).count() == 0
+
+
+def test_blocks_hold_as_many_views_however_wide_the_gaps(spark):
+    views = spark.range(200).selectExpr("id * 100000 AS seq")
+    sizes = [r["count"] for r in views.groupBy(rank_changes.arrival_block(views, 50).alias("block")).count().collect()]
+    assert sum(sizes) == 200 and len(sizes) <= 6
