@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.functions.parsing import access_fields
+from clickpulse.functions.parsing import access_fields, with_fields
 from clickpulse.operators.dedupe import distinct_seq
 from clickpulse.sources.tables import read_table, run_dir, shared_dir
 
@@ -15,9 +15,7 @@ QUARANTINE_COLUMNS = ["seq", "server", "value", "reason"]
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Distinct lines (by seq) with their parsed fields and reject reason."""
-    return distinct_seq(lines).select("seq", "server", "value", access_fields("value").alias("p")).select(
-        "seq", "server", "value", "p.*"
-    )
+    return with_fields(distinct_seq(lines).select("seq", "server", "value"), access_fields("value"))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.functions.parsing import behavior_fields
+from clickpulse.functions.parsing import behavior_fields, with_fields
 from clickpulse.functions.predicates import VIEW_BEHAVIOR, is_view
 from clickpulse.operators.dedupe import distinct_records, distinct_seq
 from clickpulse.sources import store
@@ -18,9 +18,7 @@ DEFAULT_GROUP = "hot-items-board"
 
 def parse_deliveries(records: DataFrame) -> DataFrame:
     """Topic records with their parsed fields and reject reason (null when accepted), copies left in."""
-    return records.select(
-        "topic_partition", "topic_offset", "value", behavior_fields("value").alias("p")
-    ).select("topic_partition", "topic_offset", "value", "p.*")
+    return with_fields(records.select("topic_partition", "topic_offset", "value"), behavior_fields("value"))
 
 
 def parse_records(records: DataFrame) -> DataFrame:

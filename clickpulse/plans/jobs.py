@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.functions.parsing import access_fields, behavior_fields
+from clickpulse.functions.parsing import access_fields, behavior_fields, with_fields
 from clickpulse.functions.predicates import VIEW_BEHAVIOR
 from clickpulse.operators import visitors
 from clickpulse.operators.dedupe import distinct_records, distinct_seq
@@ -85,7 +85,7 @@ def bitmap_visitors_job(
 
 def parse_behavior_lines(lines: DataFrame) -> DataFrame:
     """``value`` lines with their parsed behaviour fields and reject reason."""
-    return lines.select("value", behavior_fields("value").alias("p")).select("value", "p.*")
+    return with_fields(lines.select("value"), behavior_fields("value"))
 
 
 def hot_items_from_files(
@@ -123,7 +123,7 @@ def hot_pages_from_files(
     """
     out = out_dir or run_dir(spark, "hot_pages_files")
     lines = read_ordered_lines(spark, paths, out="seq")
-    parsed = lines.select("seq", "value", access_fields("value").alias("p")).select("seq", "value", "p.*")
+    parsed = with_fields(lines.select("seq", "value"), access_fields("value"))
     parsed.where(F.col("reason").isNotNull()).select("seq", "value", "reason").write.mode("overwrite").parquet(
         f"{out}/quarantine"
     )

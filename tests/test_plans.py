@@ -7,7 +7,8 @@ import os
 
 import pytest
 
-from clickpulse.plans import hot_items, hot_pages, traffic
+from clickpulse.plans import behavior, hot_items, hot_pages, traffic
+from clickpulse.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -48,3 +49,11 @@ def test_window_counts_of_revisions_are_merged_not_broadcast(spark, folder):
         hot_pages.hot_pages_late_revisions(spark, folder).explain("extended")
     logical = out.getvalue().split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
     assert logical.count("strategy=merge") >= 2
+
+
+def test_a_line_is_split_once_for_all_fields_and_filters(spark, folder):
+    typed = behavior.behavior_views(behavior.accepted(behavior.parse_deliveries(read_table(spark, folder, "action_records"))))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        typed.explain("extended")
+    assert out.getvalue().split("== Physical Plan ==")[1].count("split(") == 1
