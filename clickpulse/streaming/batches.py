@@ -69,6 +69,12 @@ class BatchTable:
         store.remove_versions(self.spark, self.root, replaced)
         own.difference_update(replaced)
 
+    def remove(self, versions: list[int]) -> None:
+        """Remove those of ``versions`` that this run wrote; callers know that nothing reads them any more."""
+        own = self._own.get(self.root, set())
+        store.remove_versions(self.spark, self.root, sorted(own & set(versions)))
+        own.difference_update(versions)
+
     def _unneeded(self) -> dict[str, list[int]]:
         bases = store.complete_versions(self.spark, self.base_root)
         if len(bases) < KEPT_BASES:

@@ -1,15 +1,12 @@
 """Hourly page views and visitors over the typed behaviour table read as a stream.
 
-Each job is a Structured Streaming aggregation in append mode: Spark keeps one partial count
-(or bitmap) per open hour in its state store and emits an hour once, when the watermark passes
-its end, to a Parquet sink with exactly-once commits. The watermark trails the largest event time
-by a little more than 25 hours, so views up to that much older than the newest view still count.
-
-An emitted hour is never revised. A job that will go on leaves the hours the watermark has not
-passed open, and a later run on the same folder finishes them. Only when the input has ended for
-good are they closed, by :func:`close_open_windows`, which computes them with the batch query from
-the input rows recent enough to fall in them. Its filter on ``ts`` comes before the removal of
-copies, so the scan reads only that tail of the table.
+Each job stores views until no view that still counts can fall in their hour, and then counts that hour once with the
+query of the batch job (:class:`~clickpulse.streaming.settled.SettledWindows`). Views up to 25 hours older than the
+newest row still count.
+
+An emitted hour is never revised. A job that will go on leaves the hours that may still change open, and a later run
+on the same folder finishes them. Only when the input has ended for good are they closed, by
+:func:`close_open_windows`, from the stored views recent enough to fall in them.
 """
 
 from __future__ import annotations
@@ -18,22 +15,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from clickpulse.functions.predicates import VIEW_BEHAVIOR, is_view
-from clickpulse.functions.slots import slot_bit, slot_bucket
 from clickpulse.functions.timewin import HOUR_MS
 from clickpulse.operators import visitors as V
 from clickpulse.operators.dedupe import distinct_seq
 from clickpulse.plans.traffic import traffic_table
 from clickpulse.sources.store import path_exists
-from clickpulse.sources.tables import read_table, run_dir
+from clickpulse.sources.tables import USER_ACTIONS, run_dir
+from clickpulse.streaming.batches import BatchTable
+from clickpulse.streaming.settled import LATENESS_MS, SettledWindows
 from clickpulse.streaming.source import run_available, stream_table
 
-# Views up to 25 hours older than the largest event time seen so far still count. A row exactly at
-# the watermark is already late, so the delay is a second longer.
-LATENESS = "25 hours 1 second"
-LATENESS_MS = 25 * 3_600_000 + 1000
+# What tells copies of a view from other views in the typed table.
+SEQ = [USER_ACTIONS["seq"]]
 HOUR = "1 hour"
+LATENESS = f"{LATENESS_MS} milliseconds"
 
 
 def stream_views(actions: DataFrame, behavior: str = VIEW_BEHAVIOR, lateness: str = LATENESS) -> DataFrame:
@@ -49,74 +47,6 @@ def stream_views(actions: DataFrame, behavior: str = VIEW_BEHAVIOR, lateness: st
     )
 
 
-def _window_end(col: str = "window") -> F.Column:
-    return F.unix_millis(F.col(col + ".end")).alias("window_end")
-
-
-def hourly_page_views(views: DataFrame) -> DataFrame:
-    """``(window_end, pv)`` of a view stream."""
-    return views.groupBy(F.window("ts", HOUR)).agg(F.count(F.lit(1)).alias("pv")).select(_window_end(), "pv")
-
-
-def hourly_unique_visitors(views: DataFrame) -> DataFrame:
-    """``(window_end, uv)``: distinct users per hour as two chained aggregations.
-
-    The first keeps one row per (hour, user) in state, so a user seen in several batches of an
-    hour counts once; the second counts them when the hour closes.
-    """
-    users = views.where(F.col("user_id").isNotNull()).groupBy(F.window("ts", HOUR), "user_id").count()
-    return (
-        users.groupBy(F.window(F.window_time("window"), HOUR))
-        .agg(F.count(F.lit(1)).alias("uv"))
-        .select(_window_end(), "uv")
-    )
-
-
-def hourly_bitmap_visitors(views: DataFrame) -> DataFrame:
-    """``(window_end, uv)``: occupied visitor-bitmap slots per hour.
-
-    State is one 4096-byte bitmap per (hour, bucket), ORed as batches arrive, so it is bounded by
-    the bitmap size however many visitors an hour has; a slot set in two batches counts once.
-    """
-    slots = V.with_slot(views.where(F.col("user_id").isNotNull()))
-    buckets = slots.groupBy(F.window("ts", HOUR), slot_bucket("slot").alias("bucket")).agg(
-        F.bitmap_construct_agg(slot_bit("slot")).alias("bitmap")
-    )
-    return (
-        buckets.groupBy(F.window(F.window_time("window"), HOUR))
-        .agg(F.sum(F.bitmap_count("bitmap")).cast("long").alias("uv"))
-        .select(_window_end(), "uv")
-    )
-
-
-def hourly_traffic_stream(views: DataFrame) -> DataFrame:
-    """``(window_end, pv, uv, uv_bitmap)`` per hour from one view stream.
-
-    Three chained aggregations: per (hour, user) the views; per (hour, bitmap bucket) the views,
-    the users and a bitmap of their slots; per hour the sums. Views without a user form their own
-    (hour, null) group, counted as views only. State is one row per (hour, user) and one bitmap
-    per (hour, bucket).
-    """
-    users = views.groupBy(F.window("ts", HOUR), "user_id").agg(F.count(F.lit(1)).alias("pv"))
-    slotted = V.with_slot(users)
-    buckets = slotted.groupBy(
-        F.window(F.window_time("window"), HOUR), slot_bucket("slot").alias("bucket")
-    ).agg(
-        F.sum("pv").alias("pv"),
-        F.count("user_id").alias("uv"),
-        F.bitmap_construct_agg(slot_bit("slot")).alias("bitmap"),
-    )
-    return (
-        buckets.groupBy(F.window(F.window_time("window"), HOUR))
-        .agg(
-            F.sum("pv").cast("long").alias("pv"),
-            F.sum("uv").cast("long").alias("uv"),
-            F.coalesce(F.sum(F.when(F.col("bucket").isNotNull(), F.bitmap_count("bitmap"))), F.lit(0)).cast("long").alias("uv_bitmap"),
-        )
-        .select(_window_end(), "pv", "uv", "uv_bitmap")
-    )
-
-
 def input_ends(close: bool | None, out_dir: str | None) -> bool:
     """Whether a run closes all windows: as told, or else if it has no folder that a later run could resume."""
     return out_dir is None if close is None else close
@@ -155,25 +85,42 @@ def close_open_windows(
     return with_closed(emitted, out)
 
 
+def run_settled(
+    job: SettledWindows, rows: DataFrame, emitted: Callable[[], DataFrame], out: str, name: str, close: bool
+) -> DataFrame:
+    """Run ``job`` on the stream ``rows`` until it has caught up; returns what was ``emitted`` so far.
+
+    With ``close``, the input has ended, and the windows still open are closed for good.
+    """
+    run_available(job.writer(rows), f"{out}/checkpoint", name)
+    if not close:
+        return with_closed(emitted(), f"{out}/closed")
+    return close_open_windows(emitted(), job.rows(), job.settle, job.size_ms, f"{out}/closed")
+
+
+def settled_hours(
+    spark: SparkSession, out: str, key: list[StructField], settle: Callable[[DataFrame], DataFrame]
+) -> tuple[SettledWindows, BatchTable]:
+    """Hours over views known by the fields ``key``, and the table ``out/emitted`` to which they are appended."""
+    schema = StructType([*key, USER_ACTIONS["user_id"], USER_ACTIONS["ts"]])
+    no_views = spark.range(0).select(F.lit(None).cast(schema).alias("view")).select("view.*")
+    emitted = BatchTable(spark, f"{out}/emitted", settle(no_views).schema)
+    return SettledWindows(spark, f"{out}/views", schema, is_view("behavior"), settle, emitted.write, HOUR_MS, HOUR_MS), emitted
+
+
 def _hourly_job(
     spark: SparkSession,
     data_dir: str,
     job: str,
-    streamed: Callable[[DataFrame], DataFrame],
     batch: Callable[[DataFrame], DataFrame],
     out_dir: str | None,
     files_per_batch: int | None,
     close: bool | None,
 ) -> DataFrame:
     out = out_dir or run_dir(spark, job)
-    result = streamed(stream_views(stream_table(spark, data_dir, "user_actions", files_per_batch)))
-    writer = result.writeStream.outputMode("append").format("parquet").option("path", f"{out}/emitted")
-    run_available(writer, f"{out}/checkpoint", job)
-    emitted = spark.read.parquet(f"{out}/emitted")
-    if not input_ends(close, out_dir):
-        return with_closed(emitted, f"{out}/closed")
-    views = read_table(spark, data_dir, "user_actions").where(is_view("behavior"))
-    return close_open_windows(emitted, views, lambda tail: batch(distinct_seq(tail)), HOUR_MS, f"{out}/closed")
+    hours, emitted = settled_hours(spark, out, SEQ, lambda views: batch(distinct_seq(views)))
+    actions = stream_table(spark, data_dir, "user_actions", files_per_batch).select("seq", "user_id", "behavior", "ts")
+    return run_settled(hours, actions, emitted.appended, out, job, input_ends(close, out_dir))
 
 
 def stream_page_views(
@@ -181,7 +128,7 @@ def stream_page_views(
 ) -> DataFrame:
     """Hourly page views, each hour appended once when final."""
     return _hourly_job(
-        spark, data_dir, "stream_page_views", hourly_page_views, V.page_views, out_dir, files_per_batch, close
+        spark, data_dir, "stream_page_views", V.page_views, out_dir, files_per_batch, close
     )
 
 
@@ -193,7 +140,6 @@ def stream_unique_visitors(
         spark,
         data_dir,
         "stream_unique_visitors",
-        hourly_unique_visitors,
         V.unique_visitors,
         out_dir,
         files_per_batch,
@@ -209,7 +155,6 @@ def stream_uv_bitmap(
         spark,
         data_dir,
         "stream_uv_bitmap",
-        hourly_bitmap_visitors,
         V.bitmap_visitors,
         out_dir,
         files_per_batch,
@@ -225,7 +170,6 @@ def stream_hourly_traffic(
         spark,
         data_dir,
         "stream_hourly_traffic",
-        hourly_traffic_stream,
         traffic_table,
         out_dir,
         files_per_batch,

@@ -5,12 +5,13 @@ time by 25 hours. No view is copied into the 12 windows that hold it. It is coun
 first, and only pane counts are added to windows.
 
 * :func:`stream_item_window_counts` counts the views of every batch and adds them to a stored count table.
-* :func:`stream_hot_items` chains two aggregations in append mode: one keeps a state row per item and pane for as
-  long as late views may come, the other adds up final panes. A window's counts arrive together in the batch where
-  the watermark passes its end, so ranking each batch gives every window's final top five once. Windows still open
-  when the input ends are closed with the batch board.
+* :func:`stream_hot_items` stores views until their windows are final and then ranks those with the batch board
+  (:class:`~clickpulse.streaming.settled.SettledWindows`), so that every window's top five are written once. Windows
+  still open when the input ends are closed the same way.
 * :func:`hot_items_stream` is the live job from the raw topic: it parses records, quarantines
   rejects and feeds the same board.
+* :func:`final_item_counts` gives the counts of final windows as a stream, for sinks of your own. It keeps a state row
+  per item and pane for as long as late views may come.
 * :func:`hot_items_changelog` re-ranks touched windows after each batch and writes the rank rows
   that changed as retractions and additions.
 """
@@ -22,22 +23,26 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from clickpulse.functions.predicates import VIEW_BEHAVIOR, is_view
-from clickpulse.operators.dedupe import distinct_records
-from clickpulse.operators.ranking import top_n
+from clickpulse.operators.dedupe import distinct_records, distinct_seq
 from clickpulse.plans import behavior as B
 from clickpulse.plans import hot_items as H
-from clickpulse.sources.tables import read_table, run_dir
+from clickpulse.sources.tables import ACTION_RECORDS, USER_ACTIONS, run_dir
+from clickpulse.streaming.batches import BatchTable
 from clickpulse.streaming.boards import Board
-from clickpulse.streaming.hourly import LATENESS, LATENESS_MS, close_open_windows, input_ends, stream_views, with_closed
+from clickpulse.streaming.hourly import LATENESS, SEQ, input_ends, run_settled, stream_views
 from clickpulse.streaming.ingest import quarantine_writer, reject_table
+from clickpulse.streaming.settled import LATENESS_MS, SettledWindows
 from clickpulse.streaming.source import run_available, stream_table
 
 SIZE = "1 hour"
 SLIDE = "5 minutes"
 
+# What tells copies of a view from other views in the topic.
+RECORD_KEY = [ACTION_RECORDS["topic_partition"], ACTION_RECORDS["topic_offset"]]
+
 
 def final_item_counts(views: DataFrame, keep_window: bool = False) -> DataFrame:
     """``(window_end, item_id, cnt)`` of a stream of views with an item, once a window is final.
@@ -82,35 +87,13 @@ def stream_item_window_counts(
     return board.current_counts()
 
 
-def _final_ranking_writer(views: DataFrame, ranking, n: int):
-    """Append-mode window counts of ``views``, each batch's (final) windows ranked into ``ranking``."""
-
-    def rank_final(df: DataFrame, batch_id: int) -> None:
-        ranking.write(top_n(df, "item_id", n), batch_id)
-
-    return final_item_counts(views).writeStream.outputMode("append").foreachBatch(rank_final)
-
-
-def _final_board_job(
-    spark: SparkSession,
-    views: DataFrame,
-    out: str,
-    closing_rows: DataFrame,
-    closing_views: Callable[[DataFrame], DataFrame],
-    n: int,
-    name: str,
-    close: bool,
-) -> DataFrame:
-    """Append each window's top ``n`` once when final; at the end of the input, close the open windows.
-
-    ``closing_views`` makes the counted views from the tail of ``closing_rows``.
-    """
-    ranking = _item_board(spark, f"{out}/board", n).ranking
-    run_available(_final_ranking_writer(views, ranking, n), f"{out}/checkpoint", name)
-    emitted = ranking.appended()
-    if not close:
-        return with_closed(emitted, f"{out}/closed")
-    return close_open_windows(emitted, closing_rows, lambda tail: H.board(closing_views(tail), n), H.SIZE_MS, f"{out}/closed")
+def settled_boards(
+    spark: SparkSession, out: str, key: list[StructField], settle: Callable[[DataFrame], DataFrame], emit: Callable[[DataFrame, int], None]
+) -> SettledWindows:
+    """Sliding hours over views with an item, known by ``key``."""
+    schema = StructType([*key, USER_ACTIONS["item_id"], USER_ACTIONS["ts"]])
+    counted = is_view("behavior") & F.col("item_id").isNotNull()
+    return SettledWindows(spark, f"{out}/views", schema, counted, settle, emit, H.SIZE_MS, H.SLIDE_MS)
 
 
 def stream_hot_items(
@@ -127,9 +110,10 @@ def stream_hot_items(
     is so unless ``out_dir`` names a folder that a later run can resume.
     """
     out = out_dir or run_dir(spark, "stream_hot_items")
-    views = stream_views(stream_table(spark, data_dir, "user_actions", files_per_batch))
-    rows = read_table(spark, data_dir, "user_actions")
-    return _final_board_job(spark, views, out, rows, H.counted_views, n, "stream_hot_items", input_ends(close, out_dir))
+    ranking = _item_board(spark, f"{out}/board", n).ranking
+    job = settled_boards(spark, out, SEQ, lambda views: H.board(distinct_seq(views), n), ranking.write)
+    actions = stream_table(spark, data_dir, "user_actions", files_per_batch).select("seq", "item_id", "behavior", "ts")
+    return run_settled(job, actions, ranking.appended, out, "stream_hot_items", input_ends(close, out_dir))
 
 
 def stream_record_views(parsed: DataFrame, behavior: str = VIEW_BEHAVIOR, lateness: str = LATENESS) -> DataFrame:
@@ -146,6 +130,12 @@ def stream_record_views(parsed: DataFrame, behavior: str = VIEW_BEHAVIOR, latene
     )
 
 
+def _record_boards(spark: SparkSession, out: str, n: int) -> tuple[SettledWindows, BatchTable]:
+    """The live board under ``out`` for parsed topic records, and the table of its rankings."""
+    ranking = _item_board(spark, f"{out}/board", n).ranking
+    return settled_boards(spark, out, RECORD_KEY, lambda views: H.board(distinct_records(views), n), ranking.write), ranking
+
+
 def start_hot_items_board(records: DataFrame, out: str, n: int = H.TOP_N) -> list:
     """Start the live board on a stream of topic records (a table stream or
     :func:`clickpulse.streaming.source.stream_topic`); returns the board and quarantine queries.
@@ -154,13 +144,13 @@ def start_hot_items_board(records: DataFrame, out: str, n: int = H.TOP_N) -> lis
     its end; rejected records go to ``out/quarantine``.
     """
     parsed = B.parse_deliveries(records)
-    ranking = _item_board(records.sparkSession, f"{out}/board", n).ranking
+    job, _ = _record_boards(records.sparkSession, out, n)
     quarantine = (
         quarantine_writer(parsed, f"{out}/quarantine")
         .option("checkpointLocation", f"{out}/checkpoint-quarantine").queryName("hot_items_quarantine").start()
     )
     board = (
-        _final_ranking_writer(stream_record_views(parsed), ranking, n)
+        job.writer(B.accepted(parsed))
         .option("checkpointLocation", f"{out}/checkpoint").queryName("hot_items_board").start()
     )
     return [board, quarantine]
@@ -179,11 +169,8 @@ def hot_items_stream(
     out = out_dir or run_dir(spark, "hot_items_stream")
     parsed = B.parse_deliveries(stream_table(spark, data_dir, "action_records", files_per_batch))
     run_available(quarantine_writer(parsed, f"{out}/quarantine"), f"{out}/checkpoint-quarantine", "hot_items_stream_quarantine")
-    # Copies are removed from the tail only, so no earlier record is shuffled again.
-    closing = B.behavior_views(B.accepted(B.parse_deliveries(read_table(spark, data_dir, "action_records"))))
-    return _final_board_job(
-        spark, stream_record_views(parsed), out, closing, distinct_records, n, "hot_items_stream", input_ends(close, out_dir)
-    )
+    job, ranking = _record_boards(spark, out, n)
+    return run_settled(job, B.accepted(parsed), ranking.appended, out, "hot_items_stream", input_ends(close, out_dir))
 
 
 def hot_items_changelog(
