@@ -22,6 +22,9 @@ INTEGER_FIELD = r"^[ \t\r\n]*([+-]?[0-9]+)[ \t\r\n]*\z"
 MIN_EVENT_SECONDS = 946_684_800
 MAX_EVENT_SECONDS = 4_102_444_800
 
+# Lines that are accepted for sure, and far cheaper to match than to parse. Others may be accepted too.
+PLAIN_BEHAVIOR_LINE = r"^[0-9]{1,18},[0-9]{1,18},[0-9]{1,9},[^,]*,[1-3][0-9]{9}(,|\z)"
+
 # Access-log time: day/month/year:hour:minute:second, 1-2 digit parts, 2 or 4 digit year.
 LOG_TIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2}):([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 

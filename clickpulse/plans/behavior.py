@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.functions.parsing import behavior_fields, with_fields
+from clickpulse.functions.parsing import PLAIN_BEHAVIOR_LINE, behavior_fields, with_fields
 from clickpulse.functions.predicates import VIEW_BEHAVIOR, is_view
 from clickpulse.operators.dedupe import distinct_records, distinct_seq
 from clickpulse.sources import store
@@ -21,6 +21,11 @@ def parse_deliveries(records: DataFrame) -> DataFrame:
     return with_fields(records.select("topic_partition", "topic_offset", "value"), behavior_fields("value"))
 
 
+def parse_suspects(records: DataFrame) -> DataFrame:
+    """:func:`parse_deliveries` of the records that may be rejects; all others are accepted at a glance and left out."""
+    return parse_deliveries(records.where(~F.coalesce(F.col("value").rlike(PLAIN_BEHAVIOR_LINE), F.lit(False))))
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """Distinct topic records with their parsed fields and reject reason."""
     return parse_deliveries(distinct_records(records))

@@ -143,14 +143,13 @@ def start_hot_items_board(records: DataFrame, out: str, n: int = H.TOP_N) -> lis
     Each window's ranking is appended to the board table under ``out`` once the watermark passes
     its end; rejected records go to ``out/quarantine``.
     """
-    parsed = B.parse_deliveries(records)
     job, _ = _record_boards(records.sparkSession, out, n)
     quarantine = (
-        quarantine_writer(parsed, f"{out}/quarantine")
+        quarantine_writer(B.parse_suspects(records), f"{out}/quarantine")
         .option("checkpointLocation", f"{out}/checkpoint-quarantine").queryName("hot_items_quarantine").start()
     )
     board = (
-        job.writer(B.accepted(parsed))
+        job.writer(B.accepted(B.parse_deliveries(records)))
         .option("checkpointLocation", f"{out}/checkpoint").queryName("hot_items_board").start()
     )
     return [board, quarantine]
@@ -167,10 +166,10 @@ def hot_items_stream(
     """Live board from the landed behaviour topic, run until caught up; windows still open when
     the input ends are closed with the batch board."""
     out = out_dir or run_dir(spark, "hot_items_stream")
-    parsed = B.parse_deliveries(stream_table(spark, data_dir, "action_records", files_per_batch))
-    run_available(quarantine_writer(parsed, f"{out}/quarantine"), f"{out}/checkpoint-quarantine", "hot_items_stream_quarantine")
+    records = stream_table(spark, data_dir, "action_records", files_per_batch)
+    run_available(quarantine_writer(B.parse_suspects(records), f"{out}/quarantine"), f"{out}/checkpoint-quarantine", "hot_items_stream_quarantine")
     job, ranking = _record_boards(spark, out, n)
-    return run_settled(job, B.accepted(parsed), ranking.appended, out, "hot_items_stream", input_ends(close, out_dir))
+    return run_settled(job, B.accepted(B.parse_deliveries(records)), ranking.appended, out, "hot_items_stream", input_ends(close, out_dir))
 
 
 def hot_items_changelog(

@@ -1,7 +1,7 @@
 """Page views and exact visitors per hour, live from the behaviour topic.
 
-The job parses topic records, sets rejects aside, and appends each hour to a table once, when the watermark
-has passed its end. Stopping it, or catching up with the topic, closes no hour: the next run on the same
+The job parses topic records, sets rejects aside, and appends each hour to a table once, when no view that
+still counts can fall in it. Stopping it, or catching up with the topic, closes no hour: the next run on the same
 folder goes on where this one stopped. Only a declared end of the input closes the remaining hours.
 """
 
@@ -9,16 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from clickpulse.functions.timewin import HOUR_MS
 from clickpulse.operators.dedupe import distinct_records
 from clickpulse.operators.visitors import with_hour
 from clickpulse.plans import behavior as B
-from clickpulse.sources.tables import read_table, run_dir
-from clickpulse.streaming.hourly import HOUR, close_open_windows, input_ends, with_closed
+from clickpulse.sources.tables import run_dir
+from clickpulse.streaming.batches import BatchTable
+from clickpulse.streaming.hourly import input_ends, run_settled, settled_hours
 from clickpulse.streaming.ingest import quarantine_writer
-from clickpulse.streaming.items import stream_record_views
+from clickpulse.streaming.items import RECORD_KEY
+from clickpulse.streaming.settled import SettledWindows
 from clickpulse.streaming.source import run_available, stream_table
 
 
@@ -28,28 +29,17 @@ def views_and_visitors(views: DataFrame) -> DataFrame:
     return users.groupBy("window_end").agg(F.sum("pv").cast("long").alias("pv"), F.count("user_id").alias("uv"))
 
 
-def live_views_and_visitors(views: DataFrame) -> DataFrame:
-    """The same of a stream of views; its state has one row per open hour and visitor."""
-    users = views.groupBy(F.window("ts", HOUR), "user_id").agg(F.count(F.lit(1)).alias("pv"))
-    return (
-        users.groupBy(F.window(F.window_time("window"), HOUR))
-        .agg(F.sum("pv").cast("long").alias("pv"), F.count("user_id").alias("uv"))
-        .select(F.unix_millis(F.col("window.end")).alias("window_end"), "pv", "uv")
-    )
-
-
-def _traffic_writer(parsed: DataFrame, out: str) -> DataStreamWriter:
-    traffic = live_views_and_visitors(stream_record_views(parsed))
-    return traffic.writeStream.outputMode("append").format("parquet").option("path", f"{out}/emitted")
+def _hours(spark: SparkSession, out: str) -> tuple[SettledWindows, BatchTable]:
+    return settled_hours(spark, out, RECORD_KEY, lambda views: views_and_visitors(distinct_records(views)))
 
 
 def start_hourly_traffic(records: DataFrame, out: str) -> list[StreamingQuery]:
     """Start the job on a stream of topic records; returns its traffic and quarantine queries.
 
-    Hours are appended to ``out/emitted``, rejected records to ``out/quarantine``.
+    Hours are appended to the table ``out/emitted``, rejected records to ``out/quarantine``.
     """
-    parsed = B.parse_deliveries(records)
-    writers = {"checkpoint": _traffic_writer(parsed, out), "checkpoint-quarantine": quarantine_writer(parsed, f"{out}/quarantine")}
+    hours, _ = _hours(records.sparkSession, out)
+    writers = {"checkpoint": hours.writer(B.accepted(B.parse_deliveries(records))), "checkpoint-quarantine": quarantine_writer(B.parse_suspects(records), f"{out}/quarantine")}
     return [writer.option("checkpointLocation", f"{out}/{folder}").start() for folder, writer in writers.items()]
 
 
@@ -62,11 +52,7 @@ def live_hourly_traffic(
     unless ``out_dir`` names a folder that a later run can resume.
     """
     out = out_dir or run_dir(spark, "live_hourly_traffic")
-    parsed = B.parse_deliveries(stream_table(spark, data_dir, "action_records", files_per_batch))
-    run_available(quarantine_writer(parsed, f"{out}/quarantine"), f"{out}/checkpoint-quarantine", "live_traffic_quarantine")
-    run_available(_traffic_writer(parsed, out), f"{out}/checkpoint", "live_traffic")
-    emitted = spark.read.parquet(f"{out}/emitted")
-    if not input_ends(close, out_dir):
-        return with_closed(emitted, f"{out}/closed")
-    views = B.behavior_views(B.accepted(B.parse_deliveries(read_table(spark, data_dir, "action_records"))))
-    return close_open_windows(emitted, views, lambda tail: views_and_visitors(distinct_records(tail)), HOUR_MS, f"{out}/closed")
+    records = stream_table(spark, data_dir, "action_records", files_per_batch)
+    run_available(quarantine_writer(B.parse_suspects(records), f"{out}/quarantine"), f"{out}/checkpoint-quarantine", "live_traffic_quarantine")
+    hours, emitted = _hours(spark, out)
+    return run_settled(hours, B.accepted(B.parse_deliveries(records)), emitted.appended, out, "live_traffic", input_ends(close, out_dir))

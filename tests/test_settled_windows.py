@@ -3,9 +3,9 @@
 import datetime as dt
 
 from clickpulse.operators.dedupe import distinct_seq
-from clickpulse.plans import hot_items
+from clickpulse.plans import behavior, hot_items
 from clickpulse.sources.tables import SCHEMAS
-from clickpulse.streaming import items
+from clickpulse.streaming import items, live_traffic
 from clickpulse.streaming.hourly import SEQ
 from clickpulse.streaming.source import stream_table
 
@@ -62,3 +62,20 @@ def test_views_are_kept_until_their_windows_are_settled(spark, scratch_dir):
     process(4, view(7, 91))
     assert job.stored.versions() == [4, 5]
     assert sorted(r["seq"] for r in job.rows().collect()) == [6, 7]
+
+
+def test_hourly_traffic_needs_no_state_store(spark, scratch_dir):
+    land(spark, scratch_dir, [0, 0, 40])
+    progress = start(live_traffic.start_hourly_traffic)(stream_table(spark, scratch_dir, "action_records"), scratch_dir + "/out")
+    assert progress and not any(p["stateOperators"] for p in progress)
+
+
+def test_suspects_hold_every_reject(spark):
+    # Invented lines, good and broken.
+    big = "9223372036854775808"
+    lines = [None, "", "1,2,3,pv", "1,2,3,pv,1772409600", "1,2,3,pv,1772409600,x", "1,2,3,pv,1772409600 ", "1,2,3,pv,1772409600\n", "1,2,3,p\nv,1772409600"]
+    lines += [f"{big},2,3,pv,1772409600", f"1,{big},3,pv,1772409600", "1,2,2147483648,pv,1772409600", "1,2,3,,4102444800", "1,2,3,pv,946684799", "1,2,3,pv,17724096000", "x1,2,3,pv,1772409600"]
+    records = spark.createDataFrame([(0, i, START, "t", line) for i, line in enumerate(lines)], SCHEMAS["action_records"])
+    rejects = behavior.rejected(behavior.parse_deliveries(records)).collect()
+    assert len(rejects) == 10 and behavior.rejected(behavior.parse_suspects(records)).collect() == rejects
+    assert behavior.parse_suspects(records).count() < len(lines) - 2
