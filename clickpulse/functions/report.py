@@ -48,21 +48,3 @@ def leaderboard_text(
             F.array_join(F.transform("lines", lambda x: x["line"]), "\n"),
         ).alias("report"),
     )
-
-
-def board_text(
-    window_end: Column,
-    entries: Column,
-    key: str,
-    key_label: str,
-    count_label: str,
-    title: str = "Window end: ",
-) -> Column:
-    """The text of :func:`leaderboard_text` for a board held as an array of ``(key, cnt)`` structs in rank order."""
-    lines = F.transform(
-        entries,
-        lambda e, i: F.concat(
-            F.lit("No "), (i + 1).cast("string"), F.lit(f": {key_label} "), e[key].cast("string"), F.lit(f" {count_label} "), e["cnt"].cast("string")
-        ),
-    )
-    return F.concat_ws("\n", F.concat(F.lit(title), utc_text(window_end)), F.array_join(lines, "\n"))

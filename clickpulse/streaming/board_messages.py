@@ -1,60 +1,53 @@
 """The hot-items board as messages: each window's leaderboard text, sent to a topic once it is final.
 
-The whole board is made inside the streaming aggregation. Items are dealt over ``BUCKETS`` groups per window, each
-keeps its best, and the window ranks those. No step of it needs ``foreachBatch``, so every sink that Structured
-Streaming writes can take the messages: a Parquet topic folder, which shows each message once, or Kafka.
+A window is ranked from the stored views once it is final (:class:`~clickpulse.streaming.settled.SettledWindows`). Its
+message goes to Kafka or to a Parquet topic folder, which shows each message once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from clickpulse.functions.report import board_text, leaderboard_text
+from clickpulse.functions.report import leaderboard_text
 from clickpulse.operators.dedupe import distinct_records
 from clickpulse.plans import behavior as B
 from clickpulse.plans import hot_items as H
-from clickpulse.sources.tables import read_table, run_dir
-from clickpulse.streaming.hourly import close_open_windows, input_ends, with_closed
+from clickpulse.plans.jobs import publish
+from clickpulse.sources.tables import KEYED_RECORDS, run_dir
+from clickpulse.streaming.batches import BatchTable
+from clickpulse.streaming.hourly import input_ends, run_settled
 from clickpulse.streaming.ingest import quarantine_writer
-from clickpulse.streaming.items import SLIDE, final_item_counts, stream_record_views
+from clickpulse.streaming.items import RECORD_KEY, settled_boards
+from clickpulse.streaming.settled import SettledWindows
 from clickpulse.streaming.source import run_available, stream_table
 
 TOPIC = "hot-items-board"
-BUCKETS = 64
 LABELS = ("item_id", "item", "views")
 
 
-def _best(entries: Column, n: int) -> Column:
-    """The first ``n`` of ``(-cnt, item_id)`` structs in order: most views first, then smaller items."""
-    return F.slice(F.sort_array(entries), 1, n)
+def _sent(spark: SparkSession, out: str) -> BatchTable:
+    return BatchTable(spark, f"{out}/topic", KEYED_RECORDS)
 
 
-def final_boards(views: DataFrame, n: int = H.TOP_N, buckets: int = BUCKETS) -> DataFrame:
-    """``(window_end, entries)`` of a stream of views once a window is final; entries are ``(item_id, cnt)`` by rank."""
-    # A window is known by its end, the last slide-long piece of it.
-    counts = final_item_counts(views, keep_window=True)
-    entry = F.struct((-F.col("cnt")).alias("less"), F.col("item_id"))
-    in_buckets = counts.groupBy(F.window(F.window_time("window"), SLIDE), F.pmod(F.xxhash64("item_id"), F.lit(buckets)).alias("bucket")).agg(
-        _best(F.collect_list(entry), n).alias("best")
-    )
-    boards = in_buckets.groupBy(F.window(F.window_time("window"), SLIDE)).agg(_best(F.flatten(F.collect_list("best")), n).alias("best"))
-    entries = F.transform("best", lambda e: F.struct(e["item_id"].alias("item_id"), (-e["less"]).alias("cnt")))
-    return boards.select(F.unix_millis(F.col("window.end")).alias("window_end"), entries.alias("entries"))
+def _messages_job(spark: SparkSession, out: str, topic: str, n: int, kafka_servers: str | None = None) -> SettledWindows:
+    """``(window_end, topic, key, value)`` messages of final windows, sent to Kafka or to the folder ``out/topic``."""
 
+    def settle(views: DataFrame) -> DataFrame:
+        texts = leaderboard_text(H.board(distinct_records(views), n), *LABELS)
+        return texts.select("window_end", F.lit(topic).alias("topic"), F.col("window_end").cast("string").alias("key"), F.col("report").alias("value"))
 
-def _messages(texts: DataFrame, text: Column, topic: str) -> DataFrame:
-    return texts.select(F.lit(topic).alias("topic"), F.col("window_end").cast("string").alias("key"), text.alias("value"))
+    sent = _sent(spark, out)
 
+    def send(messages: DataFrame, batch_id: int) -> None:
+        if kafka_servers:
+            publish(messages.select("topic", "key", "value"), kafka_servers=kafka_servers)
+        # A batch that runs again after its messages were written must not show them to readers of the folder again.
+        elif batch_id + 1 not in sent.versions(since=batch_id + 1):
+            sent.write(messages, batch_id)
 
-def board_messages(parsed: DataFrame, topic: str = TOPIC, n: int = H.TOP_N) -> DataFrame:
-    """``(topic, key, value)`` messages of a stream of parsed topic records."""
-    return _messages(final_boards(stream_record_views(parsed), n), board_text(F.col("window_end"), F.col("entries"), *LABELS), topic)
-
-
-def _folder_writer(messages: DataFrame, out: str) -> DataStreamWriter:
-    return messages.writeStream.outputMode("append").format("parquet").option("path", f"{out}/topic")
+    return settled_boards(spark, out, RECORD_KEY, settle, send)
 
 
 def start_board_messages(
@@ -65,13 +58,8 @@ def start_board_messages(
     Messages go to Kafka if ``kafka_servers`` is given, else to the folder ``out/topic``; rejects go to ``out/quarantine``.
     Kafka may show the messages of a batch twice if the job is lost while sending them; their keys tell.
     """
-    parsed = B.parse_deliveries(records)
-    messages = board_messages(parsed, topic, n)
-    if kafka_servers:
-        writer = messages.writeStream.outputMode("append").format("kafka").option("kafka.bootstrap.servers", kafka_servers)
-    else:
-        writer = _folder_writer(messages, out)
-    writers = {"checkpoint": writer, "checkpoint-quarantine": quarantine_writer(parsed, f"{out}/quarantine")}
+    job = _messages_job(records.sparkSession, out, topic, n, kafka_servers)
+    writers = {"checkpoint": job.writer(B.accepted(B.parse_deliveries(records))), "checkpoint-quarantine": quarantine_writer(B.parse_suspects(records), f"{out}/quarantine")}
     return [writer.option("checkpointLocation", f"{out}/{folder}").start() for folder, writer in writers.items()]
 
 
@@ -90,18 +78,13 @@ def publish_hot_items_board(
     ``out_dir`` names a folder that a later run can resume.
     """
     out = out_dir or run_dir(spark, "publish_hot_items_board")
-    parsed = B.parse_deliveries(stream_table(spark, data_dir, "action_records", files_per_batch))
-    run_available(quarantine_writer(parsed, f"{out}/quarantine"), f"{out}/checkpoint-quarantine", "board_messages_quarantine")
-    run_available(_folder_writer(board_messages(parsed, topic, n), out), f"{out}/checkpoint", "board_messages")
-    sent = spark.read.parquet(f"{out}/topic").withColumn("window_end", F.col("key").cast("long"))
-
-    def remaining(tail: DataFrame) -> DataFrame:
-        texts = leaderboard_text(H.board(distinct_records(tail.where(F.col("item_id").isNotNull())), n), *LABELS)
-        return _messages(texts, F.col("report"), topic).withColumn("window_end", F.col("key").cast("long"))
-
-    if input_ends(close, out_dir):
-        views = B.behavior_views(B.accepted(B.parse_deliveries(read_table(spark, data_dir, "action_records"))))
-        sent = close_open_windows(sent, views, remaining, H.SIZE_MS, f"{out}/closed")
-    else:
-        sent = with_closed(sent, f"{out}/closed")
-    return sent.select("topic", "key", "value")
+    records = stream_table(spark, data_dir, "action_records", files_per_batch)
+    run_available(quarantine_writer(B.parse_suspects(records), f"{out}/quarantine"), f"{out}/checkpoint-quarantine", "board_messages_quarantine")
+
+    def sent() -> DataFrame:
+        messages = _sent(spark, out).appended()
+        return messages.select(F.col("key").cast("long").alias("window_end"), *messages.columns)
+
+    job = _messages_job(spark, out, topic, n)
+    messages = run_settled(job, B.accepted(B.parse_deliveries(records)), sent, out, "board_messages", input_ends(close, out_dir))
+    return messages.select("topic", "key", "value")

@@ -30,7 +30,6 @@ from clickpulse.streaming.source import run_available, stream_table
 
 # What tells copies of a view from other views in the typed table.
 SEQ = [USER_ACTIONS["seq"]]
-HOUR = "1 hour"
 LATENESS = f"{LATENESS_MS} milliseconds"
 
 

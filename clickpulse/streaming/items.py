@@ -25,14 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
-from clickpulse.functions.predicates import VIEW_BEHAVIOR, is_view
+from clickpulse.functions.predicates import is_view
 from clickpulse.operators.dedupe import distinct_records, distinct_seq
 from clickpulse.plans import behavior as B
 from clickpulse.plans import hot_items as H
 from clickpulse.sources.tables import ACTION_RECORDS, USER_ACTIONS, run_dir
 from clickpulse.streaming.batches import BatchTable
 from clickpulse.streaming.boards import Board
-from clickpulse.streaming.hourly import LATENESS, SEQ, input_ends, run_settled, stream_views
+from clickpulse.streaming.hourly import SEQ, input_ends, run_settled, stream_views
 from clickpulse.streaming.ingest import quarantine_writer, reject_table
 from clickpulse.streaming.settled import LATENESS_MS, SettledWindows
 from clickpulse.streaming.source import run_available, stream_table
@@ -44,14 +44,11 @@ SLIDE = "5 minutes"
 RECORD_KEY = [ACTION_RECORDS["topic_partition"], ACTION_RECORDS["topic_offset"]]
 
 
-def final_item_counts(views: DataFrame, keep_window: bool = False) -> DataFrame:
-    """``(window_end, item_id, cnt)`` of a stream of views with an item, once a window is final.
-
-    With ``keep_window``, ``window`` takes the place of ``window_end``, for a further aggregation in event time.
-    """
+def final_item_counts(views: DataFrame) -> DataFrame:
+    """``(window_end, item_id, cnt)`` of a stream of views with an item, once a window is final."""
     panes = views.where(F.col("item_id").isNotNull()).groupBy(F.window("ts", SLIDE), "item_id").agg(F.count(F.lit(1)).alias("cnt"))
     counts = panes.groupBy(F.window(F.window_time("window"), SIZE, SLIDE), "item_id").agg(F.sum("cnt").cast("long").alias("cnt"))
-    return counts if keep_window else counts.select(F.unix_millis(F.col("window.end")).alias("window_end"), "item_id", "cnt")
+    return counts.select(F.unix_millis(F.col("window.end")).alias("window_end"), "item_id", "cnt")
 
 
 # A batch whose largest changed window ends at E holds a view at or after E - 1 hour, so the
@@ -116,20 +113,6 @@ def stream_hot_items(
     return run_settled(job, actions, ranking.appended, out, "stream_hot_items", input_ends(close, out_dir))
 
 
-def stream_record_views(parsed: DataFrame, behavior: str = VIEW_BEHAVIOR, lateness: str = LATENESS) -> DataFrame:
-    """Accepted views of a parsed record stream, each (partition, offset) once.
-
-    Redelivered copies share the record's event time, so removing them within the watermark
-    delay is exact.
-    """
-    return (
-        B.accepted(parsed)
-        .withWatermark("ts", lateness)
-        .dropDuplicatesWithinWatermark(["topic_partition", "topic_offset"])
-        .where(is_view("behavior", behavior))
-    )
-
-
 def _record_boards(spark: SparkSession, out: str, n: int) -> tuple[SettledWindows, BatchTable]:
     """The live board under ``out`` for parsed topic records, and the table of its rankings."""
     ranking = _item_board(spark, f"{out}/board", n).ranking

@@ -5,7 +5,7 @@ import datetime as dt
 from clickpulse.operators.dedupe import distinct_seq
 from clickpulse.plans import behavior, hot_items
 from clickpulse.sources.tables import SCHEMAS
-from clickpulse.streaming import items, live_traffic
+from clickpulse.streaming import board_messages, items, live_traffic
 from clickpulse.streaming.hourly import SEQ
 from clickpulse.streaming.source import stream_table
 
@@ -70,6 +70,13 @@ def test_hourly_traffic_needs_no_state_store(spark, scratch_dir):
     assert progress and not any(p["stateOperators"] for p in progress)
 
 
+def test_board_messages_need_no_state_store(spark, scratch_dir):
+    land(spark, scratch_dir, [0, 0, 40])
+    progress = start(board_messages.start_board_messages)(stream_table(spark, scratch_dir, "action_records"), scratch_dir + "/out")
+    assert progress and not any(p["stateOperators"] for p in progress)
+    assert spark.read.parquet(scratch_dir + "/out/topic").count() == 12
+
+
 def test_suspects_hold_every_reject(spark):
     # Invented lines, good and broken.
     big = "9223372036854775808"
