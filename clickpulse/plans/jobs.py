@@ -108,6 +108,11 @@ def hot_items_from_files(
     return _write(hot_items.board(views, n), f"{out}/board")
 
 
+def _parse_access_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` with their fields; only rejects keep their text."""
+    return with_fields(lines, access_fields("value")).withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+
+
 def hot_pages_from_files(
     spark: SparkSession,
     paths: str | list[str],
@@ -122,8 +127,7 @@ def hot_pages_from_files(
     their windows) under ``out_dir`` and returns the board.
     """
     out = out_dir or run_dir(spark, "hot_pages_files")
-    lines = read_ordered_lines(spark, paths, out="seq")
-    parsed = with_fields(lines.select("seq", "value"), access_fields("value"))
+    parsed = read_ordered_lines(spark, paths, out="seq", parse=_parse_access_lines)
     parsed.where(F.col("reason").isNotNull()).select("seq", "value", "reason").write.mode("overwrite").parquet(
         f"{out}/quarantine"
     )

@@ -9,11 +9,14 @@ packs small ones into tasks, so the position of a line is rebuilt without a sing
    splits: those of earlier files, summed over one row per file, and those of its own file;
 3. a line's position is that prefix plus its distance from the split's first id.
 
-The lines are checkpointed first so that a recomputed task sees the same ids.
+The lines are checkpointed first so that a recomputed task sees the same ids. A parser given to the reader runs before
+that, once per line, however many steps use its fields.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,16 +33,24 @@ def read_lines(spark: SparkSession, paths: str | list[str], line_sep: str | None
 
 
 def read_ordered_lines(
-    spark: SparkSession, paths: str | list[str], out: str = "line_no", line_sep: str | None = None
+    spark: SparkSession,
+    paths: str | list[str],
+    out: str = "line_no",
+    line_sep: str | None = None,
+    parse: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """``(out, value)``: lines with their 1-based position in (file name, line) order."""
+    """``(out, value)``: lines with their 1-based position in (file name, line) order.
+
+    ``parse`` may change ``value`` and add columns, one row per line.
+    """
     shared_dir(spark)
-    raw = read_lines(spark, paths, line_sep).select(
+    lines = read_lines(spark, paths, line_sep).select(
         "value",
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_id"),
-    ).checkpoint(eager=True)
+    )
+    raw = (lines if parse is None else parse(lines)).checkpoint(eager=True)
     splits = raw.groupBy("_file", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     files = splits.groupBy("_file").agg(F.sum("_n").alias("_lines"))
@@ -48,7 +59,7 @@ def read_ordered_lines(
     before = splits.withColumn("_in_file", in_file).join(files, "_file").select(
         "_file", "_start", "_first", (F.col("_in_files") + F.col("_in_file")).alias("_before")
     )
-    joined = raw.join(before, ["_file", "_start"])
-    return joined.select(
-        (F.col("_before") + F.col("_id") - F.col("_first") + F.lit(1)).cast("long").alias(out), "value"
-    )
+    # One row per split, so the lines stay where they are; a shuffle would put all lines of a split into one task.
+    joined = raw.join(F.broadcast(before), ["_file", "_start"])
+    position = (F.col("_before") + F.col("_id") - F.col("_first") + F.lit(1)).cast("long")
+    return joined.select(position.alias(out), *[c for c in raw.columns if c not in ("_file", "_start", "_id")])

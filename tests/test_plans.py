@@ -7,7 +7,9 @@ import os
 
 import pytest
 
+from clickpulse.functions.parsing import access_fields, with_fields
 from clickpulse.plans import behavior, hot_items, hot_pages, traffic
+from clickpulse.sources.files import read_ordered_lines
 from clickpulse.sources.tables import read_table
 
 
@@ -57,3 +59,10 @@ def test_a_line_is_split_once_for_all_fields_and_filters(spark, folder):
     with contextlib.redirect_stdout(out):
         typed.explain("extended")
     assert out.getvalue().split("== Physical Plan ==")[1].count("split(") == 1
+
+
+def test_ordered_lines_are_parsed_once_and_stay_in_their_tasks(spark, scratch_dir):
+    # An invented log line.
+    spark.createDataFrame([("192.0.2.1 - - 02/03/2026:00:00:00 +0000 GET /a",)], "value string").write.text(scratch_dir + "/log")
+    text = plan(read_ordered_lines(spark, scratch_dir + "/log", parse=lambda lines: with_fields(lines, access_fields())))
+    assert "split(" not in text and "BroadcastHashJoin" in text and "SortMergeJoin" not in text
