@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# A task that removes copies holds about 100 bytes for each of its rows.
+TASK_ROWS = 500_000
+
 
 def distinct_by(df: DataFrame, keys: list[str]) -> DataFrame:
     """One row per distinct ``keys``; for tables whose rows sharing the key are copies."""
@@ -34,3 +37,12 @@ def distinct_copies(df: DataFrame) -> DataFrame:
     which falls back to a sort-based aggregate. Select the columns a query needs first.
     """
     return df.distinct()
+
+
+def dealt_by(df: DataFrame, key: str, task_rows: int = TASK_ROWS) -> DataFrame:
+    """``df`` dealt by ``key`` over so many tasks that each takes about ``task_rows`` rows at most.
+
+    Copies meet in one task, so removing them afterwards needs no further shuffle, and no more memory for a larger table.
+    """
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(least, df.count() // task_rows), key)

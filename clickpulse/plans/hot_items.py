@@ -9,7 +9,7 @@ from clickpulse.functions.predicates import VIEW_BEHAVIOR, is_view
 from clickpulse.functions.report import leaderboard_text
 from clickpulse.functions.timewin import epoch_ms, first_open_window, pane_index, windows_per_pane
 from clickpulse.operators.arrival import prior_max
-from clickpulse.operators.dedupe import distinct_seq
+from clickpulse.operators.dedupe import dealt_by, distinct_seq
 from clickpulse.operators.heavy import approx_top_n
 from clickpulse.operators.ranking import top_n
 from clickpulse.operators.sliding import sliding_counts
@@ -110,5 +110,6 @@ def hot_items_as_streamed(spark: SparkSession, data_dir: str, n: int = TOP_N) ->
 
 def approx_hot_items(spark: SparkSession, data_dir: str, n: int = TOP_N, tracked: int = 10_000) -> DataFrame:
     """Top items per window from sketches of fixed size: counts at most 0.1 % of the window's views too high."""
-    views = counted_views(read_table(spark, data_dir, "user_actions"))
+    actions = read_table(spark, data_dir, "user_actions").where(is_view() & F.col("item_id").isNotNull())
+    views = distinct_seq(dealt_by(actions.select("seq", "item_id", "ts"), "seq"))
     return approx_top_n(views, "item_id", n, SIZE_MS, SLIDE_MS, tracked)

@@ -17,7 +17,7 @@ from clickpulse.functions.report import leaderboard_text
 from clickpulse.functions.timewin import epoch_ms, first_open_window, pane_index, window_ends, windows_per_pane
 from clickpulse.operators.arrival import arrival_rank, prior_max
 from clickpulse.operators.as_of import top_n_as_of
-from clickpulse.operators.dedupe import distinct_copies
+from clickpulse.operators.dedupe import dealt_by, distinct_copies
 from clickpulse.operators.heavy import approx_top_n
 from clickpulse.operators.ranking import top_n
 from clickpulse.operators.sliding import sliding_counts
@@ -161,4 +161,5 @@ def hot_pages_report(spark: SparkSession, data_dir: str, n: int = TOP_N) -> Data
 
 def approx_hot_pages(spark: SparkSession, data_dir: str, n: int = TOP_N, tracked: int = 10_000) -> DataFrame:
     """Top pages per window from sketches of fixed size: counts at most 0.1 % of the window's requests too high."""
-    return approx_top_n(page_requests(spark, data_dir), "url", n, SIZE_MS, SLIDE_MS, tracked)
+    requests = read_table(spark, data_dir, "web_requests").where(is_page_request()).select("seq", "ts", "url")
+    return approx_top_n(distinct_copies(dealt_by(requests, "seq")), "url", n, SIZE_MS, SLIDE_MS, tracked)

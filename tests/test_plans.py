@@ -6,8 +6,10 @@ import io
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickpulse.functions.parsing import access_fields, with_fields
+from clickpulse.operators.dedupe import dealt_by
 from clickpulse.plans import behavior, hot_items, hot_pages, traffic
 from clickpulse.sources.files import read_ordered_lines
 from clickpulse.sources.tables import read_table
@@ -66,3 +68,11 @@ def test_ordered_lines_are_parsed_once_and_stay_in_their_tasks(spark, scratch_di
     spark.createDataFrame([("192.0.2.1 - - 02/03/2026:00:00:00 +0000 GET /a",)], "value string").write.text(scratch_dir + "/log")
     text = plan(read_ordered_lines(spark, scratch_dir + "/log", parse=lambda lines: with_fields(lines, access_fields())))
     assert "split(" not in text and "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_more_rows_take_more_tasks_to_remove_copies(spark, folder):
+    dealt = dealt_by(spark.range(100_000), "id", task_rows=1_000)
+    assert dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1_500
+    # Views reach those tasks as they are; a task that reads many would need memory for each to find copies first.
+    exchange = plan(hot_items.approx_hot_items(spark, folder)).split("REPARTITION_BY_NUM")
+    assert len(exchange) == 2 and "hashpartitioning(seq" in exchange[0]
